@@ -66,3 +66,29 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/ordermart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Python UDFs and ``mapInPandas`` functions that live in this package are
+    pickled by reference, so executors must be able to import it. The package
+    is zipped on the driver and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("ordermart.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    # The zip only has to be readable by this driver process: addPyFile serves
+    # it to every executor itself.
+    archive = os.path.join(tempfile.mkdtemp(prefix="ordermart-pyfiles-"), "ordermart.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("ordermart.shipped", "true")
