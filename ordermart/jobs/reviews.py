@@ -211,3 +211,9 @@ h AS (SELECT review_score, us / 3.6e9 AS hours FROM t WHERE us IS NOT NULL)
 SELECT review_score, count(*) AS reviews, avg(hours) AS avg_hours, max(hours) AS max_hours,
        count(*) FILTER (WHERE hours < 0) AS negative_rows
 FROM h GROUP BY review_score"""
+
+
+def review_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier learned from star ratings, labelling held-out usable reviews."""
+    from ordermart.operators import learning
+    return learning.review_sentiment_model(_reviews(spark, root))

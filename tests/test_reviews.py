@@ -144,3 +144,13 @@ def test_white_space_strip_matches_python(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(textfn.stripped_length("t").alias("n")).collect()]
     assert got == [len(t.strip()) for t in texts]
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_sentiment_model_accuracy_on_held_out_rows(spark, request, which):
+    out = jobs.review_sentiment_model(spark, request.getfixturevalue(which)).collect()
+    assert out, "no held-out rows"
+    assert all(r.review_id[-1] in "0123" for r in out)
+    assert all(0.0 <= r.probability <= 1.0 for r in out)
+    accuracy = sum(r.label == r.predicted for r in out) / len(out)
+    assert accuracy >= 0.85, accuracy
