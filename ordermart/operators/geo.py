@@ -103,7 +103,7 @@ def buyer_geo_coverage(customers: DataFrame, centroids: DataFrame) -> DataFrame:
     per_state = located.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.count_if(F.col("latitude").isNotNull()).alias("located"))
-    return per_state.withColumn("share", F.col("located") / F.col("buyers"))
+    return per_state.withColumn("share", F.try_divide(F.col("located"), F.col("buyers")))
 
 
 def canonical_city(text: str | None) -> str | None:
