@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import geo as geofn
 from ordermart.functions import times
-from ordermart.operators.orders import dedup_by_key, parse_order_times, dedup_orders
+from ordermart.operators.orders import dedup_by_key, dedup_orders
 
 
 def _lit_all() -> Window:
@@ -162,9 +162,12 @@ def review_score_vs_delay(clean: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
-    deduped = dedup_orders(orders)
-    parsed = parse_order_times(deduped).join(deduped.select("order_id", "order_status"), "order_id")
-    cells = parsed.groupBy("order_status").agg(
+    """Per stored status (null its own group): orders and how many reached
+    approval, the carrier and the buyer, with each status's share of all orders."""
+    deduped = dedup_orders(orders).select(
+        "order_status", *[times.parse_time(c).alias(c) for c in
+                          ("order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")])
+    cells = deduped.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("orders"), F.count("order_approved_at").alias("approved"),
         F.count("order_delivered_carrier_date").alias("at_carrier"),
         F.count("order_delivered_customer_date").alias("delivered"))

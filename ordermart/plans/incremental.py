@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.session import checkpoint_root

@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: StructType,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Read ``<root>/<table>.parquet`` as a stream of files (one micro-batch per file by default).
+                 max_files_per_trigger: int | None = 64) -> DataFrame:
+    """Read ``<root>/<table>.parquet`` as a stream of files, at most ``max_files_per_trigger`` per micro-batch.
 
     A table stored as a folder of part files streams that folder; a table
     stored as one file streams its parent folder filtered to that file name.

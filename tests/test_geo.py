@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_matches_sql
 from ordermart.jobs import geo as jobs

@@ -4,7 +4,6 @@ import os
 import tempfile
 import zipfile
 
-import pytest
 
 from compare import duck
 from ordermart import schemas
