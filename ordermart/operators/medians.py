@@ -27,6 +27,7 @@ from ordermart.session import checkpoint_root, ship_package
 
 COINCIDE = 1e-12
 STEP_TOLERANCE = 1e-11
+VERTEX_CHECK_STEP = 1e-6
 MAX_LOCAL_ITERATIONS = 20000
 MAX_DISTRIBUTED_ITERATIONS = 500
 DISTRIBUTED_STEP_TOLERANCE = 1e-9
@@ -35,19 +36,19 @@ DISTRIBUTED_STEP_TOLERANCE = 1e-9
 def weiszfeld(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float]:
     """Weighted geometric median of points (x, y) by the Vardi-Zhang iteration.
 
-    Each step also tests the data point nearest to the estimate: a point whose
-    pull from all others is at most its own weight is the exact minimizer, which
-    ends the slow approach Weiszfeld's iteration makes towards such a point.
+    The iteration starts from the weighted mean. Whenever the steps become
+    small, the data point nearest to the estimate is tested: a point whose
+    pull from all others is at most its own weight is the exact minimizer,
+    which ends the slow approach Weiszfeld's iteration makes towards it.
     """
     total = w.sum()
     cx, cy = float((w * x).sum() / total), float((w * y).sum() / total)
-    for _ in range(MAX_LOCAL_ITERATIONS):
+    for it in range(MAX_LOCAL_ITERATIONS):
         d = np.hypot(x - cx, y - cy)
-        j = int(np.argmin(d))
-        if _vertex_is_optimal(x, y, w, j):
-            return float(x[j]), float(y[j])
         far = d > COINCIDE
         eta = float(w[~far].sum())
+        if not far.any():
+            return cx, cy
         inv = w[far] / d[far]
         s = inv.sum()
         tx, ty = float((inv * x[far]).sum() / s), float((inv * y[far]).sum() / s)
@@ -56,6 +57,13 @@ def weiszfeld(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float
         cx, cy = nx, ny
         if step < STEP_TOLERANCE:
             break
+        if step < VERTEX_CHECK_STEP and it % 8 == 0:
+            j = int(np.argmin(np.hypot(x - cx, y - cy)))
+            if _vertex_is_optimal(x, y, w, j):
+                return float(x[j]), float(y[j])
+    j = int(np.argmin(np.hypot(x - cx, y - cy)))
+    if _vertex_is_optimal(x, y, w, j):
+        return float(x[j]), float(y[j])
     return cx, cy
 
 
@@ -101,7 +109,11 @@ def geometric_medians(points: DataFrame, key: str, lat: str, lng: str,
                 .agg(F.count(F.lit(1)).cast("double").alias("w")))
     sizes = weighted.groupBy("key").agg(F.count(F.lit(1)).alias("distinct_points"))
     sized = weighted.join(sizes, "key")
-    small = sized.where(F.col("distinct_points") <= max_group_points).drop("distinct_points")
+    # Solving is CPU-heavy per row, so the small groups are spread over a fixed
+    # number of partitions (one per core) instead of the few that adaptive
+    # coalescing would keep for so little data.
+    small = (sized.where(F.col("distinct_points") <= max_group_points).drop("distinct_points")
+             .repartition(spark.sparkContext.defaultParallelism, "key"))
     solved_small = small.groupBy("key").applyInPandas(_solve_group, RESULT)
     large_keys = sizes.where(F.col("distinct_points") > max_group_points).select("key")
     large = sized.where(F.col("distinct_points") > max_group_points).drop("distinct_points")
