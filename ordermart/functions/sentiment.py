@@ -88,6 +88,12 @@ def flatten_sentiment(result: Column) -> list[Column]:
     ]
 
 
+def truncate_two_decimals(score: Column) -> Column:
+    """Cut a non-negative score to two decimals (not rounded), in binary floating
+    point: 0.579 becomes 0.57 and 0.57 itself becomes 0.56."""
+    return F.floor(score * F.lit(100)) / F.lit(100.0)
+
+
 def encode_json(result: Column) -> Column:
     """One JSON object text with keys sentiment, score and topics."""
     return F.to_json(result)

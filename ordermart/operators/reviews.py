@@ -185,15 +185,20 @@ def scorer_column(scorer: Callable[[str | None], str], text: Column) -> Column:
     return F.pandas_udf(score_batches, StringType())(text)
 
 
-def apply_scorer(reviews: DataFrame, scorer: Callable[[str | None], str]) -> DataFrame:
+def apply_scorer(reviews: DataFrame, scorer: Callable[[str | None], str],
+                 truncate_scores: bool = False) -> DataFrame:
     """Usable rows scored by a caller-supplied JSON scorer, answer parsed and flattened.
 
-    Malformed replies give null fields; failures give error rows.
+    Malformed replies give null fields; failures give error rows. With
+    ``truncate_scores`` a model's free-form score is cut to two decimals.
     """
     ship_package(reviews.sparkSession)
     usable = usable_reviews(reviews).select(*KEY_COLUMNS, COMMENT)
     replied = usable.withColumn("_reply", scorer_column(scorer, F.col(COMMENT)))
-    return replied.select(*scored_columns(sent.parse_json(F.col("_reply"))))
+    out = replied.select(*scored_columns(sent.parse_json(F.col("_reply"))))
+    if truncate_scores:
+        out = out.withColumn("ai_sentiment_score", sent.truncate_two_decimals(F.col("ai_sentiment_score")))
+    return out
 
 
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:

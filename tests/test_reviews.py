@@ -86,7 +86,7 @@ def test_usable_and_unusable_partition_the_input(spark, odd):
 
 def test_score_truncation_is_floor(spark):
     df = spark.createDataFrame([(0.579,), (0.57,)], "x double")
-    got = [r.y for r in df.select((F.floor(F.col("x") * 100) / 100).alias("y")).collect()]
+    got = [r.y for r in df.select(sent.truncate_two_decimals(F.col("x")).alias("y")).collect()]
     assert got == [0.57, 0.56]
 
 
