@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from ordermart.session import checkpoint_root, ship_package
+from ordermart.session import ship_package
+from ordermart.sinks import files
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
@@ -69,13 +70,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, error: float
     below ``min_share - error``; ``share_approx`` is within ``error`` of the
     exact share.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    checkpoint_root(spark)
+    ship_package(df.sparkSession)
     capacity = int(1 / error)
-    summaries = (df.select(F.col(key).cast("string").alias("key"))
-                 .mapInPandas(_misra_gries(capacity), SUMMARY)
-                 .checkpoint())
+    summaries = files.materialize(df.select(F.col(key).cast("string").alias("key"))
+                                  .mapInPandas(_misra_gries(capacity), SUMMARY), "heavy_hitter_summaries")
     total = summaries.where("is_total").agg(F.sum("count")).scalar()
     merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("estimate"))
     share = F.try_divide(F.col("estimate"), total)

@@ -9,8 +9,9 @@ with at most ``max_group_points`` distinct points are solved in one pass, one
 group per pandas call (``applyInPandas``), so memory per call is bounded.
 Larger groups -- a postal prefix holding a big share of all points, say -- are
 never gathered into one task: their iteration runs as repeated distributed
-aggregations of weighted sums over the checkpointed points, with only the
-small table of current estimates (one row per large group) kept on the driver.
+aggregations of weighted sums over the points (written once to the shared
+checkpoint folder), with only the small table of current estimates (one row
+per large group) kept on the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ordermart.session import checkpoint_root, ship_package
+from ordermart.session import ship_package
+from ordermart.sinks import files
 
 COINCIDE = 1e-12
 STEP_TOLERANCE = 1e-11
@@ -132,8 +134,7 @@ def _distributed_weiszfeld(weighted: DataFrame) -> DataFrame:
     point's own weight, the point is the exact answer and the group stops).
     """
     spark = weighted.sparkSession
-    checkpoint_root(spark)
-    pts = weighted.checkpoint()
+    pts = files.materialize(weighted, "median_points")
     start = pts.groupBy("key").agg((F.sum(F.col("w") * F.col("lat")) / F.sum("w")).alias("cx"),
                                    (F.sum(F.col("w") * F.col("lng")) / F.sum("w")).alias("cy"),
                                    F.sum("w").alias("n"))

@@ -6,8 +6,9 @@
   an order present in the new rows is replaced by its new rows, new orders are
   added, and everything else stays. Only partitions that hold a replaced order
   or receive a new row are rewritten. The rows to write are first materialized
-  with ``checkpoint`` (the partitions being rewritten are also being read), so
-  a retry or a rerun after a stop recomputes the same table.
+  as a table in the shared checkpoint folder (the partitions being rewritten
+  are also being read), so a retry or a rerun after a stop recomputes the
+  same table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
-from ordermart.session import checkpoint_root
 from ordermart.sinks import files
 
 PARTITIONS = ("year", "month")
@@ -51,14 +51,13 @@ def _empty_partitions(spark: SparkSession, path: str, months: list[tuple[int, in
 
 def upsert_orders(spark: SparkSession, new_fact: DataFrame, path: str) -> None:
     """Merge ``new_fact`` into the stored fact at ``path`` by order id."""
-    checkpoint_root(spark)
     stored = read_fact(spark, path)
     new = new_fact.select(*schemas.FACT_ORDERS.fieldNames())
     new_ids = new.select("order_id").distinct()
     touched = (stored.join(new_ids, "order_id", "left_semi").select(*PARTITIONS)
                .unionByName(new.select(*PARTITIONS)).distinct())
     kept = stored.join(touched, list(PARTITIONS), "left_semi").join(new_ids, "order_id", "left_anti")
-    rewrite = kept.unionByName(new).checkpoint()
+    rewrite = files.materialize(kept.unionByName(new), "fact_rewrite")
     # Partitions that lose every row are emptied explicitly; the number of
     # partitions is small (one per month), so it is collected.
     written = rewrite.select(*PARTITIONS).distinct()

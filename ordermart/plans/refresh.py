@@ -19,7 +19,6 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from ordermart import schemas
 from ordermart.functions import times
 from ordermart.operators import geo, orders, reviews
-from ordermart.session import checkpoint_root
 from ordermart.sinks import files
 
 OUTPUT_NAMES = tuple(schemas.OUTPUT_TABLES)
@@ -72,8 +71,6 @@ def run_stamps(df: DataFrame, ts_col: str) -> DataFrame:
 
 def write_outputs(inputs: dict[str, DataFrame], output_root: str) -> dict[str, int]:
     """Build and store the five tables in order; return counts observed while writing."""
-    spark = inputs["orders"].sparkSession
-    checkpoint_root(spark)
     fact_rows = orders.order_fact_rows(inputs["orders"], inputs["customers"], inputs["order_items"],
                                        inputs["payments"])
     seen_orders = Observation("fact_rows")
@@ -89,7 +86,7 @@ def write_outputs(inputs: dict[str, DataFrame], output_root: str) -> dict[str, i
 
     # Centroids are bounded (one row per five-digit prefix) and used twice:
     # materialize them once in the shared checkpoint folder.
-    centroids = geo.zip_centroids(inputs["geolocation"]).checkpoint()
+    centroids = files.materialize(geo.zip_centroids(inputs["geolocation"]), "centroids")
     files.overwrite_parquet(geo.customer_dimension(inputs["customers"], centroids),
                             output_path(output_root, "dim_customers"))
     files.overwrite_parquet(geo.product_dimension(inputs["products"]), output_path(output_root, "dim_products"))

@@ -59,3 +59,16 @@ def write_json_record(record: DataFrame, root: str, execution_id: str) -> str:
     (record.coalesce(1).write.mode("overwrite")
            .option("ignoreNullFields", "false").json(path))
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the data only
+    once, and the copy survives the loss of any executor.
+    """
+    from ordermart.session import work_dir
+
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
