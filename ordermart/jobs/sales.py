@@ -313,3 +313,48 @@ SELECT 'shop_orders',
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t, _m, _s in schemas.RAW_INPUTS.values())
+
+
+def shipping_limit_compliance(spark: SparkSession, root: str) -> DataFrame:
+    return sales.shipping_limit_compliance(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                           _t(spark, root, "sellers"))
+
+
+def review_title_usage(spark: SparkSession, root: str) -> DataFrame:
+    return sales.review_title_usage(_t(spark, root, "reviews"))
+
+
+def freight_per_kilogram(spark: SparkSession, root: str) -> DataFrame:
+    return sales.freight_per_kilogram(_t(spark, root, "orders"), _t(spark, root, "order_items"),
+                                      _t(spark, root, "products"))
+
+
+SHIPPING_LIMIT_COMPLIANCE_SQL = "WITH" + order_jobs.DEDUP_ORDERS_CTE + f""",
+o AS (SELECT order_id, {order_jobs._parse('order_delivered_carrier_date')} AS carrier
+      FROM dedup WHERE order_status IS NOT NULL),
+l AS (SELECT i.seller_id, o.carrier, {order_jobs._parse('i.shipping_limit_date')} AS lim
+      FROM order_items i JOIN o USING (order_id) WHERE o.carrier IS NOT NULL),
+s AS (SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE carrier > lim) AS late_handoffs
+      FROM l WHERE lim IS NOT NULL GROUP BY seller_id),
+""" + _SELLER_STATES + """
+SELECT ss.seller_state, sum(lines) AS lines, sum(late_handoffs) AS late_handoffs,
+       sum(late_handoffs) / sum(lines) AS late_share
+FROM s JOIN ss USING (seller_id) GROUP BY ss.seller_state"""
+
+REVIEW_TITLE_USAGE_SQL = """
+SELECT review_score, count(*) AS reviews,
+       count(*) FILTER (WHERE length(trim(review_comment_title, ' ')) > 0) AS titled,
+       avg(CASE WHEN review_comment_message IS NOT NULL AND length(trim(review_comment_message, ' ')) > 20
+                THEN length(trim(review_comment_message, ' ')) END) AS avg_comment_length,
+       count(*) FILTER (WHERE length(trim(review_comment_title, ' ')) > 0) / count(*) AS titled_share
+FROM order_reviews GROUP BY review_score"""
+
+FREIGHT_PER_KILOGRAM_SQL = "WITH" + order_jobs.DEDUP_ORDERS_CTE + """,
+w AS (SELECT product_id, min(product_category_name) AS product_category_name,
+             min(CASE WHEN product_weight_g > 0 THEN product_weight_g END) AS weight_g
+      FROM products GROUP BY product_id)
+SELECT w.product_category_name, count(*) AS lines, avg(i.freight_value / (w.weight_g / 1000.0)) AS freight_per_kg
+FROM order_items i JOIN w USING (product_id)
+WHERE i.freight_value IS NOT NULL AND w.weight_g IS NOT NULL
+  AND i.order_id IN (SELECT order_id FROM dedup WHERE order_status IS NOT NULL)
+GROUP BY w.product_category_name"""

@@ -264,3 +264,48 @@ def seller_state_flows(clean: DataFrame, customers: DataFrame, items: DataFrame,
         F.count_distinct("order_id").alias("orders"), F.sum("lines").alias("lines"),
         F.sum("price").alias("total_price"),
         F.try_divide(F.sum("freight"), F.sum("freight_n")).alias("avg_freight"))
+
+
+def shipping_limit_compliance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state: item lines of cleaned orders handed to the carrier, and how
+    many were handed over after the line's shipping limit date."""
+    deduped = dedup_orders(orders).where(F.col("order_status").isNotNull()).select(
+        "order_id", times.parse_local_time("order_delivered_carrier_date").alias("carrier"))
+    lines = (items.select("order_id", "seller_id", times.parse_local_time("shipping_limit_date").alias("limit"))
+             .join(deduped.where(F.col("carrier").isNotNull()), "order_id")
+             .where(F.col("limit").isNotNull()))
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("carrier") > F.col("limit")).alias("late_handoffs"))
+    per_state = (per_seller.join(sellers_by_id(sellers).select("seller_id", "seller_state"), "seller_id")
+                 .groupBy("seller_state").agg(F.sum("lines").alias("lines"),
+                                              F.sum("late_handoffs").alias("late_handoffs")))
+    return per_state.withColumn("late_share", F.try_divide(F.col("late_handoffs"), F.col("lines")))
+
+
+def review_title_usage(reviews: DataFrame) -> DataFrame:
+    """Per star rating (null its own group): reviews, how many carry a non-blank
+    title, that share, and the mean trimmed length of usable comments."""
+    from ordermart.functions import text as textfn
+    title = F.col("review_comment_title")
+    comment = F.col("review_comment_message")
+    return reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.length(F.trim(title)) > 0).alias("titled"),
+        F.avg(F.when(textfn.is_usable(comment), textfn.trimmed_length(comment))).alias("avg_comment_length")
+    ).withColumn("titled_share", F.try_divide(F.col("titled"), F.col("reviews")))
+
+
+def freight_per_kilogram(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: lines of cleaned orders with a known positive weight and
+    freight, and their mean freight per kilogram (the product's smallest recorded
+    weight is used when a product id repeats with different weights)."""
+    clean_ids = dedup_orders(orders).where(F.col("order_status").isNotNull()).select("order_id")
+    weights = products.groupBy("product_id").agg(
+        F.min("product_category_name").alias("product_category_name"),
+        F.min(F.when(F.col("product_weight_g") > 0, F.col("product_weight_g"))).alias("weight_g"))
+    lines = (items.where(F.col("freight_value").isNotNull()).select("order_id", "product_id", "freight_value")
+             .join(clean_ids, "order_id", "left_semi")
+             .join(weights.where(F.col("weight_g").isNotNull()), "product_id"))
+    return lines.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(F.col("freight_value") / (F.col("weight_g") / F.lit(1000.0))).alias("freight_per_kg"))
