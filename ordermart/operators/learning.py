@@ -4,7 +4,7 @@ sentiment classifier learned from star ratings."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,20 +36,22 @@ def delivery_zones(points: DataFrame, key: str, k: int = 8, seed: int = 7,
 
 
 def train_sentiment_classifier(train: DataFrame, text_col: str, label_col: str,
-                               num_features: int = 1 << 16):
-    """Multinomial naive Bayes over hashed letter-run unigrams and bigrams.
+                               num_features: int = 1 << 14, max_iter: int = 10):
+    """Logistic regression over hashed word and word-pair presence features.
 
-    Training is a single distributed aggregation of term counts per class, so
-    its cost grows linearly with the data and needs no iterations.
+    Tokens are lower-cased runs of Unicode letters; unigrams and bigrams are
+    hashed into fixed-size binary vectors, so the model size does not grow
+    with the vocabulary. Training is a few distributed gradient passes
+    (L-BFGS) over the training rows.
     """
     tokens = RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"\p{L}+", gaps=False,
                             toLowercase=True)
     bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
-    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features)
-    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features)
+    tf1 = HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features, binary=True)
+    tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features, binary=True)
     assemble = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features")
-    nb = NaiveBayes(featuresCol="_features", labelCol=label_col, smoothing=1.0, modelType="multinomial")
-    return Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, nb]).fit(train)
+    lr = LogisticRegression(featuresCol="_features", labelCol=label_col, maxIter=max_iter, regParam=0.01)
+    return Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, lr]).fit(train)
 
 
 def review_sentiment_model(reviews: DataFrame, test_suffixes: str = "0123") -> DataFrame:

@@ -146,9 +146,9 @@ def test_white_space_strip_matches_python(spark):
     assert got == [len(t.strip()) for t in texts]
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
-def test_sentiment_model_accuracy_on_held_out_rows(spark, request, which):
-    out = jobs.review_sentiment_model(spark, request.getfixturevalue(which)).collect()
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_sentiment_model_accuracy_on_held_out_rows(spark, data_root, sf):
+    out = jobs.review_sentiment_model(spark, f"{data_root}/{sf}").collect()
     assert out, "no held-out rows"
     assert all(r.review_id[-1] in "0123" for r in out)
     assert all(0.0 <= r.probability <= 1.0 for r in out)
