@@ -78,9 +78,11 @@ def test_weiszfeld_local_and_distributed_agree(spark):
         assert local[key][2] == dist[key][2] == len(pts)
 
 
-def test_robust_centroids_are_minimizers(spark, sf01):
-    geo = spark.read.parquet(f"{sf01}/geolocation.parquet")
-    got = {r.zip5: (r.latitude, r.longitude) for r in jobs.robust_zip_centroids(spark, sf01).collect()}
+@pytest.mark.parametrize("which", ["sf01", "sf1"])
+def test_robust_centroids_are_minimizers(spark, request, which):
+    root = request.getfixturevalue(which)
+    geo = spark.read.parquet(f"{root}/geolocation.parquet")
+    got = {r.zip5: (r.latitude, r.longitude) for r in jobs.robust_zip_centroids(spark, root).collect()}
     pts = defaultdict(list)
     for r in geo.collect():
         z = r.geolocation_zip_code_prefix
@@ -88,13 +90,16 @@ def test_robust_centroids_are_minimizers(spark, sf01):
             continue
         pts[z.zfill(5)].append((r.geolocation_lat, r.geolocation_lng, 1))
     assert set(got) == set(pts)
-    for z in list(pts)[:60]:
+    biggest = sorted(pts, key=lambda z: -len(pts[z]))[:5]
+    for z in list(pts)[:60] + biggest:
         _assert_minimizer(pts[z], *got[z])
 
 
-def test_delivery_zones_are_a_fixed_point(spark, sf01):
-    zones = jobs.delivery_zone_clusters(spark, sf01)
-    cents = jobs.zip_centroids(spark, sf01).where("latitude is not null and longitude is not null")
+@pytest.mark.parametrize("which", ["sf01", "sf1"])
+def test_delivery_zones_are_a_fixed_point(spark, request, which):
+    root = request.getfixturevalue(which)
+    zones = jobs.delivery_zone_clusters(spark, root)
+    cents = jobs.zip_centroids(spark, root).where("latitude is not null and longitude is not null")
     rows = zones.join(cents, "zip5").collect()
     centers = {r.zone: (r.center_lat, r.center_lng) for r in rows}
     assert 1 <= len(centers) <= 8

@@ -15,7 +15,7 @@ def test_job_matches_reference_sql(spark, request, which, name):
     assert_matches_sql(getattr(jobs, name)(spark, root), root, getattr(jobs, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
 def test_approx_distinct_buyers_within_five_percent(spark, request, which):
     root = request.getfixturevalue(which)
     exact = dict(duck(root).execute(
@@ -26,7 +26,7 @@ def test_approx_distinct_buyers_within_five_percent(spark, request, which):
         assert abs(got[state] - n) <= 0.05 * n, (state, got[state], n)
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
 def test_approx_delivery_quantile_ranks(spark, request, which):
     root = request.getfixturevalue(which)
     con = duck(root)
@@ -47,7 +47,7 @@ def test_approx_delivery_quantile_ranks(spark, request, which):
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (state, q, v)
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
 def test_heavy_hitters_contract(spark, request, which):
     root = request.getfixturevalue(which)
     rows = duck(root).execute("SELECT seller_id, count(*) FROM order_items GROUP BY 1").fetchall()
