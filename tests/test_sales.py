@@ -48,7 +48,7 @@ def test_approx_delivery_quantile_ranks(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
-def test_heavy_hitters_contract(spark, request, which):
+def test_heavy_hitters_bounds(spark, request, which):
     root = request.getfixturevalue(which)
     rows = duck(root).execute("SELECT seller_id, count(*) FROM order_items GROUP BY 1").fetchall()
     total = sum(c for _, c in rows)
