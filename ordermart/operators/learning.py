@@ -3,7 +3,7 @@ sentiment classifier learned from star ratings."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import text as textfn
+from ordermart.session import work_dir
 
 
 def delivery_zones(points: DataFrame, key: str, k: int = 8, seed: int = 7,
@@ -51,7 +52,14 @@ def train_sentiment_classifier(train: DataFrame, text_col: str, label_col: str,
     tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features, binary=True)
     assemble = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol=label_col, maxIter=max_iter, regParam=0.01)
-    return Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, lr]).fit(train)
+    model = Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, lr]).fit(train)
+    # A fitted logistic model keeps its training summary, which holds the
+    # session; once the session has gathered metrics with Observation the
+    # session cannot be serialized into tasks. Storing the model in the shared
+    # folder and loading it back keeps only what prediction needs.
+    path = work_dir(train.sparkSession, "sentiment_model")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def review_sentiment_model(reviews: DataFrame, test_suffixes: str = "0123") -> DataFrame:
