@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.plans import refresh
-from ordermart.session import checkpoint_root
+from ordermart.session import work_dir
 from ordermart.sources.tables import read_raw_inputs, read_table
 
 WAREHOUSE_DATABASE = "ordermart_warehouse"
@@ -22,8 +22,13 @@ def run_time_of(spark: SparkSession, root: str) -> dt.datetime:
 
 
 def refresh_output_root(spark: SparkSession, execution_id: str) -> str:
-    """Stable output folder per execution id, so a rerun replaces the same tables."""
-    return f"{checkpoint_root(spark)}/ordermart/star_schema/{execution_id}"
+    """A fresh output folder for one run of the job, named after the execution id.
+
+    Each call gets its own folder so concurrent runs never write into each
+    other's tables; rerunning ``refresh_star_schema`` into one folder gives
+    the same tables.
+    """
+    return work_dir(spark, f"star_schema-{execution_id}")
 
 
 def run_refresh(spark: SparkSession, root: str) -> refresh.RefreshResult:
