@@ -17,12 +17,11 @@ def archive_member_listing(spark: SparkSession, root: str) -> DataFrame:
     return arch.list_members(_archives(spark, root))
 
 
-def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
+def ingest_manifest(spark: SparkSession, root: str, execution_id: str = "ingest") -> DataFrame:
     """Per archive: readable, expected extracts present and missing; manifests are written too."""
     archives = _archives(spark, root)
     result = arch.manifest(archives)
-    out = work_dir(spark, "manifests")
-    arch.write_manifests(result, out)
+    arch.write_manifests(result, work_dir(spark, "manifests"), execution_id)
     return result
 
 
@@ -37,5 +36,6 @@ def snapshot_ingest(spark: SparkSession, root: str, execution_id: str = "ingest"
     landed_path = f"{base}/_landed"
     arch.land_members(archives, f"{base}/raw").write.mode("overwrite").parquet(landed_path)
     landed = spark.read.schema(arch.LANDED).parquet(landed_path)
-    arch.write_manifests(arch.manifests_from_landing(landed, archives, execution_id), f"{base}/_manifests")
+    arch.write_manifests(arch.manifests_from_landing(landed, archives, execution_id), f"{base}/_manifests",
+                         execution_id)
     return landed

@@ -71,3 +71,10 @@ def load_extracts(spark: SparkSession, csv_root: str, quarantine_path: str) -> D
     quarantine.write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
     rows = [(t, int(o.get["rows"]), int(o.get["rejected"])) for t, o in observations.items()]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_rejected bigint")
+
+
+def read_landed_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The eight typed extracts from one folder of CSV files (for example the
+    landing folder of one snapshot archive), keyed by logical name."""
+    return {name: read_extract(spark, f"{folder.rstrip('/')}/{member}", schema)
+            for name, (_table, member, schema) in schemas.RAW_INPUTS.items()}

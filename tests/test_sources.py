@@ -109,3 +109,27 @@ def test_csv_extract_by_header_with_quarantine(spark):
     assert got["r2"][0] is None and got["r3"][0] is None
     quarantined = spark.read.parquet(f"{root}/_quarantine").collect()
     assert len(quarantined) == 1 and '"cinco"' in quarantined[0].raw_row
+
+
+def test_archive_to_star_schema_end_to_end(spark, odd):
+    """Land a complete snapshot archive, read its CSV members and run the full refresh on them."""
+    import datetime as dt
+
+    from ordermart.plans import refresh
+    from ordermart.sources.tables import read_table
+
+    snapshots = read_table(spark, odd, "snapshot_archives")
+    manifest = {r.archive_id: r for r in archives.manifest(snapshots).collect()}
+    complete = min(a for a, r in manifest.items() if r.readable and r.files_count == 8)
+    landing = tempfile.mkdtemp(prefix="ordermart-e2e-")
+    landed = archives.land_members(snapshots.where(f"archive_id = {complete}"), landing).collect()
+    assert all(r.landed for r in landed)
+    inputs = csv_extracts.read_landed_extracts(spark, f"{landing}/archive_id={complete}")
+    out = tempfile.mkdtemp(prefix="ordermart-e2e-out-")
+    result = refresh.refresh_star_schema(spark, inputs, out, "e2e", dt.datetime(2018, 9, 1))
+    counts = {r.table_name: r.row_count for r in result.validation.collect()}
+    assert counts["fact_reviews"] == inputs["reviews"].count()
+    product_cols = [f.name for f in schemas.DIM_PRODUCTS.fields]
+    assert counts["dim_products"] == inputs["products"].select(*product_cols).distinct().count()
+    assert result.total_orders >= counts["fact_orders"] > 0
+    assert spark.read.json(f"{out}/metrics/e2e").count() == 1
