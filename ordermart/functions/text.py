@@ -42,6 +42,7 @@ def strip_white_space(text: Column | str) -> Column:
 
 
 def stripped_length(text: Column | str) -> Column:
+    """Characters left after removing outer white space of every kind."""
     return F.length(strip_white_space(text))
 
 

@@ -25,37 +25,45 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def zip_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw postal prefix text of buyers, sellers and locations with its five-digit form."""
     return ops.zip_normalization(_t(spark, root, "customers"), _t(spark, root, "sellers"),
                                  _t(spark, root, "geolocation"))
 
 
 def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """Mean coordinates and point count per five-digit prefix of the location table."""
     return ops.zip_centroids(_t(spark, root, "geolocation"))
 
 
 def customer_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, store and read back the buyer dimension with prefix centroids."""
     dim = ops.customer_dimension(_t(spark, root, "customers"), zip_centroids(spark, root))
     return _store(spark, dim, "dim_customers")
 
 
 def product_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, store and read back the distinct product records."""
     return _store(spark, ops.product_dimension(_t(spark, root, "products")), "dim_products")
 
 
 def seller_dimension_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build, store and read back the seller dimension with prefix centroids."""
     dim = ops.seller_dimension(_t(spark, root, "sellers"), zip_centroids(spark, root))
     return _store(spark, dim, "dim_sellers")
 
 
 def geo_outlier_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per prefix, location rows outside the country box or missing a coordinate."""
     return ops.geo_outlier_points(_t(spark, root, "geolocation"))
 
 
 def buyer_geo_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer state, the share of buyer rows whose prefix has a full centroid."""
     return ops.buyer_geo_coverage(_t(spark, root, "customers"), zip_centroids(spark, root))
 
 
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """City spellings grouped by their case-, accent- and space-free form, per state."""
     return ops.city_name_variants(_t(spark, root, "customers"), _t(spark, root, "sellers"),
                                   _t(spark, root, "geolocation"))
 

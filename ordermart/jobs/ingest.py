@@ -14,6 +14,7 @@ def _archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_member_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Every member of every readable snapshot archive, its size and whether it is expected."""
     return arch.list_members(_archives(spark, root))
 
 

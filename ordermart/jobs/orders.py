@@ -28,31 +28,38 @@ def timestamp_parsing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated orders with a known status, parsed times and delivery measures."""
     return ops.clean_orders(read_raw(spark, root, "orders"))
 
 
 def delivery_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Days to deliver, days late against the estimate and the late flag per cleaned order."""
     return ops.delivery_measures(orders_clean(spark, root))
 
 
 def payment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total paid, payment rows and largest installment count per order id."""
     return ops.payment_totals(read_raw(spark, root, "payments"))
 
 
 def item_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Line count, price, freight and order value per order id."""
     return ops.item_totals(read_raw(spark, root, "order_items"))
 
 
 def order_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Item and payment totals attached to every cleaned order, zero-filled where missing."""
     return ops.order_rollup(orders_clean(spark, root), read_raw(spark, root, "order_items"),
                             read_raw(spark, root, "payments"))
 
 
 def order_customer_join(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned orders with every matching buyer row (orders without a buyer kept)."""
     return ops.order_customer_join(orders_clean(spark, root), read_raw(spark, root, "customers"))
 
 
 def order_fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
+    """The four raw extracts the order fact is built from."""
     return tuple(read_raw(spark, root, n) for n in ("orders", "customers", "order_items", "payments"))
 
 
@@ -67,6 +74,7 @@ def write_order_fact(fact_rows: DataFrame, path: str) -> int:
 
 
 def read_order_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored order fact with its declared schema, year and month from the folders."""
     df = spark.read.schema(schemas.FACT_ORDERS).parquet(path)
     return df.select(*schemas.FACT_ORDERS.fieldNames())
 

@@ -32,6 +32,7 @@ def refresh_output_root(spark: SparkSession, execution_id: str) -> str:
 
 
 def run_refresh(spark: SparkSession, root: str) -> refresh.RefreshResult:
+    """Run the full refresh of the given tables into a fresh output folder."""
     run_time = run_time_of(spark, root)
     execution_id, _iso = refresh.run_stamp(run_time)
     return refresh.refresh_star_schema(spark, read_raw_inputs(spark, root),
@@ -44,15 +45,18 @@ def star_schema_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def output_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh, then report row count, success and read error per output."""
     result = run_refresh(spark, root)
     return refresh.validate_outputs(spark, result.output_root)
 
 
 def run_statistics_record(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh and return its one-row statistics record."""
     return run_refresh(spark, root).statistics
 
 
 def warehouse_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Run the refresh, then empty and reload one catalog table per output."""
     result = run_refresh(spark, root)
     location = f"{result.output_root}/warehouse"
     return refresh.reload_tables(spark, result.output_root, WAREHOUSE_DATABASE, location)

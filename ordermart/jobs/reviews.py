@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import sentiment as sent
 from ordermart.functions import times
+from ordermart.jobs.orders import PARSE_TIME_SQL
 from ordermart.operators import reviews as ops
 from ordermart.session import work_dir
 from ordermart.sinks import files
@@ -29,10 +30,12 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def usable_review_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every review row with its trimmed comment length and usable flag."""
     return ops.usable_split(_reviews(spark, root))
 
 
 def review_lexicon_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Usable review rows scored by the keyword sentiment heuristic."""
     return ops.lexicon_scores(_reviews(spark, root))
 
 
@@ -54,10 +57,12 @@ def reviews_capped_keep_overflow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def short_text_default(spark: SparkSession, root: str) -> DataFrame:
+    """Usable comments too short once all outer white space is stripped."""
     return ops.short_text_flags(_reviews(spark, root))
 
 
 def review_prompt_build(spark: SparkSession, root: str) -> DataFrame:
+    """The language-model prompt for each usable comment (first 500 characters)."""
     return ops.prompts(_reviews(spark, root))
 
 
@@ -67,10 +72,12 @@ def pluggable_scorer_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentiment_json_encode(spark: SparkSession, root: str) -> DataFrame:
+    """The heuristic result of each usable review as one JSON text."""
     return ops.sentiment_json(_reviews(spark, root))
 
 
 def sampled_review_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded 10% Bernoulli sample of usable reviews, scored, for a cheap quality read."""
     return ops.sampled_lexicon_scores(_reviews(spark, root), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
@@ -200,7 +207,7 @@ TOPIC_FREQUENCY_SQL = ("WITH" + LEXICON_CTE + """,
 ex AS (SELECT review_score, unnest(topic_list) AS topic FROM scored)
 SELECT topic, count(*) AS reviews, avg(review_score) AS avg_review_score FROM ex GROUP BY topic""")
 
-_P = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?') THEN try_cast({c} AS TIMESTAMP) END"
+_P = PARSE_TIME_SQL
 
 REVIEW_RESPONSE_TIME_SQL = f"""
 WITH t AS (

@@ -31,111 +31,136 @@ def _rollup(spark, root, clean):
 
 
 def monthly_revenue_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, order value, payments and delayed orders per purchase month and buyer state."""
     return sales.monthly_revenue_by_state(_fact(spark, root))
 
 
 def delivery_performance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery speed, lateness and early deliveries per buyer state."""
     return sales.delivery_performance_by_state(_fact(spark, root))
 
 
 def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines, revenue, freight, late orders and mean rating per seller."""
     return sales.seller_scorecard(_clean(spark, root), _t(spark, root, "order_items"), _t(spark, root, "reviews"))
 
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders and revenue per product category."""
     return sales.category_revenue(_clean(spark, root), _t(spark, root, "order_items"), _t(spark, root, "products"))
 
 
 def estimate_accuracy_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery days and late share per product category of delivered orders."""
     return sales.estimate_accuracy_by_category(_clean(spark, root), _t(spark, root, "order_items"),
                                                _t(spark, root, "products"))
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Persons with two or more orders: count, first and last purchase, spend."""
     clean = _clean(spark, root)
     return sales.repeat_buyers(clean, _t(spark, root, "customers"), _rollup(spark, root, clean))
 
 
 def buyer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency (days to 2018-10-01), frequency and monetary value per person."""
     clean = _clean(spark, root)
     return sales.buyer_rfm(clean, _t(spark, root, "customers"), _rollup(spark, root, clean), RFM_REFERENCE_DATE)
 
 
 def first_purchase_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
     return sales.first_purchase_cohorts(_clean(spark, root), _t(spark, root, "customers"))
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, orders, value and mean installments per payment type."""
     return sales.payment_mix(_clean(spark, root), _t(spark, root, "payments"))
 
 
 def installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Card payments per installment count with value and share."""
     return sales.installment_profile(_t(spark, root, "payments"))
 
 
 def review_score_vs_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating and low-rating share of late versus on-time delivered orders."""
     return sales.review_score_vs_delay(_clean(spark, root), _t(spark, root, "reviews"))
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far the orders of each status got: approved, at the carrier, delivered."""
     return sales.order_status_funnel(_t(spark, root, "orders"))
 
 
 def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and mean value per count of item lines."""
     return sales.basket_size_distribution(_rollup(spark, root, _clean(spark, root)))
 
 
 def top_sellers_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The three highest-revenue sellers of each seller state."""
     return sales.top_sellers_per_state(_clean(spark, root), _t(spark, root, "order_items"),
                                        _t(spark, root, "sellers"))
 
 
 def late_delivery_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Late share and mean delay per estimated-delivery month."""
     return sales.late_delivery_trend(_clean(spark, root))
 
 
 def payment_item_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose payments and item value differ by more than one cent."""
     return sales.payment_item_reconciliation(_rollup(spark, root, _clean(spark, root)))
 
 
 def freight_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Seller-to-buyer great-circle distance of each item line beside its freight."""
     return sales.freight_distance(_clean(spark, root), _t(spark, root, "customers"), _t(spark, root, "order_items"),
                                   _t(spark, root, "sellers"), geo_jobs.zip_centroids(spark, root))
 
 
 def freight_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
+    """Mean freight and distance per distance band."""
     return sales.freight_by_distance_band(freight_distance(spark, root))
 
 
 def seller_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines and money from each seller state to each buyer state."""
     return sales.seller_state_flows(_clean(spark, root), _t(spark, root, "customers"),
                                     _t(spark, root, "order_items"), _t(spark, root, "sellers"))
 
 
 def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct persons per buyer state (HyperLogLog++, within a few percent)."""
     return approx.approx_distinct(_t(spark, root, "customers"), "customer_state", "customer_unique_id",
                                   "buyers_approx")
 
 
 def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per buyer state."""
     return approx.approx_quantiles(_fact(spark, root), "customer_state", "days_to_deliver")
 
 
 def heavy_hitter_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers holding at least 1% of all item lines, found in one pass."""
     return approx.heavy_hitters(_t(spark, root, "order_items"), "seller_id", min_share=0.01)
 
 
 def duplicate_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids present more than once and how their copies differ."""
     return audit.duplicate_order_audit(_t(spark, root, "orders"))
 
 
 def orphan_rows_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows pointing at orders or buyers the extracts do not contain."""
     return audit.orphan_rows_audit(_t(spark, root, "orders"), _t(spark, root, "customers"),
                                    _t(spark, root, "order_items"), _t(spark, root, "payments"),
                                    _t(spark, root, "reviews"))
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the eight raw extracts."""
     tables = {table: _t(spark, root, name) for name, (table, _m, _s) in schemas.RAW_INPUTS.items()}
     return audit.table_row_counts(tables)
 
@@ -298,7 +323,8 @@ SELECT order_id, count(*) AS row_count,
 FROM shop_orders GROUP BY order_id HAVING count(*) >= 2"""
 
 ORPHAN_ROWS_AUDIT_SQL = """
-SELECT 'order_items' AS table_name, count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM shop_orders)) AS orphan_rows,
+SELECT 'order_items' AS table_name,
+       count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM shop_orders)) AS orphan_rows,
        count(*) AS total_rows FROM order_items
 UNION ALL
 SELECT 'order_payments', count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM shop_orders)), count(*)
@@ -316,15 +342,18 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 
 def shipping_limit_compliance(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines handed to the carrier after their shipping limit, per seller state."""
     return sales.shipping_limit_compliance(_t(spark, root, "orders"), _t(spark, root, "order_items"),
                                            _t(spark, root, "sellers"))
 
 
 def review_title_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with a title and mean usable comment length per star rating."""
     return sales.review_title_usage(_t(spark, root, "reviews"))
 
 
 def freight_per_kilogram(spark: SparkSession, root: str) -> DataFrame:
+    """Mean freight per kilogram per product category."""
     return sales.freight_per_kilogram(_t(spark, root, "orders"), _t(spark, root, "order_items"),
                                       _t(spark, root, "products"))
 

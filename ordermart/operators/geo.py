@@ -73,6 +73,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def seller_dimension(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """Distinct seller records with padded prefix and the centroid of their prefix."""
     located = _located(sellers, "seller_zip_code_prefix", centroids)
     return located.select(
         "seller_id",

@@ -90,6 +90,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 
 def delivery_measures(clean: DataFrame) -> DataFrame:
+    """The delivery columns of cleaned orders."""
     return clean.select("order_id", "days_to_deliver", "delivery_delay_days", "is_delayed")
 
 
@@ -126,6 +127,7 @@ def attach_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> D
 
 
 def order_rollup(clean: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Item and payment totals per cleaned order."""
     rolled = attach_totals(clean.select("order_id"), items, payments)
     return rolled.select("order_id", *ITEM_TOTAL_COLUMNS, *PAYMENT_TOTAL_COLUMNS)
 
@@ -138,6 +140,7 @@ def attach_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def order_customer_join(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleaned orders with their buyer attributes (left join, buyers not deduplicated)."""
     return attach_buyers(clean.select("order_id", "customer_id"), customers).select(
         "order_id", "customer_id", *BUYER_COLUMNS)
 
@@ -166,4 +169,5 @@ def stored_order_fact(fact_rows: DataFrame) -> DataFrame:
 
 def build_order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame,
                      payments: DataFrame) -> DataFrame:
+    """The stored form of the order fact (rows with a purchase time, plus year and month)."""
     return stored_order_fact(order_fact_rows(orders, customers, items, payments))

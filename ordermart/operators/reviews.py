@@ -44,6 +44,7 @@ def usable_split(reviews: DataFrame) -> DataFrame:
 
 
 def usable_reviews(reviews: DataFrame) -> DataFrame:
+    """Rows whose comment is usable (not null, over 20 characters after trimming spaces)."""
     return reviews.where(textfn.is_usable(COMMENT))
 
 
@@ -68,6 +69,7 @@ def _null_scores() -> list[Column]:
 
 
 def scored_columns(result: Column) -> list[Column]:
+    """The fact columns for rows scored into the sentiment struct ``result``."""
     return [*[F.col(c) for c in KEY_COLUMNS], F.col(COMMENT), *sent.flatten_sentiment(result)]
 
 

@@ -40,6 +40,7 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_state(fact: DataFrame) -> DataFrame:
+    """Per (year, month, buyer state) of the order fact: distinct orders, value, payments, delayed orders."""
     return fact.groupBy("year", "month", "customer_state").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_order_value").alias("order_value"),
@@ -48,6 +49,7 @@ def monthly_revenue_by_state(fact: DataFrame) -> DataFrame:
 
 
 def delivery_performance_by_state(fact: DataFrame) -> DataFrame:
+    """Per buyer state over delivered fact rows: orders, mean days, late share, max delay, early rows."""
     delivered = fact.where(F.col("days_to_deliver").isNotNull())
     return delivered.groupBy("customer_state").agg(
         F.count_distinct("order_id").alias("orders"),
@@ -75,6 +77,7 @@ def seller_scorecard(clean: DataFrame, items: DataFrame, reviews: DataFrame) ->
 
 
 def category_revenue(clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category of cleaned-order lines: lines, distinct orders, revenue and mean price."""
     lines = clean_order_lines(clean, items).join(product_categories(products), "product_id", "left")
     return lines.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
@@ -82,6 +85,7 @@ def category_revenue(clean: DataFrame, items: DataFrame, products: DataFrame) ->
 
 
 def estimate_accuracy_by_category(clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: distinct delivered (order, category) pairs, mean days and late share."""
     delivered = clean.where(F.col("days_to_deliver").isNotNull())
     pairs = (clean_order_lines(delivered, items, "days_to_deliver", "is_delayed")
              .join(product_categories(products), "product_id", "left")
@@ -102,6 +106,7 @@ def buyer_orders(clean: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def repeat_buyers(clean: DataFrame, customers: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Persons with at least two distinct orders: count, first and last purchase, spend."""
     per_order = buyer_orders(clean, customers).join(rollup.select("order_id", "total_order_value"), "order_id")
     per_person = per_order.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("purchased").alias("first_purchase"),
@@ -110,6 +115,7 @@ def repeat_buyers(clean: DataFrame, customers: DataFrame, rollup: DataFrame) ->
 
 
 def buyer_rfm(clean: DataFrame, customers: DataFrame, rollup: DataFrame, reference_date: str) -> DataFrame:
+    """Per person: days from the last purchase to ``reference_date``, orders and payments."""
     per_order = buyer_orders(clean, customers).join(rollup.select("order_id", "total_payment"), "order_id")
     per_person = per_order.groupBy("customer_unique_id").agg(
         F.max("purchased").alias("last"), F.count(F.lit(1)).alias("frequency"),
@@ -138,6 +144,7 @@ def first_purchase_cohorts(clean: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def payment_mix(clean: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per payment type of cleaned orders: payments, orders, value and mean installments."""
     paid = payments.join(clean.select("order_id"), "order_id", "left_semi")
     return paid.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
@@ -146,6 +153,7 @@ def payment_mix(clean: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def installment_profile(payments: DataFrame, payment_type: str = "credit_card") -> DataFrame:
+    """Per installment count of one payment type: payments, mean and total value, share."""
     card = payments.where(F.col("payment_type") == payment_type)
     cells = card.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("payments"), F.avg("payment_value").alias("avg_value"),
@@ -154,6 +162,7 @@ def installment_profile(payments: DataFrame, payment_type: str = "credit_card")
 
 
 def review_score_vs_delay(clean: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per late flag: distinct reviews of timed orders, mean rating and low-rating share."""
     timed = clean.where(F.col("delivery_delay_days").isNotNull()).select("order_id", "is_delayed")
     rated = reviews.distinct().join(timed, "order_id")
     return rated.groupBy("is_delayed").agg(
@@ -175,12 +184,14 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(rollup: DataFrame) -> DataFrame:
+    """Per line count of the order rollup: orders, mean value and mean payment."""
     return rollup.groupBy("total_items").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("total_order_value").alias("avg_order_value"),
         F.avg("total_payment").alias("avg_payment"))
 
 
 def top_sellers_per_state(clean: DataFrame, items: DataFrame, sellers: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` sellers by revenue in each seller state (ties by seller id)."""
     revenue = (clean_order_lines(clean, items).groupBy("seller_id")
                .agg(F.sum("price").alias("revenue")))
     placed = revenue.join(sellers_by_id(sellers).select("seller_id", "seller_state"), "seller_id")
@@ -190,6 +201,7 @@ def top_sellers_per_state(clean: DataFrame, items: DataFrame, sellers: DataFrame
 
 
 def late_delivery_trend(clean: DataFrame) -> DataFrame:
+    """Per estimated-delivery month of timed orders: orders, late, late share, mean delay."""
     timed = clean.where(F.col("delivery_delay_days").isNotNull())
     grouped = timed.groupBy(times.month_text("order_estimated_delivery_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if("is_delayed").alias("late"),
@@ -226,6 +238,7 @@ def _located_sellers(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
 
 def freight_distance(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
                      centroids: DataFrame) -> DataFrame:
+    """Item lines of located buyers and sellers with the great-circle distance between them."""
     lines = (items.select("order_id", "order_item_id", "seller_id", "freight_value")
              .join(_located_buyers(clean, customers, centroids), "order_id")
              .join(_located_sellers(sellers, centroids), "seller_id"))
@@ -239,6 +252,7 @@ DISTANCE_BANDS = ((0.0, 100.0, "0-100"), (100.0, 500.0, "100-500"), (500.0, 1000
 
 
 def distance_band(km: Column) -> Column:
+    """Name of the distance band a distance in km falls into."""
     expr = None
     for low, high, name in DISTANCE_BANDS:
         cond = km >= low if high is None else (km >= low) & (km < high)
@@ -247,12 +261,14 @@ def distance_band(km: Column) -> Column:
 
 
 def freight_by_distance_band(distances: DataFrame) -> DataFrame:
+    """Per distance band: lines, mean freight and mean distance."""
     return distances.groupBy(distance_band(F.col("distance_km")).alias("band")).agg(
         F.count(F.lit(1)).alias("lines"), F.avg("freight_value").alias("avg_freight"),
         F.avg("distance_km").alias("avg_distance"))
 
 
 def seller_state_flows(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per (seller state, buyer state): distinct orders, lines, price and mean freight."""
     buyers = clean.select("order_id", "customer_id").join(
         customers.select("customer_id", "customer_state"), "customer_id")
     per_pair = items.groupBy("order_id", "seller_id").agg(

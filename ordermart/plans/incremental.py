@@ -24,6 +24,7 @@ PARTITIONS = ("year", "month")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored order fact at ``path`` in its declared column order."""
     return files.read_parquet(spark, path, schemas.FACT_ORDERS).select(*schemas.FACT_ORDERS.fieldNames())
 
 

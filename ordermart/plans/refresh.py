@@ -51,10 +51,12 @@ class RefreshResult:
 
 
 def output_path(output_root: str, name: str) -> str:
+    """Folder of one output table under the output root."""
     return f"{output_root.rstrip('/')}/{name}"
 
 
 def metrics_root(output_root: str) -> str:
+    """Folder holding the run records under the output root."""
     return f"{output_root.rstrip('/')}/metrics"
 
 

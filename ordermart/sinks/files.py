@@ -43,6 +43,7 @@ def write_with_count(df: DataFrame, name: str, write) -> int:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet dataset, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -29,6 +29,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def table_path(root: str, table: str) -> str:
+    """Path of one table stored as ``<root>/<table>.parquet``."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

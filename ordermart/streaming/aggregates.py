@@ -22,6 +22,7 @@ def order_survivors(orders: DataFrame) -> DataFrame:
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
+    """Running payment totals per order id."""
     return order_ops.payment_totals(payments)
 
 
@@ -35,6 +36,7 @@ def zip_centroid_sums(geolocation: DataFrame) -> DataFrame:
 
 
 def seller_item_totals(items: DataFrame) -> DataFrame:
+    """Running lines, revenue and freight per seller."""
     return items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("lines"),
                                           F.sum("price").alias("revenue"),
                                           F.sum("freight_value").alias("freight"))

@@ -13,11 +13,12 @@ def _plan(df):
 
 
 def test_core_builders_run_without_python_or_cartesian_products(spark, sf01):
+    centroids = geo.zip_centroids(read_raw(spark, sf01, "geolocation"))
     built = [
         orders.build_order_fact(*order_jobs.order_fact_inputs(spark, sf01)),
         reviews.review_fact(read_raw(spark, sf01, "reviews")),
-        geo.customer_dimension(read_raw(spark, sf01, "customers"), geo.zip_centroids(read_raw(spark, sf01, "geolocation"))),
-        geo.seller_dimension(read_raw(spark, sf01, "sellers"), geo.zip_centroids(read_raw(spark, sf01, "geolocation"))),
+        geo.customer_dimension(read_raw(spark, sf01, "customers"), centroids),
+        geo.seller_dimension(read_raw(spark, sf01, "sellers"), centroids),
         geo.product_dimension(read_raw(spark, sf01, "products")),
     ]
     for df in built:
