@@ -106,3 +106,16 @@ def test_run_history_reads_latest_per_id(spark):
         files.write_json_record(rec, out, eid)
     got = {r.execution_id: r.execution_timestamp for r in refresh.read_run_history(spark, out).collect()}
     assert got == {"e1": "t3", "e2": "t2"}
+
+
+def test_command_line_refresh_and_ingest(spark, data_root):
+    from ordermart import cli
+
+    out = _scratch()
+    assert cli.main(["refresh", "--input", f"{data_root}/sf0.001", "--output", out,
+                     "--execution-id", "cli", "--run-time", "2018-09-01T02:00:00"]) == 0
+    assert spark.read.json(f"{out}/metrics/cli").first()["execution_id"] == "cli"
+    landing = _scratch()
+    assert cli.main(["ingest", "--archives", f"{data_root}/sf0.001/snapshot_archives.parquet",
+                     "--landing", landing]) == 0
+    assert spark.read.json(f"{landing}/_manifests/execution_id=ingest").count() >= 1
