@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 
@@ -92,5 +94,8 @@ def test_fact_keeps_every_buyer_row_and_drops_null_purchase(spark):
 
 def test_fact_plan_has_no_python_and_no_cartesian(spark, sf01):
     fact = ops.build_order_fact(*jobs.order_fact_inputs(spark, sf01))
-    plan = fact._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        fact.explain(mode="formatted")
+    plan = out.getvalue()
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan

@@ -1,5 +1,7 @@
 """Physical-plan checks: native execution, pruning and the absence of cartesian products."""
 
+import contextlib
+import io
 import tempfile
 
 from ordermart.jobs import orders as order_jobs
@@ -9,7 +11,10 @@ from ordermart.sources.tables import read_raw
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_core_builders_run_without_python_or_cartesian_products(spark, sf01):
@@ -37,5 +42,5 @@ def test_partition_filters_reach_the_stored_fact(spark, sf01):
     order_jobs.write_order_fact(orders.order_fact_rows(*order_jobs.order_fact_inputs(spark, sf01)), path)
     df = incremental.read_fact(spark, path).where("year = 2017 AND month = 3")
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan and "(month#" in plan
     assert df.count() == incremental.read_fact(spark, path).where("year = 2017 AND month = 3").count()
