@@ -7,13 +7,12 @@ folder and return what was read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart import schemas
 from ordermart.operators import orders as ops
 from ordermart.session import work_dir
-from ordermart.sinks import files
 from ordermart.sources.tables import read_raw
 
 
@@ -65,12 +64,9 @@ def order_fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
 
 def write_order_fact(fact_rows: DataFrame, path: str) -> int:
     """Store the order fact partitioned by year and month, replacing the whole
-    dataset; returns the row count before the purchase-time filter, observed
-    during the same write."""
-    obs = Observation("order_fact_rows")
-    observed = fact_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    files.write_partitioned(ops.stored_order_fact(observed), path)
-    return int(obs.get["rows"])
+    dataset; returns the row count before the purchase-time filter."""
+    from ordermart.plans.refresh import store_order_fact
+    return store_order_fact(fact_rows, path)
 
 
 def read_order_fact(spark: SparkSession, path: str) -> DataFrame:

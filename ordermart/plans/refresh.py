@@ -71,13 +71,28 @@ def run_stamps(df: DataFrame, ts_col: str) -> DataFrame:
                      times.iso_time_text(ts_col).alias("iso_time"))
 
 
+def store_order_fact(fact_rows: DataFrame, path: str) -> int:
+    """Store the order fact partitioned by year and month, replacing the whole
+    dataset, and return the row count before the purchase-time filter.
+
+    The count is observed after the rebalancing shuffle, inside the write
+    stage itself, so a map stage re-run after a lost executor cannot count
+    rows twice.
+    """
+    ts = F.col("order_purchase_timestamp")
+    partitioned = (fact_rows.withColumns({"year": F.year(ts).cast("int"), "month": F.month(ts).cast("int")})
+                   .hint("rebalance", "year", "month"))
+    seen = Observation("order_fact_rows")
+    observed = partitioned.observe(seen, F.count(F.lit(1)).alias("n"))
+    files.write_partitioned(observed.where(ts.isNotNull()), path, rebalance=False)
+    return int(seen.get["n"])
+
+
 def write_outputs(inputs: dict[str, DataFrame], output_root: str) -> dict[str, int]:
     """Build and store the five tables in order; return counts observed while writing."""
     fact_rows = orders.order_fact_rows(inputs["orders"], inputs["customers"], inputs["order_items"],
                                        inputs["payments"])
-    seen_orders = Observation("fact_rows")
-    observed = fact_rows.observe(seen_orders, F.count(F.lit(1)).alias("n"))
-    files.write_partitioned(orders.stored_order_fact(observed), output_path(output_root, "fact_orders"))
+    total_orders = store_order_fact(fact_rows, output_path(output_root, "fact_orders"))
 
     fact_reviews = reviews.review_fact(inputs["reviews"])
     seen_reviews = Observation("fact_reviews")
@@ -94,7 +109,7 @@ def write_outputs(inputs: dict[str, DataFrame], output_root: str) -> dict[str, i
     files.overwrite_parquet(geo.product_dimension(inputs["products"]), output_path(output_root, "dim_products"))
     files.overwrite_parquet(geo.seller_dimension(inputs["sellers"], centroids),
                             output_path(output_root, "dim_sellers"))
-    return {"total_orders": int(seen_orders.get["n"]),
+    return {"total_orders": total_orders,
             "total_reviews": int(seen_reviews.get["n"]),
             "reviews_with_sentiment": int(seen_reviews.get["scored"])}
 

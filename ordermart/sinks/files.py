@@ -13,18 +13,20 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ("year", "month"),
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, rebalance: bool = True) -> None:
     """Partitioned Parquet write (``year=2018/month=1``, not zero-padded).
 
     ``dynamic=False`` replaces the whole dataset, so partitions missing from the
     new data disappear; ``dynamic=True`` replaces only the partitions present in
     ``df``. The rebalance hint lets adaptive execution cut even-sized write
     tasks grouped by partition values, so each task writes few folders and a
-    busy month is split over several tasks instead of one.
+    busy month is split over several tasks instead of one. Pass
+    ``rebalance=False`` when ``df`` is already rebalanced.
     """
     mode = "dynamic" if dynamic else "static"
-    (df.hint("rebalance", *partition_cols)
-       .write.mode("overwrite")
+    if rebalance:
+        df = df.hint("rebalance", *partition_cols)
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", mode)
        .partitionBy(*partition_cols)
        .parquet(path))

@@ -119,3 +119,13 @@ def test_command_line_refresh_and_ingest(spark, data_root):
     assert cli.main(["ingest", "--archives", f"{data_root}/sf0.001/snapshot_archives.parquet",
                      "--landing", landing]) == 0
     assert spark.read.json(f"{landing}/_manifests/execution_id=ingest").count() >= 1
+
+
+def test_observed_fact_count_is_the_count_before_the_purchase_filter(spark, sf01):
+    from ordermart.jobs import orders as order_jobs
+    from ordermart.operators import orders as order_ops
+
+    rows = order_ops.order_fact_rows(*order_jobs.order_fact_inputs(spark, sf01))
+    path = f"{_scratch()}/fact"
+    assert refresh.store_order_fact(rows, path) == rows.count()
+    assert incremental.read_fact(spark, path).count() == rows.where("order_purchase_timestamp is not null").count()
