@@ -387,3 +387,22 @@ FROM order_items i JOIN w USING (product_id)
 WHERE i.freight_value IS NOT NULL AND w.weight_g IS NOT NULL
   AND i.order_id IN (SELECT order_id FROM dedup WHERE order_status IS NOT NULL)
 GROUP BY w.product_category_name"""
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive purchase dates of the same person, per buyer state."""
+    return sales.repeat_purchase_interval(_clean(spark, root), _t(spark, root, "customers"))
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = "WITH" + _C + """,
+p AS (SELECT b.customer_unique_id, b.customer_state, c.order_purchase_timestamp
+      FROM clean c JOIN shop_customers b ON c.customer_id = b.customer_id
+      WHERE c.order_purchase_timestamp IS NOT NULL),
+st AS (SELECT customer_unique_id, min(customer_state) AS customer_state FROM p GROUP BY 1),
+d AS (SELECT DISTINCT customer_unique_id, CAST(order_purchase_timestamp AS DATE) AS day FROM p),
+g AS (SELECT customer_unique_id,
+             date_diff('day', lag(day) OVER (PARTITION BY customer_unique_id ORDER BY day), day) AS gap_days
+      FROM d)
+SELECT st.customer_state, count(*) AS intervals, count(DISTINCT g.customer_unique_id) AS persons,
+       avg(gap_days) AS avg_gap_days, CAST(max(gap_days) AS INTEGER) AS max_gap_days
+FROM g JOIN st USING (customer_unique_id) WHERE gap_days IS NOT NULL GROUP BY st.customer_state"""

@@ -325,3 +325,24 @@ def freight_per_kilogram(orders: DataFrame, items: DataFrame, products: DataFram
     return lines.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.col("freight_value") / (F.col("weight_g") / F.lit(1000.0))).alias("freight_per_kg"))
+
+
+def repeat_purchase_interval(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days between consecutive purchase dates of the same person, per buyer state.
+
+    A person's purchases are first reduced to distinct purchase dates, so the
+    per-person window holds at most one row per calendar day however many
+    orders the person placed. Each person counts under the smallest buyer
+    state among their buyer rows.
+    """
+    pairs = (clean.where(F.col("order_purchase_timestamp").isNotNull())
+             .select("customer_id", "order_purchase_timestamp")
+             .join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id"))
+    states = pairs.groupBy("customer_unique_id").agg(F.min("customer_state").alias("customer_state"))
+    days = pairs.select("customer_unique_id", F.to_date("order_purchase_timestamp").alias("day")).distinct()
+    previous = F.lag("day").over(Window.partitionBy("customer_unique_id").orderBy("day"))
+    gaps = (days.withColumn("previous", previous).where(F.col("previous").isNotNull())
+            .select("customer_unique_id", F.datediff("day", "previous").alias("gap_days")))
+    return gaps.join(states, "customer_unique_id").groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("intervals"), F.count_distinct("customer_unique_id").alias("persons"),
+        F.avg("gap_days").alias("avg_gap_days"), F.max("gap_days").alias("max_gap_days"))
