@@ -167,12 +167,14 @@ def sampled_lexicon_scores(reviews: DataFrame, fraction: float = 0.1, seed: int
 ERROR_JSON = json.dumps(sent.ERROR_DEFAULT)
 
 
-def scorer_column(scorer: Callable[[str | None], str], text: Column) -> Column:
+def scorer_column(scorer: Callable[[str | None], str], text: Column, concurrency: int = 1) -> Column:
     """Run a Python ``text -> JSON text`` scorer over Arrow batches.
 
     A row whose call raises gets the error reply (error, 0.0, no topics), so one
     bad row cannot fail the job. Spark may retry a task, so the scorer may be
-    called twice for a row; it must be safe to repeat.
+    called twice for a row; it must be safe to repeat. With ``concurrency`` > 1
+    each task keeps that many calls in flight (for scorers that wait on a
+    remote model), answers staying in row order.
     """
     def call(value):
         try:
@@ -181,22 +183,29 @@ def scorer_column(scorer: Callable[[str | None], str], text: Column) -> Column:
             return ERROR_JSON
 
     def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([call(v) for v in texts.tolist()], dtype=object)
+        if concurrency <= 1:
+            for texts in batches:
+                yield pd.Series([call(v) for v in texts.tolist()], dtype=object)
+            return
+        from concurrent.futures import ThreadPoolExecutor
+        with ThreadPoolExecutor(max_workers=concurrency) as pool:
+            for texts in batches:
+                yield pd.Series(list(pool.map(call, texts.tolist())), dtype=object)
 
     return F.pandas_udf(score_batches, StringType())(text)
 
 
 def apply_scorer(reviews: DataFrame, scorer: Callable[[str | None], str],
-                 truncate_scores: bool = False) -> DataFrame:
+                 truncate_scores: bool = False, concurrency: int = 1) -> DataFrame:
     """Usable rows scored by a caller-supplied JSON scorer, answer parsed and flattened.
 
     Malformed replies give null fields; failures give error rows. With
-    ``truncate_scores`` a model's free-form score is cut to two decimals.
+    ``truncate_scores`` a model's free-form score is cut to two decimals;
+    ``concurrency`` keeps several scorer calls in flight per task.
     """
     ship_package(reviews.sparkSession)
     usable = usable_reviews(reviews).select(*KEY_COLUMNS, COMMENT)
-    replied = usable.withColumn("_reply", scorer_column(scorer, F.col(COMMENT)))
+    replied = usable.withColumn("_reply", scorer_column(scorer, F.col(COMMENT), concurrency))
     out = replied.select(*scored_columns(sent.parse_json(F.col("_reply"))))
     if truncate_scores:
         out = out.withColumn("ai_sentiment_score", sent.truncate_two_decimals(F.col("ai_sentiment_score")))

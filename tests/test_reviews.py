@@ -102,7 +102,8 @@ def test_reply_extraction_and_parsing(spark):
     assert got["d"][1] is None or got["d"][2] is None
 
 
-def test_failing_scorer_rows_become_error_rows(spark):
+@pytest.mark.parametrize("concurrency", [1, 4])
+def test_failing_scorer_rows_become_error_rows(spark, concurrency):
     def scorer(text):
         # made-up scorer for the test: fails on one word, answers garbage on another
         if "falha" in text:
@@ -114,7 +115,7 @@ def test_failing_scorer_rows_become_error_rows(spark):
     df = _reviews(spark, ["este comentario causa falha no modelo", "este comentario devolve lixo do modelo",
                           "este comentario funciona muito bem"])
     got = {r.review_comment_message: (r.ai_sentiment, r.ai_sentiment_score, r.ai_topics)
-           for r in ops.apply_scorer(df, scorer).collect()}
+           for r in ops.apply_scorer(df, scorer, concurrency=concurrency).collect()}
     assert got["este comentario causa falha no modelo"] == ("error", 0.0, "")
     assert got["este comentario devolve lixo do modelo"] == (None, None, None)
     assert got["este comentario funciona muito bem"] == ("positive", 0.9, "prazo")
