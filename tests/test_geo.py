@@ -111,3 +111,20 @@ def test_delivery_zones_are_a_fixed_point(spark, request, which):
     for zone, pts in members.items():
         assert abs(np.mean([p[0] for p in pts]) - centers[zone][0]) < 1e-6
         assert abs(np.mean([p[1] for p in pts]) - centers[zone][1]) < 1e-6
+
+
+def test_dimensions_match_prefixes_with_and_without_leading_zero(spark):
+    from ordermart import schemas
+
+    customers = spark.createDataFrame([("c1", "u1", "1037", "sao paulo", "SP"), ("c1", "u1", "1037", "Sao Paulo", "SP"),
+                                       ("c1", "u1", "1037", "sao paulo", "SP"), ("c2", "u2", "99999", "x", "RJ")],
+                                      schemas.CUSTOMERS)
+    points = spark.createDataFrame([("01037", -10.0, -40.0, "sp", "SP"), ("1037", -12.0, -42.0, "sp", "SP")],
+                                   schemas.GEOLOCATION)
+    dim = {(r.customer_id, r.customer_city): (r.customer_zip_code_prefix, r.latitude, r.longitude)
+           for r in ops.customer_dimension(customers, ops.zip_centroids(points)).collect()}
+    assert dim == {("c1", "sao paulo"): ("01037", -11.0, -41.0), ("c1", "Sao Paulo"): ("01037", -11.0, -41.0),
+                   ("c2", "x"): ("99999", None, None)}
+    sellers = spark.createDataFrame([("s1", "1037", "sp", "SP"), ("s1", "1037", "sp", "SP")], schemas.SELLERS)
+    rows = ops.seller_dimension(sellers, ops.zip_centroids(points)).collect()
+    assert [(r.seller_id, r.seller_zip_code_prefix, r.latitude) for r in rows] == [("s1", "01037", -11.0)]
