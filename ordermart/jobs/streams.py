@@ -14,8 +14,8 @@ from ordermart.streaming import changelog
 
 def _upserted(spark: SparkSession, updates: DataFrame, keys: list[str], name: str) -> DataFrame:
     base = work_dir(spark, name)
-    changelog.run_to_changelog(updates, f"{base}/table", f"{base}/_checkpoint")
-    return changelog.latest_by_key(spark, f"{base}/table", keys, updates.schema)
+    changelog.run_to_upsert_table(updates, f"{base}/table", f"{base}/_checkpoint", keys)
+    return changelog.read_upsert_table(spark, f"{base}/table", updates.schema)
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:

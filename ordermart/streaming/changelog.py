@@ -1,5 +1,9 @@
 """Structured Streaming over the raw extracts, with restartable upsert sinks.
 
+Two sinks are offered for update-mode aggregations: :func:`run_to_upsert_table`
+keeps one row per key (the default for the streaming jobs), and
+:func:`run_to_changelog` keeps every update as an audit trail.
+
 Streaming aggregations run in ``update`` mode: each micro-batch emits only the
 keys whose running result changed. :func:`run_to_changelog` appends those
 updates, tagged with the batch id, to a Parquet change log through
@@ -13,10 +17,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: StructType,
@@ -69,3 +74,67 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
+
+
+BUCKET = "bucket"
+
+
+def _key_match(keys: list[str], left: str, right: str) -> Column:
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: list[str],
+                        buckets: int = 64) -> StreamingQuery:
+    """Run a streaming aggregation in update mode and merge every micro-batch
+    into a Parquet table holding one row per key, processing everything
+    available, then stop.
+
+    The table is partitioned into ``buckets`` hash buckets of the key. A batch
+    rewrites only the buckets its updated keys fall into: current rows of
+    those buckets minus the updated keys, plus the updates (which carry the
+    full running value of each key). The merged buckets are staged in the
+    table's ``_staging`` folder first, because the buckets being replaced are
+    also being read. A batch re-run after a failure merges the same values
+    again, so the table stays exact; its size follows the number of keys, not
+    the number of updates.
+    """
+    schema = updates.schema
+    data_cols = schema.fieldNames()
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+        new = batch.select(*data_cols, bucket.alias(BUCKET))
+        try:
+            current = spark.read.schema(StructType(schema.fields + [StructField(BUCKET, IntegerType())])) \
+                .parquet(table)
+            current.columns
+        except AnalysisException:
+            current = None
+        merged = new
+        if current is not None:
+            touched = new.select(BUCKET).distinct()
+            kept = (current.join(touched, BUCKET, "left_semi").alias("c")
+                    .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
+            merged = kept.select(*data_cols, BUCKET).unionByName(new)
+        staging = f"{table.rstrip('/')}/_staging"
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(table))
+
+    query = (updates.writeStream.outputMode("update")
+             .option("checkpointLocation", checkpoint)
+             .foreachBatch(merge_batch)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return query
+
+
+def read_upsert_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The current rows of a table kept by :func:`run_to_upsert_table`."""
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())

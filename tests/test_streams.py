@@ -50,3 +50,27 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, odd):
     changelog.run_to_changelog(updates, f"{base}/table", f"{base}/_cp")
     result = changelog.latest_by_key(spark, f"{base}/table", ["order_id"], updates.schema)
     assert_matches_sql(result, odd, jobs.PAYMENTS_STREAM_TOTALS_SQL)
+
+
+def test_upsert_table_over_many_batches_and_a_restart(spark, odd):
+    payments = spark.read.parquet(f"{odd}/order_payments.parquet")
+    src = tempfile.mkdtemp(prefix="ordermart-upsert-src-")
+    base = tempfile.mkdtemp(prefix="ordermart-upsert-out-")
+    parts = payments.randomSplit([0.25, 0.25, 0.25, 0.25], seed=9)
+    for i, part in enumerate(parts[:2]):
+        part.write.parquet(f"{src}/part{i}")
+
+    def run():
+        stream = (spark.readStream.schema(schemas.ORDER_PAYMENTS).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{src}/part*"))
+        updates = aggregates.payment_totals(stream)
+        changelog.run_to_upsert_table(updates, f"{base}/table", f"{base}/_cp", ["order_id"], buckets=4)
+        return updates.schema
+
+    run()
+    for i, part in enumerate(parts[2:], start=2):
+        part.write.parquet(f"{src}/part{i}")
+    schema = run()
+    result = changelog.read_upsert_table(spark, f"{base}/table", schema)
+    assert result.count() == result.select("order_id").distinct().count()
+    assert_matches_sql(result, odd, jobs.PAYMENTS_STREAM_TOTALS_SQL)
