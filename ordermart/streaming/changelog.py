@@ -88,7 +88,7 @@ def _key_match(keys: list[str], left: str, right: str) -> Column:
 
 
 def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: list[str],
-                        buckets: int = 64) -> StreamingQuery:
+                        buckets: int = 16) -> StreamingQuery:
     """Run a streaming aggregation in update mode and merge every micro-batch
     into a Parquet table holding one row per key, processing everything
     available, then stop.
@@ -104,23 +104,25 @@ def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: l
     """
     schema = updates.schema
     data_cols = schema.fieldNames()
+    stored_schema = StructType(schema.fields + [StructField(BUCKET, IntegerType())])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
         new = batch.select(*data_cols, bucket.alias(BUCKET))
         try:
-            current = spark.read.schema(StructType(schema.fields + [StructField(BUCKET, IntegerType())])) \
-                .parquet(table)
-            current.columns
+            current = spark.read.schema(stored_schema).parquet(table)
         except AnalysisException:
             current = None
-        merged = new
-        if current is not None:
-            touched = new.select(BUCKET).distinct()
-            kept = (current.join(touched, BUCKET, "left_semi").alias("c")
-                    .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
-            merged = kept.select(*data_cols, BUCKET).unionByName(new)
+        if current is None:
+            # First batch: nothing to merge with, so the buckets are written directly.
+            (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).parquet(table))
+            return
+        touched = new.select(BUCKET).distinct()
+        kept = (current.join(touched, BUCKET, "left_semi").alias("c")
+                .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
+        merged = kept.select(*data_cols, BUCKET).unionByName(new)
         staging = f"{table.rstrip('/')}/_staging"
         merged.write.mode("overwrite").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
