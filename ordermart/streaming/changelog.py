@@ -109,24 +109,13 @@ def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: l
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-        new = batch.select(*data_cols, bucket.alias(BUCKET))
+        # The batch is used several times below; keep it so the stateful
+        # aggregation behind it runs once (lost blocks are recomputed).
+        new = batch.select(*data_cols, bucket.alias(BUCKET)).persist()
         try:
-            current = spark.read.schema(stored_schema).parquet(table)
-        except AnalysisException:
-            current = None
-        if current is None:
-            # First batch: nothing to merge with, so the buckets are written directly.
-            (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(table))
-            return
-        touched = new.select(BUCKET).distinct()
-        kept = (current.join(touched, BUCKET, "left_semi").alias("c")
-                .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
-        merged = kept.select(*data_cols, BUCKET).unionByName(new)
-        staging = f"{table.rstrip('/')}/_staging"
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(table))
+            _merge_into(spark, new, table, keys, data_cols, stored_schema)
+        finally:
+            new.unpersist()
 
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -137,6 +126,28 @@ def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: l
     return query
 
 
+def _merge_into(spark: SparkSession, new: DataFrame, table: str, keys: list[str], data_cols: list[str],
+                stored_schema: StructType) -> None:
+    """Replace the buckets touched by ``new`` with their merged rows."""
+    try:
+        current = spark.read.schema(stored_schema).parquet(table)
+    except AnalysisException:
+        current = None
+    if current is None:
+        # First batch: nothing to merge with, so the buckets are written directly.
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(table))
+        return
+    touched = new.select(BUCKET).distinct()
+    kept = (current.join(touched, BUCKET, "left_semi").alias("c")
+            .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
+    merged = kept.select(*data_cols, BUCKET).unionByName(new)
+    staging = f"{table.rstrip('/')}/_staging"
+    merged.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
+
+
 def read_upsert_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The current rows of a table kept by :func:`run_to_upsert_table`."""
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
