@@ -3,13 +3,15 @@
 Patterns name the sure findings. Every other long token with a digit is a
 candidate; a small convolutional network reads it with the text around it and
 gives the chance that it is a secret. The network is trained on labelled
-findings, calibrated on some held back, and its threshold is the highest that
-still finds the wanted share of them.
+findings, calibrated on some held back, and its threshold has to find the wanted share
+of these.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +31,9 @@ PATTERNS = {
 LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+WORD = re.compile(r"[A-Za-z]{4,}")
 DIGIT = re.compile(r"[0-9]")
+SECRET_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 
 #: Characters read before, in and after a candidate.
 BEFORE, INSIDE, AFTER = 20, 40, 6
@@ -114,8 +117,9 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def train_model(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epochs: int = 12, seed: int = 0) -> SecretModel:
     """Train on four fifths of the labelled findings, then calibrate and set the threshold on the rest.
 
-    The threshold is the highest at which at least ``recall`` of the held-back
-    secrets are found. Without examples of both classes nothing is learned and
+    At the highest threshold that still finds ``recall`` of the held-back
+    secrets, the fewest other tokens are found; half-way down to the next of
+    these leaves room for secrets of other forms at no cost. Without examples of both classes nothing is learned and
     no candidate is accepted.
     """
     draw = np.random.default_rng(seed)
@@ -146,28 +150,37 @@ def train_model(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epo
                 v += 0.001 * (g * g - v)
                 p -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     model.calibration = _calibrate(model.logits(codes[held]), labels[held])
-    secrets = np.sort(model.chances(codes[held][labels[held]]))
-    model.threshold = float(secrets[int((1 - recall) * len(secrets))])
+    chances = model.chances(codes[held])
+    secrets, others = np.sort(chances[labels[held]]), chances[~labels[held]]
+    highest = secrets[int((1 - recall) * len(secrets))]
+    model.threshold = float((highest + others[others < highest].max(initial=0.0)) / 2)
     return model
 
 
 def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
     """Encoded examples from one text: pattern findings are secrets, other tokens are not.
 
-    Every example comes with and without its surroundings, so that the network
-    learns the look of a secret as well as the words that announce it.
+    So that the network learns the look of a secret and not only one format,
+    each secret is also shown with its characters drawn anew from letters of
+    both cases, digits and signs; a few words of the text joined with a number,
+    as in the path of an address, are shown as no secret. Every example comes
+    with and without its surroundings.
     """
     text = text or ""
     known = pattern_spans(text)
-    others = candidate_spans(text, known)
-    others += [(m.start(), m.end()) for m in list(WORD.finditer(text, len(text) // 2, len(text) // 2 + 500))[:2]
-               if not any(a < m.end() and m.start() < b for a, b, _ in known)]
-    spans = []
+    examples = [(text, start, end, False) for start, end in candidate_spans(text, known)]
     for start, end, kind in known:
-        group = PATTERNS["assign"][0].match(text, start, end) if kind == "assign" else None
-        spans.append((group.start(2) if group else start, end, True))
-    spans += [(start, end, False) for start, end in others]
-    return [(encode(text, start, end, context).tobytes(), secret) for start, end, secret in spans for context in (True, False)]
+        if kind == "assign":
+            start = PATTERNS["assign"][0].match(text, start, end).start(2)
+        drawn = "".join(random.Random(text[start:end]).choices(SECRET_CHARACTERS, k=end - start))
+        examples += [(text, start, end, True), (text[:start] + drawn + text[end:], start, end, True)]
+    middle = len(text) // 2
+    words = [m[0] for m in WORD.finditer(text, middle, middle + 500)
+             if not any(a < m.end() and m.start() < b for a, b, _ in known)][:3]
+    if words:
+        joined = f"{'-_/'[len(text) % 3].join(words)}-{len(text)}"
+        examples += [(words[0], 0, len(words[0]), False), (joined, 0, len(joined), False)]
+    return [(encode(t, start, end, context).tobytes(), secret) for t, start, end, secret in examples for context in (True, False)]
 
 
 def train_on_documents(documents: DataFrame, sample_rows: int = 20_000, max_findings: int = 20_000, **parameters) -> SecretModel:
