@@ -50,11 +50,12 @@ _SHARED = """aggregate(array_intersect(pairs, t.pairs), 0, (n, p) ->
 
 
 def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0.8) -> DataFrame:
-    """The notices in every document: ``doc_id``, ``notice`` (normalised), ``license`` and ``dice``.
+    """The licences named in every document: ``doc_id``, ``license``, ``dice`` and ``notice`` (normalised).
 
-    Each line, and each paragraph of several lines, gives a row if its best
-    template reaches ``least_dice``; ties go to the identifier that sorts last.
-    Texts without words have no notice.
+    Each line, and each paragraph of several lines, counts for its best template
+    if that reaches ``least_dice``; ties go to the identifier that sorts last. A
+    licence gives one row per document, with its closest notice. Texts without
+    words have none; documents without an id count as one.
     """
     session = documents.sparkSession
     words = session.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)], "n int, text string")
@@ -76,5 +77,6 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
     best = F.expr(f"""array_max(transform(
         filter(templates, t -> size(pairs) BETWEEN size(t.pairs) * {ratio} AND size(t.pairs) / {ratio}),
         t -> struct(2D * {_SHARED} / (size(pairs) + size(t.pairs)) AS dice, t.name AS name)))""")
-    return (compared.select("doc_id", "notice", once(best.alias("best"))).where(F.col("best.dice") >= least_dice)
-            .select("doc_id", "notice", F.col("best.name").alias("license"), F.col("best.dice").alias("dice")))
+    found = compared.select("doc_id", "notice", once(best.alias("best"))).where(F.col("best.dice") >= least_dice)
+    return (found.groupBy("doc_id", F.col("best.name").alias("license"))
+            .agg(F.max(F.struct("best.dice", "notice")).alias("closest")).select("doc_id", "license", "closest.*"))
