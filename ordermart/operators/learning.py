@@ -30,6 +30,8 @@ def delivery_zones(points: DataFrame, key: str, k: int = 8, seed: int = 7,
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="zone").fit(features)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"the zones still changed after {max_iter} iterations")
     zoned = model.transform(features).select(key, "latitude", "longitude", F.col("zone").cast("int"))
     centers = zoned.groupBy("zone").agg(F.avg("latitude").alias("center_lat"),
                                         F.avg("longitude").alias("center_lng"))

@@ -1,182 +1,80 @@
 """Geometric median (outlier-resistant centre) of the points of each group.
 
-The geometric median minimizes the sum of Euclidean distances to a group's
-points. It is found with Weiszfeld's iteration in the Vardi-Zhang form, which
-stays correct when the estimate lands on a data point.
-
-Groups are first reduced to distinct points with multiplicity weights. Groups
-with at most ``max_group_points`` distinct points are solved in one pass, one
-group per pandas call (``applyInPandas``), so memory per call is bounded.
-Larger groups -- a postal prefix holding a big share of all points, say -- are
-never gathered into one task: their iteration runs as repeated distributed
-aggregations of weighted sums over the points (written once to the shared
-checkpoint folder), with only the small table of current estimates (one row
-per large group) kept on the driver.
+The geometric median minimizes the sum of distances to a group's points. All
+groups are solved together by repeated weighted sums over the points, so a group
+that holds a large share of all points is summed in every task like any other.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ordermart.session import ship_package
 from ordermart.sinks import files
 
 COINCIDE = 1e-12
-STEP_TOLERANCE = 1e-11
-VERTEX_CHECK_STEP = 1e-6
-MAX_LOCAL_ITERATIONS = 20000
-MAX_DISTRIBUTED_ITERATIONS = 500
-DISTRIBUTED_STEP_TOLERANCE = 1e-9
-
-
-def weiszfeld(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[float, float]:
-    """Weighted geometric median of points (x, y) by the Vardi-Zhang iteration.
-
-    The iteration starts from the weighted mean. Whenever the steps become
-    small, the data point nearest to the estimate is tested: a point whose
-    pull from all others is at most its own weight is the exact minimizer,
-    which ends the slow approach Weiszfeld's iteration makes towards it.
-    """
-    total = w.sum()
-    cx, cy = float((w * x).sum() / total), float((w * y).sum() / total)
-    for it in range(MAX_LOCAL_ITERATIONS):
-        d = np.hypot(x - cx, y - cy)
-        far = d > COINCIDE
-        eta = float(w[~far].sum())
-        if not far.any():
-            return cx, cy
-        inv = w[far] / d[far]
-        s = inv.sum()
-        tx, ty = float((inv * x[far]).sum() / s), float((inv * y[far]).sum() / s)
-        nx, ny = _vardi_zhang(cx, cy, tx, ty, s, eta)
-        step = math.hypot(nx - cx, ny - cy)
-        cx, cy = nx, ny
-        if step < STEP_TOLERANCE:
-            break
-        if step < VERTEX_CHECK_STEP and it % 8 == 0:
-            j = int(np.argmin(np.hypot(x - cx, y - cy)))
-            if _vertex_is_optimal(x, y, w, j):
-                return float(x[j]), float(y[j])
-    j = int(np.argmin(np.hypot(x - cx, y - cy)))
-    if _vertex_is_optimal(x, y, w, j):
-        return float(x[j]), float(y[j])
-    return cx, cy
-
-
-def _vertex_is_optimal(x: np.ndarray, y: np.ndarray, w: np.ndarray, j: int) -> bool:
-    dv = np.hypot(x - x[j], y - y[j])
-    other = dv > COINCIDE
-    wv = float(w[~other].sum())
-    if not other.any():
-        return True
-    rx = float((w[other] * (x[other] - x[j]) / dv[other]).sum())
-    ry = float((w[other] * (y[other] - y[j]) / dv[other]).sum())
-    return math.hypot(rx, ry) <= wv
-
-
-def _vardi_zhang(cx: float, cy: float, tx: float, ty: float, s: float, eta: float) -> tuple[float, float]:
-    """One update from the Weiszfeld point ``T`` and the weight ``eta`` sitting on the estimate."""
-    if eta <= 0:
-        return tx, ty
-    r = math.hypot((tx - cx) * s, (ty - cy) * s)
-    if r == 0:
-        return cx, cy
-    a = min(1.0, eta / r)
-    return (1 - a) * tx + a * cx, (1 - a) * ty + a * cy
-
-
-def _solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    lat, lng = weiszfeld(pdf["lat"].to_numpy(float), pdf["lng"].to_numpy(float), pdf["w"].to_numpy(float))
-    return pd.DataFrame({"key": [pdf["key"].iloc[0]], "latitude": [lat], "longitude": [lng],
-                         "point_count": [int(pdf["w"].sum())]})
-
-
-RESULT = StructType([StructField("key", StringType()), StructField("latitude", DoubleType()),
-                     StructField("longitude", DoubleType()), StructField("point_count", LongType())])
-
-
-def geometric_medians(points: DataFrame, key: str, lat: str, lng: str,
-                      max_group_points: int = 100_000) -> DataFrame:
-    """One row per group: ``key, latitude, longitude, point_count`` (rows used)."""
-    spark = points.sparkSession
-    ship_package(spark)
-    weighted = (points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
-                .groupBy(F.col(key).cast("string").alias("key"), F.col(lat).alias("lat"), F.col(lng).alias("lng"))
-                .agg(F.count(F.lit(1)).cast("double").alias("w")))
-    sizes = weighted.groupBy("key").agg(F.count(F.lit(1)).alias("distinct_points"))
-    sized = weighted.join(sizes, "key")
-    # Solving is CPU-heavy per row, so the small groups are spread over a fixed
-    # number of partitions (one per core) instead of the few that adaptive
-    # coalescing would keep for so little data.
-    small = (sized.where(F.col("distinct_points") <= max_group_points).drop("distinct_points")
-             .repartition(spark.sparkContext.defaultParallelism, "key"))
-    solved_small = small.groupBy("key").applyInPandas(_solve_group, RESULT)
-    large_keys = sizes.where(F.col("distinct_points") > max_group_points).select("key")
-    large = sized.where(F.col("distinct_points") > max_group_points).drop("distinct_points")
-    if large_keys.limit(1).count() == 0:
-        return solved_small.withColumnRenamed("key", key)
-    solved_large = _distributed_weiszfeld(large)
-    return solved_small.unionByName(solved_large).withColumnRenamed("key", key)
+#: A centre is found when Newton's method would move it by no more than this.
+STEP_TOLERANCE = 1e-9
+#: ... or when the pull of all points on it, per point, is no more than this.
+PULL_TOLERANCE = 1e-12
 
 
-def _distributed_weiszfeld(weighted: DataFrame) -> DataFrame:
-    """Weiszfeld iterations as distributed weighted aggregations, one job per step.
+def geometric_medians(points: DataFrame, key: str, lat: str, lng: str, max_rounds: int = 200) -> DataFrame:
+    """One row per group: ``key, latitude, longitude, point_count`` (rows with both coordinates).
 
-    Each step aggregates, per active group, the Weiszfeld sums at the current
-    estimate, the nearest data point to it, and the pull of all other points on
-    the nearest point found by the previous step (if that pull is at most the
-    point's own weight, the point is the exact answer and the group stops).
+    Each round looks at up to three places per group and goes on from the one
+    with the smallest sum of distances: the Newton step, the Weiszfeld step,
+    which never makes the sum larger, and the nearest data point, where the
+    minimum often lies. A group is finished only when its place passes the test
+    for a minimum; a group that does not pass within ``max_rounds`` is an error.
     """
-    spark = weighted.sparkSession
-    pts = files.materialize(weighted, "median_points")
-    start = pts.groupBy("key").agg((F.sum(F.col("w") * F.col("lat")) / F.sum("w")).alias("cx"),
-                                   (F.sum(F.col("w") * F.col("lng")) / F.sum("w")).alias("cy"),
-                                   F.sum("w").alias("n"))
-    state = {r.key: [r.cx, r.cy, r.n, r.cx, r.cy] for r in start.collect()}
-    done: dict[str, tuple[float, float]] = {}
-    schema = "key string, cx double, cy double, vx double, vy double"
-    for _ in range(MAX_DISTRIBUTED_ITERATIONS):
-        active = [(k, v[0], v[1], v[3], v[4]) for k, v in state.items() if k not in done]
-        if not active:
-            break
-        current = spark.createDataFrame(active, schema)
-        d = F.sqrt(F.pow(F.col("lat") - F.col("cx"), 2) + F.pow(F.col("lng") - F.col("cy"), 2))
-        dv = F.sqrt(F.pow(F.col("lat") - F.col("vx"), 2) + F.pow(F.col("lng") - F.col("vy"), 2))
-        far, far_v = d > F.lit(COINCIDE), dv > F.lit(COINCIDE)
-        inv = F.when(far, F.col("w") / d)
-        pull = F.when(far_v, F.col("w") / dv)
-        sums = (pts.join(F.broadcast(current), "key")
-                .groupBy("key").agg(F.sum(inv).alias("s"),
-                                    F.sum(inv * F.col("lat")).alias("sx"),
-                                    F.sum(inv * F.col("lng")).alias("sy"),
-                                    F.sum(F.when(~far, F.col("w")).otherwise(0.0)).alias("eta"),
-                                    F.sum(pull * (F.col("lat") - F.col("vx"))).alias("rx"),
-                                    F.sum(pull * (F.col("lng") - F.col("vy"))).alias("ry"),
-                                    F.sum(F.when(~far_v, F.col("w")).otherwise(0.0)).alias("wv"),
-                                    F.min_by(F.struct("lat", "lng"), d).alias("near")))
-        moved = 0.0
-        for r in sums.collect():
-            cx, cy, n, vx, vy = state[r.key]
-            if r.wv > 0 and math.hypot(r.rx or 0.0, r.ry or 0.0) <= r.wv:
-                done[r.key] = (vx, vy)
-                continue
-            if r.s is None or r.s == 0:
-                done[r.key] = (cx, cy)
-                continue
-            nx, ny = _vardi_zhang(cx, cy, r.sx / r.s, r.sy / r.s, r.s, r.eta)
-            step = math.hypot(nx - cx, ny - cy)
-            state[r.key] = [nx, ny, n, r.near["lat"], r.near["lng"]]
-            if step < DISTRIBUTED_STEP_TOLERANCE:
-                done[r.key] = (nx, ny)
-            moved = max(moved, step)
-    rows = []
-    for k, (cx, cy, n, _vx, _vy) in state.items():
-        x, y = done.get(k, (cx, cy))
-        rows.append((k, x, y, int(n)))
-    return spark.createDataFrame(rows, RESULT)
+    weighted = files.materialize(
+        points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull())
+        .groupBy(F.col(key).cast("string").alias("key"), F.col(lat).alias("x"), F.col(lng).alias("y"))
+        .agg(F.count(F.lit(1)).alias("w")), "median_points")
+    state = weighted.groupBy("key").agg(
+        F.sum("w").alias("n"), F.array(F.struct((F.sum(F.expr("w * x")) / F.sum("w")).alias("cx"),
+                                                (F.sum(F.expr("w * y")) / F.sum("w")).alias("cy"))).alias("places"))
+    finished = None
+    for _ in range(max_rounds):
+        judged = files.materialize(_next_places(weighted, state), "medians")
+        done = judged.where("done").select(F.col("key").alias(key), F.col("cx").alias("latitude"),
+                                           F.col("cy").alias("longitude"), F.col("n").alias("point_count"))
+        finished = done if finished is None else finished.unionByName(done)
+        state = judged.where("NOT done").select("key", "n", "places")
+        if state.isEmpty():
+            return finished
+    raise RuntimeError(f"no geometric median within {max_rounds} rounds for {state.count()} groups")
+
+
+def _next_places(weighted: DataFrame, state: DataFrame) -> DataFrame:
+    """The best of each group's places, whether it is the minimum, and where to look next."""
+    tried = state.select("key", "n", F.inline("places"))
+    d = F.sqrt(F.pow(F.col("x") - F.col("cx"), 2) + F.pow(F.col("y") - F.col("cy"), 2))
+    pulls = (weighted.join(tried, "key").withColumn("d", d)
+             .withColumn("far", F.col("d") > COINCIDE)
+             .withColumn("u", F.expr("CASE WHEN far THEN (x - cx) / d ELSE 0D END"))
+             .withColumn("v", F.expr("CASE WHEN far THEN (y - cy) / d ELSE 0D END"))
+             .withColumn("c", F.expr("CASE WHEN far THEN w / d ELSE 0D END")))
+    sums = pulls.groupBy("key", "n", "cx", "cy").agg(
+        F.sum(F.expr("w * d")).alias("total"), F.sum("c").alias("s"),
+        F.sum(F.expr("w * u")).alias("gx"), F.sum(F.expr("w * v")).alias("gy"),
+        F.sum(F.expr("c * v * v")).alias("hxx"), F.sum(F.expr("-c * u * v")).alias("hxy"),
+        F.sum(F.expr("c * u * u")).alias("hyy"),
+        F.sum(F.expr("CASE WHEN far THEN 0 ELSE w END")).alias("here"),
+        F.min(F.expr("CASE WHEN far THEN struct(d, x, y) END")).alias("near"))
+    best = (sums.groupBy("key", "n").agg(F.min(F.struct(
+        "total", "cx", "cy", "s", "gx", "gy", "hxx", "hxy", "hyy", "here", "near")).alias("b")).select("key", "n", "b.*"))
+    # Points at the place itself hold it back with their weight (Vardi and Zhang).
+    left = (best.withColumn("pull", F.expr("sqrt(gx * gx + gy * gy)"))
+            .withColumn("free", F.expr("CASE WHEN pull > here THEN 1 - here / pull ELSE 0D END"))
+            .withColumn("det", F.expr("hxx * hyy - hxy * hxy"))
+            .withColumn("nx", F.expr("try_divide(free * (hyy * gx - hxy * gy), det)"))
+            .withColumn("ny", F.expr("try_divide(free * (hxx * gy - hxy * gx), det)")))
+    settled = F.expr(f"free * pull <= {PULL_TOLERANCE} * n OR "
+                     f"(here = 0 AND coalesce(sqrt(nx * nx + ny * ny) <= {STEP_TOLERANCE}, false))")
+    places = F.expr("""filter(array(
+        struct(cx + nx AS cx, cy + ny AS cy),
+        struct(cx + free * gx / s AS cx, cy + free * gy / s AS cy),
+        struct(near.x AS cx, near.y AS cy)), p -> p.cx IS NOT NULL AND p.cy IS NOT NULL)""")
+    return left.select("key", "n", "cx", "cy", settled.alias("done"), F.when(~settled, places).alias("places"))

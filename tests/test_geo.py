@@ -58,24 +58,20 @@ def _assert_minimizer(pts, x, y, eps=1e-6):
         assert _objective(pts, x + eps * dx, y + eps * dy) >= base - 1e-12
 
 
-def test_weiszfeld_local_and_distributed_agree(spark):
+def test_medians_of_hot_and_special_groups(spark):
     rng = np.random.default_rng(3)
-    rows = []
-    for key, n in [("a", 40), ("b", 7), ("c", 1), ("d", 2)]:
-        for _ in range(n):
-            rows.append((key, float(rng.normal(-20, 1)), float(rng.normal(-45, 1))))
-    rows += [("a", -20.0, -45.0)] * 5 + [("a", 60.0, 10.0)]  # repeated point and a far outlier
+    groups = {"hot": rng.normal(-20, 1, (2000, 2)).tolist(), "few": rng.normal(-20, 1, (7, 2)).tolist(), "one": [[1.0, 2.0]],
+              "two": [[0.0, 0.0], [1.0, 1.0]], "line": [[float(i), 2.0 * i] for i in range(5)],
+              "repeated": rng.normal(0, 1, (40, 2)).tolist() + [[0.5, 0.5]] * 30 + [[60.0, 10.0]],
+              "square": [[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]], "far": [[0.0, 0.0], [1e-5, 0.0], [0.0, 1e-5], [500.0, 3.0]]}
+    rows = [(k, x, y) for k, pts in groups.items() for x, y in pts] + [("hot", None, 1.0)]
     df = spark.createDataFrame(rows, "k string, lat double, lng double")
-    local = {r.k: (r.latitude, r.longitude, r.point_count) for r in
-             medians.geometric_medians(df, "k", "lat", "lng").collect()}
-    dist = {r.k: (r.latitude, r.longitude, r.point_count) for r in
-            medians.geometric_medians(df, "k", "lat", "lng", max_group_points=3).collect()}
-    assert set(local) == set(dist) == {"a", "b", "c", "d"}
-    for key in ("a", "b"):
-        pts = [(la, lo, 1) for k, la, lo in rows if k == key]
-        _assert_minimizer(pts, *local[key][:2])
-        assert math.hypot(local[key][0] - dist[key][0], local[key][1] - dist[key][1]) < 1e-6
-        assert local[key][2] == dist[key][2] == len(pts)
+    got = {r.k: (r.latitude, r.longitude, r.point_count) for r in medians.geometric_medians(df, "k", "lat", "lng").collect()}
+    assert {k: v[2] for k, v in got.items()} == {k: len(v) for k, v in groups.items()}
+    for k, pts in groups.items():
+        _assert_minimizer([(x, y, 1) for x, y in pts], *got[k][:2])
+    with pytest.raises(RuntimeError, match="no geometric median"):
+        medians.geometric_medians(df, "k", "lat", "lng", max_rounds=1)
 
 
 @pytest.mark.parametrize("which", ["sf01", "sf1"])
@@ -91,7 +87,7 @@ def test_robust_centroids_are_minimizers(spark, request, which):
         pts[z.zfill(5)].append((r.geolocation_lat, r.geolocation_lng, 1))
     assert set(got) == set(pts)
     biggest = sorted(pts, key=lambda z: -len(pts[z]))[:5]
-    for z in list(pts)[:60] + biggest:
+    for z in list(pts)[:400] + biggest:
         _assert_minimizer(pts[z], *got[z])
 
 
