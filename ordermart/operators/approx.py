@@ -6,15 +6,8 @@ in the data and its shuffle stays tiny whatever the key skew.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-
-from ordermart.session import ship_package
-from ordermart.sinks import files
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
@@ -34,48 +27,18 @@ def approx_quantiles(df: DataFrame, group: str, value: str, accuracy: int = 10_0
         group, F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90"), "rows")
 
 
-SUMMARY = StructType([StructField("key", StringType()), StructField("count", LongType()),
-                      StructField("is_total", BooleanType())])
-
-
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Counts are underestimated by at most (rows of the partition) / (capacity + 1);
-    the partition's exact row count is emitted as one extra row.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for key, c in pdf["key"].value_counts(dropna=False).items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > capacity:
-                cut = sorted(counts.values(), reverse=True)[capacity]
-                counts = {k: c - cut for k, c in counts.items() if c > cut}
-        keys = [None if (isinstance(k, float) and pd.isna(k)) else k for k in counts]
-        yield pd.DataFrame({"key": keys + [None], "count": list(counts.values()) + [rows],
-                            "is_total": [False] * len(keys) + [True]})
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, found in one pass.
 
-    Every partition keeps a Misra-Gries summary of ``1/error`` counters; the
-    summaries (not the rows) are shuffled and summed. Estimates undercount by
-    at most ``error`` of all rows, so reporting keys with estimated share of at
-    least ``min_share - error`` returns every true heavy hitter and nothing
-    below ``min_share - error``; ``share_approx`` is within ``error`` of the
-    exact share.
+    ``approx_top_k`` keeps a frequent-items sketch of bounded size per task; only
+    the sketches are shuffled. Its counts are off by at most 3.5 rows per
+    tracked item and row of input, so tracking ``4 / error`` items keeps
+    ``share_approx`` within ``error`` of the exact share. Keys at or above
+    ``min_share - error`` by estimate are returned. Null keys count as rows only.
     """
-    ship_package(df.sparkSession)
-    capacity = int(1 / error)
-    summaries = files.materialize(df.select(F.col(key).cast("string").alias("key"))
-                                  .mapInPandas(_misra_gries(capacity), SUMMARY), "heavy_hitter_summaries")
-    total = summaries.where("is_total").agg(F.sum("count")).scalar()
-    merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("estimate"))
-    share = F.try_divide(F.col("estimate"), total)
-    return (merged.where(share >= F.lit(min_share - error))
-            .select(F.col("key").alias(key), share.cast("double").alias("share_approx")))
+    candidates = int(1 / (min_share - error)) + 1
+    tracked = max(int(4 / error), candidates)
+    found = df.agg(F.expr(f"approx_top_k({key}, {candidates}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+    share = F.col("t.count") / F.col("rows")
+    return (found.select("rows", F.explode("top").alias("t")).where(share >= min_share - error)
+            .select(F.col("t.item").alias(key), share.alias("share_approx")))

@@ -59,7 +59,7 @@ def test_heavy_hitters_bounds(spark, request, which):
         assert exact[k] >= 0.009 and abs(s - exact[k]) <= 0.001
 
 
-def test_misra_gries_bound_with_tiny_capacity(spark):
+def test_heavy_hitters_bound_with_few_tracked_keys(spark):
     keys = ["hot"] * 500 + ["warm"] * 200 + [f"k{i}" for i in range(300)]
     df = spark.createDataFrame([(k,) for k in keys], "seller_id string").repartition(3)
     got = {r.seller_id: r.share_approx for r in approx.heavy_hitters(df, "seller_id", 0.1, error=0.02).collect()}
