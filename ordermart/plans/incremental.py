@@ -5,16 +5,12 @@
 * :func:`upsert_orders` merges newer rows by ``order_id``: every stored row of
   an order present in the new rows is replaced by its new rows, new orders are
   added, and everything else stays. Only partitions that hold a replaced order
-  or receive a new row are rewritten. The rows to write are first materialized
-  as a table in the shared checkpoint folder (the partitions being rewritten
-  are also being read), so a retry or a rerun after a stop recomputes the
-  same table.
+  or receive a new row are rewritten. The rows to write are first stored beside
+  the table, so no stop can lose a row.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
@@ -30,38 +26,21 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def overwrite_months(new_fact: DataFrame, path: str) -> None:
     """Replace the stored months that occur in ``new_fact`` with its rows."""
+    files.finish_replacement(new_fact.sparkSession, path, schemas.FACT_ORDERS, PARTITIONS)
     files.write_partitioned(new_fact.select(*schemas.FACT_ORDERS.fieldNames()), path, PARTITIONS, dynamic=True)
 
 
-def _empty_partitions(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> None:
-    """Empty the given partitions through a static ``INSERT OVERWRITE`` of no rows."""
-    if not months:
-        return
-    table = f"ordermart_fact_{uuid.uuid4().hex[:8]}"
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.FACT_ORDERS.fields)
-    spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (year, month) LOCATION '{path}'")
-    try:
-        no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-                            for f in schemas.FACT_ORDERS.fields if f.name not in PARTITIONS)
-        for year, month in months:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year={year}, month={month}) "
-                      f"SELECT {no_rows} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
 def upsert_orders(spark: SparkSession, new_fact: DataFrame, path: str) -> None:
-    """Merge ``new_fact`` into the stored fact at ``path`` by order id."""
+    """Merge ``new_fact`` into the stored fact at ``path`` by order id.
+
+    A merge that was stopped is finished first, so running it again after a
+    stop gives the same table.
+    """
+    files.finish_replacement(spark, path, schemas.FACT_ORDERS, PARTITIONS)
     stored = read_fact(spark, path)
-    new = new_fact.select(*schemas.FACT_ORDERS.fieldNames())
+    new = files.materialize(new_fact.select(*schemas.FACT_ORDERS.fieldNames()), "new_fact")
     new_ids = new.select("order_id").distinct()
-    touched = (stored.join(new_ids, "order_id", "left_semi").select(*PARTITIONS)
-               .unionByName(new.select(*PARTITIONS)).distinct())
+    touched = files.materialize(stored.join(new_ids, "order_id", "left_semi").select(*PARTITIONS)
+                                .unionByName(new.select(*PARTITIONS)).distinct(), "touched_months")
     kept = stored.join(touched, list(PARTITIONS), "left_semi").join(new_ids, "order_id", "left_anti")
-    rewrite = files.materialize(kept.unionByName(new), "fact_rewrite")
-    # Partitions that lose every row are emptied explicitly; the number of
-    # partitions is small (one per month), so it is collected.
-    written = rewrite.select(*PARTITIONS).distinct()
-    emptied = [(r.year, r.month) for r in touched.join(written, list(PARTITIONS), "left_anti").collect()]
-    files.write_partitioned(rewrite, path, PARTITIONS, dynamic=True)
-    _empty_partitions(spark, path, emptied)
+    files.replace_partitions(kept.select(*new.columns).unionByName(new), touched, path, PARTITIONS)

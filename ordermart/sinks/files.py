@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,3 +78,54 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+    """Replace whole partitions of a stored table so that a stop at any point loses no row.
+
+    ``rows`` are all rows of the ``touched`` partitions from now on; both may be
+    computed from the table itself. Spark deletes a partition before it moves
+    the new files in, so the rows are first stored beside the table. The list of
+    partitions, one small file written last, says that this copy is complete.
+    """
+    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_pending")
+    touched.select(*partition_cols).distinct().coalesce(1).write.mode("overwrite").parquet(
+        f"{path.rstrip('/')}/_pending_partitions")
+    finish_replacement(rows.sparkSession, path, rows.schema, partition_cols)
+
+
+def finish_replacement(spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...]) -> None:
+    """Carry out a replacement that is stored but not finished; does nothing if there is none.
+
+    Call this before reading a table that is to be changed.
+    """
+    listed = f"{path.rstrip('/')}/_pending_partitions"
+    list_schema = StructType([schema[c] for c in partition_cols])
+    try:
+        touched = [tuple(r) for r in spark.read.schema(list_schema).parquet(listed).collect()]
+    except AnalysisException:
+        return
+    if not touched:
+        return
+    rows = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_pending")
+    write_partitioned(rows, path, partition_cols, dynamic=True)
+    filled = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
+    _empty_partitions(spark, path, schema, partition_cols, [t for t in touched if t not in filled])
+    spark.createDataFrame([], list_schema).write.mode("overwrite").parquet(listed)
+
+
+def _empty_partitions(spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...],
+                      partitions: list[tuple]) -> None:
+    """Empty the given partitions through a static ``INSERT OVERWRITE`` of no rows."""
+    if not partitions:
+        return
+    table = f"ordermart_{uuid.uuid4().hex[:12]}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name not in partition_cols)
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'")
+    try:
+        for values in partitions:
+            spec = ", ".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {no_rows} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")

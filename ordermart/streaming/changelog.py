@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from ordermart.sinks import files
+
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: StructType,
                  max_files_per_trigger: int | None = 64) -> DataFrame:
@@ -96,9 +98,8 @@ def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: l
     The table is partitioned into ``buckets`` hash buckets of the key. A batch
     rewrites only the buckets its updated keys fall into: current rows of
     those buckets minus the updated keys, plus the updates (which carry the
-    full running value of each key). The merged buckets are staged in the
-    table's ``_staging`` folder first, because the buckets being replaced are
-    also being read. A batch re-run after a failure merges the same values
+    full running value of each key). The merged buckets are stored beside the
+    table first, so that a stop while buckets are being replaced loses no key. A batch re-run after a failure merges the same values
     again, so the table stays exact; its size follows the number of keys, not
     the number of updates.
     """
@@ -129,6 +130,7 @@ def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: l
 def _merge_into(spark: SparkSession, new: DataFrame, table: str, keys: list[str], data_cols: list[str],
                 stored_schema: StructType) -> None:
     """Replace the buckets touched by ``new`` with their merged rows."""
+    files.finish_replacement(spark, table, stored_schema, (BUCKET,))
     try:
         current = spark.read.schema(stored_schema).parquet(table)
     except AnalysisException:
@@ -141,11 +143,7 @@ def _merge_into(spark: SparkSession, new: DataFrame, table: str, keys: list[str]
     touched = new.select(BUCKET).distinct()
     kept = (current.join(touched, BUCKET, "left_semi").alias("c")
             .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
-    merged = kept.select(*data_cols, BUCKET).unionByName(new)
-    staging = f"{table.rstrip('/')}/_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    files.replace_partitions(kept.select(*data_cols, BUCKET).unionByName(new), touched, table, (BUCKET,))
 
 
 def read_upsert_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
