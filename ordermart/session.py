@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-"))
     return sc.getCheckpointDir().rstrip("/")
 

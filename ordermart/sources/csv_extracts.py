@@ -18,9 +18,21 @@ from pyspark.sql.types import StringType, StructType
 from ordermart import schemas
 
 
-def read_text_table(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text, by header; quoted line breaks, commas and doubled quotes intact."""
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+#: Columns of free text, the only ones in which quoted line breaks occur.
+FREE_TEXT = frozenset({"review_comment_title", "review_comment_message"})
+
+
+def has_line_breaks(schema: StructType) -> bool:
+    """Whether rows of an extract may span lines; such a file is read by one task."""
+    return not FREE_TEXT.isdisjoint(schema.fieldNames())
+
+
+def read_text_table(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """All columns as text, by header; quoted commas and doubled quotes intact.
+
+    With ``multi_line`` quoted line breaks are too, at the price of one task per file.
+    """
+    return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
             .option("mode", "PERMISSIVE").csv(path))
 
 
@@ -50,7 +62,7 @@ def typed_with_flags(raw: DataFrame, schema: StructType) -> DataFrame:
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The typed extract (rejected values become null; the row is kept)."""
-    return typed_with_flags(read_text_table(spark, path), schema).drop("_rejected", "_raw")
+    return typed_with_flags(read_text_table(spark, path, has_line_breaks(schema)), schema).drop("_rejected", "_raw")
 
 
 def load_extracts(spark: SparkSession, csv_root: str, quarantine_path: str) -> DataFrame:
@@ -58,7 +70,7 @@ def load_extracts(spark: SparkSession, csv_root: str, quarantine_path: str) -> D
     ``quarantine_path`` (partitioned by table) and return per-table row counts."""
     observations, rejected_parts = {}, []
     for _name, (table, member, schema) in schemas.RAW_INPUTS.items():
-        flagged = typed_with_flags(read_text_table(spark, f"{csv_root.rstrip('/')}/{member}"), schema)
+        flagged = typed_with_flags(read_text_table(spark, f"{csv_root.rstrip('/')}/{member}", has_line_breaks(schema)), schema)
         obs = Observation(f"extract_{table}")
         observed = flagged.observe(obs, F.count(F.lit(1)).alias("rows"),
                                    F.count_if("_rejected").alias("rejected"))
