@@ -56,23 +56,33 @@ def tokens(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(LETTER_RUN), 0), lambda t: F.lower(t))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def lexicon_struct(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
-    """``struct<sentiment, score, topics>`` for a comment, all in native expressions."""
-    toks = tokens(text)
-    p = F.size(F.filter(toks, lambda t: t.isin(list(lexicon.positive))))
-    n = F.size(F.filter(toks, lambda t: t.isin(list(lexicon.negative))))
-    short = textfn.is_short(text)
-    label = (F.when(short, F.lit("neutral"))
-             .when(p > n, F.lit("positive"))
-             .when(n > p, F.lit("negative"))
-             .otherwise(F.lit("neutral")))
-    polar = (F.lit(30) + F.floor(F.lit(65) * F.abs(p - n) / (p + n + F.lit(1)))) / F.lit(100.0)
-    score = F.when(label == F.lit("neutral"), F.lit(0.5)).otherwise(polar)
+    """``struct<sentiment, score, topics>`` for a comment, all in native expressions.
+
+    The comment is split into words once.
+    """
     pool = F.array(*[F.lit(w) for w in lexicon.topics])
-    found = F.slice(F.filter(pool, lambda w: F.array_contains(toks, w)), 1, lexicon.max_topics)
-    topics = F.when(short, F.array().cast("array<string>")).otherwise(found)
-    return F.struct(label.alias("sentiment"), score.cast("double").alias("score"),
-                    topics.alias("topics"))
+
+    def counts(words):
+        return F.struct(F.size(F.filter(words, lambda t: t.isin(list(lexicon.positive)))).alias("p"),
+                        F.size(F.filter(words, lambda t: t.isin(list(lexicon.negative)))).alias("n"),
+                        F.slice(F.filter(pool, lambda w: F.array_contains(words, w)), 1, lexicon.max_topics).alias("found"),
+                        textfn.is_short(text).alias("short"))
+
+    def judged(c):
+        p, n = c["p"], c["n"]
+        neutral = c["short"] | (p == n)
+        polar = (F.lit(30) + F.floor(F.lit(65) * F.abs(p - n) / (p + n + F.lit(1)))) / F.lit(100.0)
+        return F.struct(F.when(neutral, "neutral").when(p > n, "positive").otherwise("negative").alias("sentiment"),
+                        F.when(neutral, F.lit(0.5)).otherwise(polar).cast("double").alias("score"),
+                        F.when(c["short"], F.array().cast("array<string>")).otherwise(c["found"]).alias("topics"))
+
+    return _let(_let(tokens(text), counts), judged)
 
 
 def flatten_sentiment(result: Column) -> list[Column]:

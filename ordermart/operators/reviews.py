@@ -22,17 +22,21 @@ from pyspark.sql.types import StringType
 from ordermart.functions import sentiment as sent
 from ordermart.functions import text as textfn
 from ordermart.session import ship_package
+from ordermart.sinks import files
 
 COMMENT = "review_comment_message"
 KEY_COLUMNS = ("review_id", "order_id", "review_score")
 FACT_COLUMNS = ("review_id", "order_id", "review_score", COMMENT,
                 "ai_sentiment", "ai_sentiment_score", "ai_topics")
 
-# Default prompt around a comment for a hosted language model (Portuguese),
-# asking for the JSON reply the scorer parses.
-PROMPT_HEAD = 'Analise este review em português:\n\n"'
-PROMPT_TAIL = ('"\n\nResponda APENAS com JSON (sem markdown):\n'
-               '{"sentiment": "positive|negative|neutral", "score": 0.0, "topics": ["tópico1"]}')
+# Default prompt around a comment for a hosted language model, asking for the
+# fields that the reply parser reads.
+PROMPT_HEAD = ("A buyer left the comment below, in Portuguese, about an order from an online shop.\n"
+               "Decide whether the buyer is satisfied and which parts of the purchase they mention.\n"
+               "<comment>\n")
+PROMPT_TAIL = ("\n</comment>\n"
+               "Output one JSON object and no other text. Its keys: sentiment (positive, negative or neutral), "
+               "score (how sure you are, from 0 to 1) and topics (a list of short Portuguese nouns).")
 PROMPT_MAX_CHARS = 500
 
 
@@ -68,27 +72,35 @@ def _null_scores() -> list[Column]:
             F.lit(None).cast("string").alias("ai_topics")]
 
 
-def scored_columns(result: Column) -> list[Column]:
-    """The fact columns for rows scored into the sentiment struct ``result``."""
-    return [*[F.col(c) for c in KEY_COLUMNS], F.col(COMMENT), *sent.flatten_sentiment(result)]
+def _scored(reviews: DataFrame, result: Column) -> DataFrame:
+    """Fact columns of rows scored into the sentiment struct ``result``.
+
+    The generator computes the struct once per row; its three fields would
+    otherwise each carry the whole scoring expression.
+    """
+    once = F.inline(F.array(F.struct(result.alias("_result"))))
+    return reviews.select(*KEY_COLUMNS, COMMENT, once).select(
+        *KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(F.col("_result")))
 
 
 def lexicon_scores(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON) -> DataFrame:
     """Usable rows scored by the native keyword heuristic (copies included)."""
-    return usable_reviews(reviews).select(*scored_columns(sent.lexicon_struct(F.col(COMMENT), lexicon)))
+    return _scored(usable_reviews(reviews), sent.lexicon_struct(F.col(COMMENT), lexicon))
 
 
-def review_fact(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON) -> DataFrame:
+def review_fact(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON,
+                scorer: Callable[[str], str] | None = None, concurrency: int = 1) -> DataFrame:
     """Every review row: usable comments scored, the rest with null comment and scores.
 
-    One projection over one scan -- no union of two scans -- so scoring stays
-    in the same whole-stage code as the read.
+    With ``scorer`` (see :func:`scorer_column`) the usable comments go to it
+    instead of the keyword heuristic. One scan and one projection, no union.
     """
-    usable = textfn.is_usable(COMMENT)
-    result = F.when(usable, sent.lexicon_struct(F.col(COMMENT), lexicon))
-    return reviews.select(*[F.col(c) for c in KEY_COLUMNS],
-                          F.when(usable, F.col(COMMENT)).alias(COMMENT),
-                          *sent.flatten_sentiment(result))
+    usable_only = reviews.select(*KEY_COLUMNS, F.when(textfn.is_usable(COMMENT), F.col(COMMENT)).alias(COMMENT))
+    if scorer is None:
+        return _scored(usable_only, F.when(F.col(COMMENT).isNotNull(), sent.lexicon_struct(F.col(COMMENT), lexicon)))
+    ship_package(reviews.sparkSession)
+    replied = usable_only.withColumn("_reply", scorer_column(scorer, F.col(COMMENT), concurrency))
+    return replied.select(*KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(sent.parse_json(F.col("_reply"))))
 
 
 def unscored_fact_rows(reviews: DataFrame) -> DataFrame:
@@ -130,16 +142,17 @@ def capped_review_fact(reviews: DataFrame, cap: int = 200, overflow: str = "drop
         raise ValueError("overflow must be 'drop' or 'keep'")
     usable = usable_reviews(reviews)
     keyed = usable.withColumn("_key", cap_order_key(usable))
-    top = keyed.orderBy("_key").limit(cap).drop("_key")
-    scored = top.select(*scored_columns(sent.lexicon_struct(F.col(COMMENT), lexicon)))
+    first = files.materialize(keyed.orderBy("_key").limit(cap), "capped_reviews")
+    top = first.drop("_key")
+    scored = _scored(top, sent.lexicon_struct(F.col(COMMENT), lexicon))
     parts = [unscored_fact_rows(reviews), scored]
     if overflow == "keep":
         spark = reviews.sparkSession
-        boundary = keyed.orderBy("_key").limit(cap).agg(F.max("_key")).scalar()
+        boundary = first.agg(F.max("_key")).scalar()
         at_boundary = F.col("_key") == boundary
         later = keyed.where(F.col("_key") > boundary).drop("_key")
         parts.append(later.select(*[F.col(c) for c in KEY_COLUMNS], F.col(COMMENT), *_null_scores()))
-        in_top = keyed.orderBy("_key").limit(cap).where(at_boundary).count()
+        in_top = first.where(at_boundary).count()
         equal = keyed.where(at_boundary).drop("_key")
         remainder = equal.count() - in_top
         if remainder > 0:
@@ -159,7 +172,7 @@ def sampled_lexicon_scores(reviews: DataFrame, fraction: float = 0.1, seed: int
     ``fraction``; same seed and input layout, same sample), scored by the heuristic.
     Sampling happens before scoring so only the sample is scored."""
     sample = usable_reviews(reviews).sample(withReplacement=False, fraction=fraction, seed=seed)
-    return sample.select(*scored_columns(sent.lexicon_struct(F.col(COMMENT), lexicon)))
+    return _scored(sample, sent.lexicon_struct(F.col(COMMENT), lexicon))
 
 
 # --- caller-supplied scorers -------------------------------------------------
@@ -171,12 +184,16 @@ def scorer_column(scorer: Callable[[str | None], str], text: Column, concurrency
     """Run a Python ``text -> JSON text`` scorer over Arrow batches.
 
     A row whose call raises gets the error reply (error, 0.0, no topics), so one
-    bad row cannot fail the job. Spark may retry a task, so the scorer may be
+    bad row cannot fail the job; null text gives a null reply without a call.
+    The function counts as not deterministic, so that Spark calls it once per
+    row even if the answer is filtered on. Spark may retry a task, so the scorer may be
     called twice for a row; it must be safe to repeat. With ``concurrency`` > 1
     each task keeps that many calls in flight (for scorers that wait on a
     remote model), answers staying in row order.
     """
     def call(value):
+        if value is None:
+            return None
         try:
             return scorer(value)
         except Exception:
@@ -192,7 +209,7 @@ def scorer_column(scorer: Callable[[str | None], str], text: Column, concurrency
             for texts in batches:
                 yield pd.Series(list(pool.map(call, texts.tolist())), dtype=object)
 
-    return F.pandas_udf(score_batches, StringType())(text)
+    return F.pandas_udf(score_batches, StringType()).asNondeterministic()(text)
 
 
 def apply_scorer(reviews: DataFrame, scorer: Callable[[str | None], str],
@@ -206,7 +223,7 @@ def apply_scorer(reviews: DataFrame, scorer: Callable[[str | None], str],
     ship_package(reviews.sparkSession)
     usable = usable_reviews(reviews).select(*KEY_COLUMNS, COMMENT)
     replied = usable.withColumn("_reply", scorer_column(scorer, F.col(COMMENT), concurrency))
-    out = replied.select(*scored_columns(sent.parse_json(F.col("_reply"))))
+    out = replied.select(*KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(sent.parse_json(F.col("_reply"))))
     if truncate_scores:
         out = out.withColumn("ai_sentiment_score", sent.truncate_two_decimals(F.col("ai_sentiment_score")))
     return out

@@ -10,6 +10,7 @@ complete. Counts the record needs are observed during the writes themselves
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -88,13 +89,17 @@ def store_order_fact(fact_rows: DataFrame, path: str) -> int:
     return int(seen.get["n"])
 
 
-def write_outputs(inputs: dict[str, DataFrame], output_root: str) -> dict[str, int]:
-    """Build and store the five tables in order; return counts observed while writing."""
+def write_outputs(inputs: dict[str, DataFrame], output_root: str,
+                  scorer: Callable[[str], str] | None = None) -> dict[str, int]:
+    """Build and store the five tables in order; return counts observed while writing.
+
+    ``scorer`` replaces the keyword scoring of reviews (see ``reviews.review_fact``).
+    """
     fact_rows = orders.order_fact_rows(inputs["orders"], inputs["customers"], inputs["order_items"],
                                        inputs["payments"])
     total_orders = store_order_fact(fact_rows, output_path(output_root, "fact_orders"))
 
-    fact_reviews = reviews.review_fact(inputs["reviews"])
+    fact_reviews = reviews.review_fact(inputs["reviews"], scorer=scorer)
     seen_reviews = Observation("fact_reviews")
     observed_reviews = fact_reviews.observe(
         seen_reviews, F.count(F.lit(1)).alias("n"),
@@ -151,9 +156,15 @@ def statistics_record(spark: SparkSession, execution_id: str, run_time: dt.datet
 
 
 def refresh_star_schema(spark: SparkSession, inputs: dict[str, DataFrame], output_root: str,
-                        execution_id: str, run_time: dt.datetime, strict: bool = False) -> RefreshResult:
-    """Run the whole refresh and write the statistics record last."""
-    counts = write_outputs(inputs, output_root)
+                        execution_id: str, run_time: dt.datetime, strict: bool = False,
+                        scorer: Callable[[str], str] | None = None) -> RefreshResult:
+    """Run the whole refresh and write the statistics record last.
+
+    An earlier record of the same execution is emptied first: while tables are
+    being replaced, no record says that the run is complete.
+    """
+    files.write_json_record(spark.createDataFrame([], STATISTICS), metrics_root(output_root), execution_id)
+    counts = write_outputs(inputs, output_root, scorer)
     validation = validate_outputs(spark, output_root, strict=strict)
     stats = statistics_record(spark, execution_id, run_time, output_root, counts, validation)
     files.write_json_record(stats, metrics_root(output_root), execution_id)

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from compare import assert_matches_sql
+from compare import assert_matches_sql, duck
 from ordermart import schemas
 from ordermart.jobs import pipeline as jobs
 from ordermart.plans import incremental, refresh
@@ -129,3 +129,23 @@ def test_observed_fact_count_is_the_count_before_the_purchase_filter(spark, sf01
     path = f"{_scratch()}/fact"
     assert refresh.store_order_fact(rows, path) == rows.count()
     assert incremental.read_fact(spark, path).count() == rows.where("order_purchase_timestamp is not null").count()
+
+
+def test_run_record_agrees_with_counts_of_the_raw_tables(spark, sf01):
+    record = jobs.run_statistics_record(spark, sf01).first()
+    count = lambda sql: duck(sf01).execute(sql).fetchone()[0]
+    assert record["total_reviews"] == record["tables_fact_reviews"] == count("SELECT count(*) FROM order_reviews")
+    assert record["reviews_with_sentiment"] == count(
+        "SELECT count(*) FROM order_reviews WHERE length(trim(review_comment_message, ' ')) > 20")
+    assert record["total_products"] == record["tables_dim_products"] == count(
+        "SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (product_name_length, product_description_length, product_photos_qty) FROM products)")
+    assert (record["successful_loads"], record["failed_loads"]) == (5, 0)
+
+
+def test_a_stopped_rerun_leaves_no_record_of_completion(spark, data_root):
+    out, t = _scratch(), dt.datetime(2018, 9, 1, 2)
+    inputs = read_raw_inputs(spark, f"{data_root}/sf0.001")
+    refresh.refresh_star_schema(spark, inputs, out, "20180901_020000", t)
+    with pytest.raises(Exception):
+        refresh.refresh_star_schema(spark, inputs | {"products": inputs["sellers"]}, out, "20180901_020000", t)
+    assert refresh.read_run_history(spark, refresh.metrics_root(out)).count() == 0
