@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-ZIP_DIGITS = r"^[0-9]{1,5}$"
+ZIP_DIGITS = r"^[0-9]{1,5}\z"
 
 
 def _col(c: Column | str) -> Column:
