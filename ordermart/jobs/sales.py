@@ -389,6 +389,23 @@ WHERE i.freight_value IS NOT NULL AND w.weight_g IS NOT NULL
 GROUP BY w.product_category_name"""
 
 
+def freight_per_litre(spark: SparkSession, root: str) -> DataFrame:
+    """Freight per litre of package volume per product category."""
+    return sales.freight_per_litre(_clean(spark, root), _t(spark, root, "order_items"), _t(spark, root, "products"))
+
+
+FREIGHT_PER_LITRE_SQL = "WITH" + _C + """,
+v AS (SELECT product_id, min(product_category_name) AS product_category_name,
+             min(CASE WHEN product_length_cm > 0 AND product_height_cm > 0 AND product_width_cm > 0
+                      THEN product_length_cm::DOUBLE * product_height_cm * product_width_cm / 1000 END) AS volume
+      FROM products GROUP BY product_id)
+SELECT v.product_category_name, count(*) AS lines, sum(i.freight_value) AS freight, sum(v.volume) AS litres,
+       sum(i.freight_value) / sum(v.volume) AS freight_per_litre
+FROM order_items i JOIN clean USING (order_id) JOIN v USING (product_id)
+WHERE i.freight_value IS NOT NULL AND v.volume IS NOT NULL
+GROUP BY v.product_category_name"""
+
+
 def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     """Days between consecutive purchase dates of the same person, per buyer state."""
     return sales.repeat_purchase_interval(_clean(spark, root), _t(spark, root, "customers"))

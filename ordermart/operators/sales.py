@@ -6,7 +6,9 @@ that Spark pre-aggregates in every map task before shuffling: per-seller,
 per-person and per-category results first reduce item lines to one row per
 (key, order) pair, so a seller or person holding a large share of all rows
 never lands whole in one task. Shares over a handful of result rows use a
-window over the already-aggregated rows, never over raw data.
+window over the already-aggregated rows, never over raw data. Product and seller
+tables are stored before raw lines join them: Spark splits a hot key in a join
+only when no aggregation stands between a side and its shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import geo as geofn
 from ordermart.functions import times
 from ordermart.operators.orders import dedup_by_key, dedup_orders
+from ordermart.sinks.files import materialize
 
 
 def _lit_all() -> Window:
@@ -78,7 +81,7 @@ def seller_scorecard(clean: DataFrame, items: DataFrame, reviews: DataFrame) ->
 
 def category_revenue(clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per product category of cleaned-order lines: lines, distinct orders, revenue and mean price."""
-    lines = clean_order_lines(clean, items).join(product_categories(products), "product_id", "left")
+    lines = clean_order_lines(clean, items).join(materialize(product_categories(products), "product_categories"), "product_id", "left")
     return lines.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
         F.sum("price").alias("revenue"), F.avg("price").alias("avg_price"))
@@ -88,7 +91,7 @@ def estimate_accuracy_by_category(clean: DataFrame, items: DataFrame, products:
     """Per category: distinct delivered (order, category) pairs, mean days and late share."""
     delivered = clean.where(F.col("days_to_deliver").isNotNull())
     pairs = (clean_order_lines(delivered, items, "days_to_deliver", "is_delayed")
-             .join(product_categories(products), "product_id", "left")
+             .join(materialize(product_categories(products), "product_categories"), "product_id", "left")
              .select("order_id", "product_category_name", "days_to_deliver", "is_delayed").distinct())
     return pairs.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("days_to_deliver").alias("avg_days"),
@@ -232,8 +235,9 @@ def _located_buyers(clean: DataFrame, customers: DataFrame, centroids: DataFrame
 def _located_sellers(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
     coords = F.broadcast(centroids.select(F.col("zip5").alias("seller_zip5"),
                                           F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng")))
-    return (sellers_by_id(sellers).select("seller_id", geofn.zip5("seller_zip_code_prefix").alias("seller_zip5"))
-            .join(coords, "seller_zip5"))
+    located = (sellers_by_id(sellers).select("seller_id", geofn.zip5("seller_zip_code_prefix").alias("seller_zip5"))
+               .join(coords, "seller_zip5"))
+    return materialize(located, "located_sellers")
 
 
 def freight_distance(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
@@ -275,7 +279,7 @@ def seller_state_flows(clean: DataFrame, customers: DataFrame, items: DataFrame,
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"), F.count("freight_value").alias("freight_n"))
     flows = (per_pair.join(buyers, "order_id")
-             .join(sellers_by_id(sellers).select("seller_id", "seller_state"), "seller_id"))
+             .join(materialize(sellers_by_id(sellers).select("seller_id", "seller_state"), "seller_states"), "seller_id"))
     return flows.groupBy("seller_state", "customer_state").agg(
         F.count_distinct("order_id").alias("orders"), F.sum("lines").alias("lines"),
         F.sum("price").alias("total_price"),
@@ -321,12 +325,32 @@ def freight_per_kilogram(orders: DataFrame, items: DataFrame, products: DataFram
         F.min(F.when(F.col("product_weight_g") > 0, F.col("product_weight_g"))).alias("weight_g"))
     lines = (items.where(F.col("freight_value").isNotNull()).select("order_id", "product_id", "freight_value")
              .join(clean_ids, "order_id", "left_semi")
-             .join(weights.where(F.col("weight_g").isNotNull()), "product_id"))
+             .join(materialize(weights.where(F.col("weight_g").isNotNull()), "product_weights"), "product_id"))
     return lines.groupBy("product_category_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.col("freight_value") / (F.col("weight_g") / F.lit(1000.0))).alias("freight_per_kg"))
 
 
+def freight_per_litre(clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product category: lines of cleaned orders with a freight and a known package
+    volume, and their freight per litre.
+
+    Product rows without three positive lengths say nothing about the volume; of
+    rows that differ the smallest volume counts.
+    """
+    sides = ("product_length_cm", "product_height_cm", "product_width_cm")
+    litres = F.when(F.least(*sides) > 0, F.col(sides[0]).cast("double") * F.col(sides[1]) * F.col(sides[2]) / 1000)
+    known = F.col(sides[0]).isNotNull() & F.col(sides[1]).isNotNull() & F.col(sides[2]).isNotNull()
+    volumes = products.groupBy("product_id").agg(
+        F.min("product_category_name").alias("product_category_name"), F.min(F.when(known, litres)).alias("volume"))
+    lines = (items.where(F.col("freight_value").isNotNull()).select("order_id", "product_id", "freight_value")
+             .join(clean.select("order_id"), "order_id", "left_semi")
+             .join(materialize(volumes.where("volume IS NOT NULL"), "product_volumes"), "product_id"))
+    return lines.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("freight_value").alias("freight"), F.sum("volume").alias("litres")
+    ).withColumn("freight_per_litre", F.col("freight") / F.col("litres"))
+
+
 def repeat_purchase_interval(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Days between consecutive purchase dates of the same person, per buyer state.
 
