@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.operators import orders as ops
 from ordermart.session import work_dir
+from ordermart.sinks import files
 from ordermart.sources.tables import read_raw
 
 
@@ -92,6 +93,14 @@ def partition_layout_readback(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def item_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build and store the item fact by purchase month, then return it as read back."""
+    path = work_dir(spark, "fact_items")
+    fact = ops.build_item_fact(read_raw(spark, root, "orders"), read_raw(spark, root, "order_items"))
+    files.write_partitioned(fact, path)
+    return files.read_parquet(spark, path, fact.schema).select(*fact.columns)
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their raw
 # names) stating what the order jobs return; the tests compare against it.
 
@@ -196,3 +205,10 @@ ORDERS_FACT_BUILD_SQL = "WITH" + FACT_CTE + " SELECT * FROM fact"
 
 PARTITION_LAYOUT_READBACK_SQL = ("WITH" + FACT_CTE +
                                  " SELECT year, month, count(*) AS row_count FROM fact GROUP BY year, month")
+
+ITEM_FACT_BUILD_SQL = "WITH" + CLEAN_ORDERS_CTE + f"""
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id, c.customer_id, c.order_status, c.order_purchase_timestamp,
+       {_parse('i.shipping_limit_date')} AS shipping_limit_date, i.price, i.freight_value, c.days_to_deliver,
+       c.delivery_delay_days, c.is_delayed, CAST(year(c.order_purchase_timestamp) AS INTEGER) AS year,
+       CAST(month(c.order_purchase_timestamp) AS INTEGER) AS month
+FROM order_items i JOIN clean c USING (order_id) WHERE c.order_purchase_timestamp IS NOT NULL"""

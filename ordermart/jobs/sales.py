@@ -406,6 +406,21 @@ WHERE i.freight_value IS NOT NULL AND v.volume IS NOT NULL
 GROUP BY v.product_category_name"""
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same order, with their lift over chance."""
+    return sales.products_bought_together(_clean(spark, root), _t(spark, root, "order_items"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH" + _C + """,
+b AS (SELECT DISTINCT order_id, product_id FROM order_items JOIN clean USING (order_id)),
+s AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL)
+SELECT product_a, product_b, p.orders, sa.orders AS orders_a, sb.orders AS orders_b,
+       p.orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (sa.orders::DOUBLE * sb.orders) AS lift
+FROM p JOIN s sa ON sa.product_id = product_a JOIN s sb ON sb.product_id = product_b"""
+
+
 def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     """Days between consecutive purchase dates of the same person, per buyer state."""
     return sales.repeat_purchase_interval(_clean(spark, root), _t(spark, root, "customers"))

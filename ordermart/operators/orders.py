@@ -171,3 +171,23 @@ def build_order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame,
                      payments: DataFrame) -> DataFrame:
     """The stored form of the order fact (rows with a purchase time, plus year and month)."""
     return stored_order_fact(order_fact_rows(orders, customers, items, payments))
+
+
+ITEM_FACT_ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp", "days_to_deliver",
+                           "delivery_delay_days", "is_delayed")
+
+
+def build_item_fact(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per item line of an order in the stored order fact, repeats included.
+
+    Lines join cleaned orders, of which there is one per id, and not the order
+    fact, where an order has a row for each of its buyer rows.
+    """
+    bought = F.col("order_purchase_timestamp")
+    known = clean_orders(orders).where(bought.isNotNull()).select("order_id", *ITEM_FACT_ORDER_COLUMNS)
+    lines = items.select("order_id", "order_item_id", "product_id", "seller_id",
+                         times.parse_time("shipping_limit_date").alias("shipping_limit_date"), "price", "freight_value")
+    return lines.join(known, "order_id").select(
+        "order_id", "order_item_id", "product_id", "seller_id", "customer_id", "order_status", "order_purchase_timestamp",
+        "shipping_limit_date", "price", "freight_value", "days_to_deliver", "delivery_delay_days", "is_delayed",
+        F.year(bought).cast("int").alias("year"), F.month(bought).cast("int").alias("month"))

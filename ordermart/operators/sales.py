@@ -351,6 +351,27 @@ def freight_per_litre(clean: DataFrame, items: DataFrame, products: DataFrame) -
     ).withColumn("freight_per_litre", F.col("freight") / F.col("litres"))
 
 
+def products_bought_together(clean: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance.
+
+    Pairs form within one order's distinct products and are counted in every
+    task before the shuffle. The counts per product and of all orders come from
+    the same stored baskets.
+    """
+    baskets = materialize(items.select("order_id", "product_id").join(clean.select("order_id"), "order_id", "left_semi")
+                          .where(F.col("product_id").isNotNull()).distinct(), "baskets")
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    single = materialize(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")), "product_orders")
+    second = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (baskets.withColumnRenamed("product_id", "product_a").join(second, "order_id")
+             .where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")))
+    counted = (pairs.join(single.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+               .join(single.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b"))
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return counted.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+
+
 def repeat_purchase_interval(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Days between consecutive purchase dates of the same person, per buyer state.
 

@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ordermart import schemas
 from ordermart.sinks import files
@@ -44,3 +46,28 @@ def upsert_orders(spark: SparkSession, new_fact: DataFrame, path: str) -> None:
                                 .unionByName(new.select(*PARTITIONS)).distinct(), "touched_months")
     kept = stored.join(touched, list(PARTITIONS), "left_semi").join(new_ids, "order_id", "left_anti")
     files.replace_partitions(kept.select(*new.columns).unionByName(new), touched, path, PARTITIONS)
+
+
+def fact_changes(old: DataFrame, new: DataFrame, key: str = "order_id") -> DataFrame:
+    """Keys whose rows differ between two versions of a table, and in which columns.
+
+    The rows of a key compare as a bag: their order is irrelevant and repeats
+    count. Nulls are equal, and floating-point amounts are if they agree to two
+    decimals. Returns ``key``, ``change`` (added, removed or changed) and, for
+    changed keys, ``changed_columns`` in the order of the table; that list is
+    empty when only the pairing of values differs.
+    """
+    columns = [f.name for f in new.schema.fields if f.name != key]
+    values = F.struct(*[(F.round(f.name, 2) if f.dataType == DoubleType() else F.col(f.name)).alias(f.name)
+                        for f in new.schema.fields if f.name != key])
+
+    def bags(version: DataFrame, name: str) -> DataFrame:
+        return version.groupBy(key).agg(F.array_sort(F.collect_list(values)).alias(name))
+
+    both = bags(old, "before").join(bags(new, "after"), key, "full")
+    differing = [F.when(~F.array_sort(f"before.{c}").eqNullSafe(F.array_sort(f"after.{c}")), F.lit(c)) for c in columns]
+    change = (F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed"))
+    return (both.where(~F.col("before").eqNullSafe(F.col("after")))
+            .select(key, change.alias("change"),
+                    F.when(F.col("before").isNotNull() & F.col("after").isNotNull(), F.array_compact(F.array(*differing)))
+                    .alias("changed_columns")))

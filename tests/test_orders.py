@@ -20,6 +20,7 @@ CASES = [
     ("order_customer_join", jobs.ORDER_CUSTOMER_JOIN_SQL),
     ("orders_fact_build", jobs.ORDERS_FACT_BUILD_SQL),
     ("partition_layout_readback", jobs.PARTITION_LAYOUT_READBACK_SQL),
+    ("item_fact_build", jobs.ITEM_FACT_BUILD_SQL),
 ]
 
 
