@@ -9,6 +9,7 @@ probes and candidates, estimated from bit statistics of all fingerprints.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -183,9 +184,7 @@ def links_within(prints: DataFrame, distance: int = 2) -> DataFrame:
         flips = F.explode(F.array(*[F.lit(f) for f in _flips(part, threshold)]))
         probes.append(prints.select("fp", key.alias("own"), flips.alias("flip"))
                       .select(F.lit(number).alias("part"), F.col("own").bitwiseXOR(F.col("flip")).alias("key"), "fp"))
-    union = lambda frames: frames[0] if len(frames) == 1 else union([frames[0].union(frames[1]), *frames[2:]])
-    index, probes = union(index), union(probes)
-
+    index, probes = reduce(DataFrame.union, index), reduce(DataFrame.union, probes)
     reach = _flips(list(range(BITS)), distance // 2)
     crowded = materialize(index.groupBy("part", "key").count().where(F.col("count") > 2 * len(reach))
                           .select("part", "key"), "crowded-keys")
