@@ -30,6 +30,8 @@ WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 #: Bits of the shingle filter, 8 MB however large the benchmark is.
 FILTER_BITS = 26
+#: Longer stretches are compared in pieces of this many words, each with the words around it.
+PIECE_WORDS = 256
 PAGE_BYTES = 8192
 
 #: Makes A-Z lower case and every ASCII character but letters and digits a space.
@@ -84,11 +86,14 @@ def _shingle_filter(windows: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
-def benchmark_stretches(text: str | None, bits: np.ndarray, lengths: list[int], least: int) -> tuple[int, Counter]:
-    """Number of words of a text, and its longest stretches made of benchmark shingles.
+def benchmark_stretches(text: str | None, bits: np.ndarray, lengths: list[int], least: int, most: int) -> tuple[int, Counter]:
+    """Number of words of a text, and its stretches made of benchmark shingles.
 
-    ``lengths`` are the shingle lengths in the filter and ``least`` the length of
-    the shortest window; shorter stretches cannot hold one.
+    ``lengths`` are the shingle lengths in the filter, ``least`` and ``most`` the
+    lengths of the shortest and longest window; stretches below ``least`` cannot
+    hold one. Each piece of a stretch is counted as its words, the number of
+    leading words that belong to the piece before, and the number of its own. All
+    windows that touch its own words lie inside the piece.
     """
     words = benchmark_words(text)
     hashes, inside = _hashes(words), np.zeros(len(words) + 2, dtype=bool)
@@ -98,20 +103,25 @@ def benchmark_stretches(text: str | None, bits: np.ndarray, lengths: list[int],
         for k in range(length):
             inside[starts + k + 1] = True
     edges = np.nonzero(inside[1:] != inside[:-1])[0]
-    return len(words), Counter(b" ".join(words[a:b]).decode("utf-8", "replace")
-                               for a, b in zip(edges[::2], edges[1::2]) if b - a >= least)
+    pieces = Counter()
+    for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        for own in range(a, b, PIECE_WORDS) if b - a >= least else ():
+            start, end = max(a, own - most + 1), min(b, own + PIECE_WORDS)
+            pieces[b" ".join(words[start:min(b, end + most - 1)]).decode("utf-8", "replace"), own - start, end - own] += 1
+    return len(words), pieces
 
 
-def _stretches_column(text, bits: Broadcast, lengths: list[int], least: int):
+def _stretches_column(text, bits: Broadcast, lengths: list[int], least: int, most: int):
     kind = pa.struct([("n_words", pa.int64()), ("stretches", pa.list_(
-        pa.struct([("stretch", pa.string()), ("times", pa.int64())])))])
+        pa.struct([("stretch", pa.string()), ("lead", pa.int32()), ("own", pa.int32()), ("times", pa.int64())])))])
 
-    @F.arrow_udf("n_words long, stretches array<struct<stretch: string, times: long>>")
+    @F.arrow_udf("n_words long, stretches array<struct<stretch: string, lead: int, own: int, times: long>>")
     def stretches(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            n, found = benchmark_stretches(text.as_py(), bits.value, lengths, least)
-            rows.append({"n_words": n, "stretches": [{"stretch": s, "times": k} for s, k in found.items()]})
+            n, found = benchmark_stretches(text.as_py(), bits.value, lengths, least, most)
+            rows.append({"n_words": n, "stretches": [{"stretch": s, "lead": lead, "own": own, "times": k}
+                                                     for (s, lead, own), k in found.items()]})
         return pa.array(rows, kind)
 
     return stretches(text)
@@ -142,7 +152,7 @@ def _shingles(text: str, length: str):
 
 
 def _judge_stretches(stretches: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Words hit and items found in each distinct stretch (``stretch``, ``times``)."""
+    """Places of the words hit and items found in each distinct stretch (``stretch``, ``times``)."""
     split = stretches.select("stretch", "times", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
     shingles = materialize(split.where(F.size(F.split("stretch", " ")) >= F.col("length"))
                            .select("stretch", "times", "length", _shingles("stretch", "length")), "stretch-shingles")
@@ -162,8 +172,8 @@ def _judge_stretches(stretches: DataFrame, windows: DataFrame, lengths: list[int
              .select("stretch", "window", start.alias("start"), "n"))
     found = materialize(found, "windows-found")
     hits = found.groupBy("stretch").agg(F.expr(
-        "size(array_distinct(flatten(transform(collect_set(struct(start, n)), s -> sequence(s.start, s.start + s.n - 1)))))"
-    ).cast("long").alias("hit"))
+        "array_distinct(flatten(transform(collect_set(struct(start, n)), s -> sequence(s.start, s.start + s.n - 1))))"
+    ).alias("places"))
     items = (found.select("stretch", "window").distinct().join(windows.select("window", "item_id"), "window")
              .groupBy("stretch").agg(F.collect_set("item_id").alias("items")))
     return hits.join(items, "stretch")
@@ -186,13 +196,14 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     bits = spark.sparkContext.broadcast(_shingle_filter(windows))
     scanned = materialize(documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
-        _stretches_column(F.col("text"), bits, lengths, min(sizes, default=1)).alias("s"))
+        _stretches_column(F.col("text"), bits, lengths, min(sizes, default=1), max(sizes, default=1)).alias("s"))
         .select("row", "doc_id", "text_hash", "s.n_words", "s.stretches"), "scanned-documents")
-    held = scanned.select("row", F.explode("stretches").alias("s")).select("row", "s.stretch", "s.times")
+    held = scanned.select("row", F.explode("stretches").alias("s")).select("row", "s.*")
     judged = materialize(_judge_stretches(held.groupBy("stretch").agg(F.sum("times").alias("times")), windows, lengths),
                          "judged-stretches")
+    own_hits = F.size(F.filter("places", lambda p: (p >= F.col("lead")) & (p < F.col("lead") + F.col("own"))))
     found = held.join(judged, "stretch").groupBy("row").agg(
-        F.sum(F.col("times") * F.col("hit")).alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
+        F.sum(F.col("times") * own_hits).alias("n_hit"), F.flatten(F.collect_set("items")).alias("items"))
     items = F.array_sort(F.array_distinct(F.transform("items", lambda i: i.cast("string"))))
     return scanned.join(found, "row", "left").select(
         "doc_id", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -132,8 +132,10 @@ def mix(documents: DataFrame, **parameters) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it.
 
     Keeps all columns of ``documents`` and adds ``mix_copy``, 1 for the first
-    copy of a document and 2 and up for its repeats.
+    copy of a document and 2 and up for its repeats; it replaces a column of that
+    name, as an earlier mix leaves behind.
     """
+    documents = documents.drop("mix_copy")
     _, budgets = plan_mix(documents, **parameters)
     rows = documents.select(F.struct("*").alias("document"), F.col("source").alias("s"),
                             place(F.col("doc_id"), F.col("text")).alias("place"))

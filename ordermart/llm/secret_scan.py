@@ -56,9 +56,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that overlap no known finding."""
-    return [(m.start(), m.end()) for m in CANDIDATE.finditer(text)
-            if DIGIT.search(text, m.start(), m.end()) and not any(a < m.end() and m.start() < b for a, b, _ in known)]
+    """Long tokens with a digit that overlap no known finding (sorted by start)."""
+    found, at, reach = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while at < len(known) and known[at][0] < m.end():
+            at, reach = at + 1, max(reach, known[at][1])
+        if reach <= m.start() and DIGIT.search(text, m.start(), m.end()):
+            found.append((m.start(), m.end()))
+    return found
 
 
 def encode(text: str, start: int, end: int, context: bool = True) -> np.ndarray:
