@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermart.sinks.files import materialize
 from ordermart.sources import archives as arch
 from ordermart.sources.tables import read_table
 from ordermart.session import work_dir
@@ -20,8 +21,7 @@ def archive_member_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_manifest(spark: SparkSession, root: str, execution_id: str = "ingest") -> DataFrame:
     """Per archive: readable, expected extracts present and missing; manifests are written too."""
-    archives = _archives(spark, root)
-    result = arch.manifest(archives)
+    result = materialize(arch.manifest(_archives(spark, root)), "manifest")
     arch.write_manifests(result, work_dir(spark, "manifests"), execution_id)
     return result
 

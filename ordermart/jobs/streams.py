@@ -12,10 +12,10 @@ from ordermart.streaming import aggregates as agg
 from ordermart.streaming import changelog
 
 
-def _upserted(spark: SparkSession, updates: DataFrame, keys: list[str], name: str) -> DataFrame:
+def _current(spark: SparkSession, updates: DataFrame, keys: list[str], name: str) -> DataFrame:
     base = work_dir(spark, name)
-    changelog.run_to_upsert_table(updates, f"{base}/table", f"{base}/_checkpoint", keys)
-    return changelog.read_upsert_table(spark, f"{base}/table", updates.schema)
+    changelog.run_to_changelog(updates, f"{base}/updates", f"{base}/_checkpoint")
+    return changelog.latest_by_key(spark, f"{base}/updates", keys, updates.schema)
 
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,28 +25,28 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def orders_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Order survivors maintained over the orders stream; the final table equals the batch dedup."""
-    return _upserted(spark, agg.order_survivors(_stream(spark, root, "orders")), ["order_id"], "orders_dedup_stream")
+    return _current(spark, agg.order_survivors(_stream(spark, root, "orders")), ["order_id"], "orders_dedup_stream")
 
 
 def payments_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running payment totals per order over the payments stream."""
-    return _upserted(spark, agg.payment_totals(_stream(spark, root, "payments")), ["order_id"], "payments_stream")
+    return _current(spark, agg.payment_totals(_stream(spark, root, "payments")), ["order_id"], "payments_stream")
 
 
 def centroids_stream(spark: SparkSession, root: str) -> DataFrame:
     """Prefix centroids maintained as location points arrive."""
-    return _upserted(spark, agg.zip_centroid_sums(_stream(spark, root, "geolocation")), ["zip5"], "centroids_stream")
+    return _current(spark, agg.zip_centroid_sums(_stream(spark, root, "geolocation")), ["zip5"], "centroids_stream")
 
 
 def items_stream_seller_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running lines, revenue and freight per seller over the item stream."""
-    return _upserted(spark, agg.seller_item_totals(_stream(spark, root, "order_items")), ["seller_id"],
+    return _current(spark, agg.seller_item_totals(_stream(spark, root, "order_items")), ["seller_id"],
                      "items_stream")
 
 
 def order_volume_windows_stream(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders per one-day purchase window over the orders stream, late rows included."""
-    daily = _upserted(spark, agg.daily_order_volume(_stream(spark, root, "orders")), ["day"], "volume_stream")
+    daily = _current(spark, agg.daily_order_volume(_stream(spark, root, "orders")), ["day"], "volume_stream")
     return daily.select(F.col("day").cast("timestamp").alias("window_start"),
                         (F.col("day") + F.expr("INTERVAL 1 DAY")).cast("timestamp").alias("window_end"),
                         "orders")

@@ -1,29 +1,25 @@
-"""Structured Streaming over the raw extracts, with restartable upsert sinks.
-
-Two sinks are offered for update-mode aggregations: :func:`run_to_upsert_table`
-keeps one row per key (the default for the streaming jobs), and
-:func:`run_to_changelog` keeps every update as an audit trail.
+"""Structured Streaming over the raw extracts, with restartable results.
 
 Streaming aggregations run in ``update`` mode: each micro-batch emits only the
-keys whose running result changed. :func:`run_to_changelog` appends those
-updates, tagged with the batch id, to a Parquet change log through
-``foreachBatch``; a batch retried after a failure overwrites its own folder, so
-the sink is idempotent, and the query's checkpoint makes a restart resume
-without loss or double counting. :func:`latest_by_key` reads the change log as
-the current table: the newest update of every key.
+keys whose running result changed. :func:`run_to_changelog` stores these updates
+as one small Parquet folder per micro-batch; nothing written earlier is touched.
+A batch retried after a failure replaces its own folder with the same rows, and
+the query's checkpoint makes a restart resume without loss or double counting.
+:func:`latest_by_key` merges the folders once, into the newest row of every key.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ordermart.sinks import files
+BATCH = "_batch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, root: str, table: str, schema: StructType,
@@ -44,28 +40,36 @@ def stream_table(spark: SparkSession, root: str, table: str, schema: StructType,
 
 
 def run_to_changelog(updates: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a batch-tagged change log,
-    processing everything available, then stop."""
+    """Run a streaming aggregation in update mode into ``sink``, processing everything available, then stop.
+
+    Running results stay in RocksDB on the executors' disks, not in their heaps,
+    unless the session names another state store.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/_batch={batch_id}"))
-
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(write_batch)
-             .trigger(availableNow=True)
-             .start())
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch-{batch_id}")
+
+    conf = updates.sparkSession.conf
+    chosen = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, chosen or ROCKSDB)
+    try:
+        query = (updates.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(write_batch)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        if not chosen:
+            conf.unset(STATE_STORE)
     query.awaitTermination()
     return query
 
 
 def latest_by_key(spark: SparkSession, sink: str, keys: list[str], schema: StructType) -> DataFrame:
-    """The current table from a change log: for each key, its newest update."""
-    log = spark.read.parquet(f"{sink.rstrip('/')}/_batch=*").withColumn(
-        "_batch", F.regexp_extract(F.input_file_name(), r"_batch=(\d+)", 1).cast("long"))
+    """The current table: for each key, its newest update."""
+    log = spark.read.schema(StructType(schema.fields + [StructField(BATCH, LongType())])).parquet(f"{sink.rstrip('/')}/batch-*")
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+    return latest.select(*[F.col(c) if c in keys else F.col("latest")[c].alias(c) for c in schema.fieldNames()])
 
 
 def run_append(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
@@ -76,76 +80,3 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
-
-
-BUCKET = "bucket"
-
-
-def _key_match(keys: list[str], left: str, right: str) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def run_to_upsert_table(updates: DataFrame, table: str, checkpoint: str, keys: list[str],
-                        buckets: int = 16) -> StreamingQuery:
-    """Run a streaming aggregation in update mode and merge every micro-batch
-    into a Parquet table holding one row per key, processing everything
-    available, then stop.
-
-    The table is partitioned into ``buckets`` hash buckets of the key. A batch
-    rewrites only the buckets its updated keys fall into: current rows of
-    those buckets minus the updated keys, plus the updates (which carry the
-    full running value of each key). The merged buckets are stored beside the
-    table first, so that a stop while buckets are being replaced loses no key. A batch re-run after a failure merges the same values
-    again, so the table stays exact; its size follows the number of keys, not
-    the number of updates.
-    """
-    schema = updates.schema
-    data_cols = schema.fieldNames()
-    stored_schema = StructType(schema.fields + [StructField(BUCKET, IntegerType())])
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-        # The batch is used several times below; keep it so the stateful
-        # aggregation behind it runs once (lost blocks are recomputed).
-        new = batch.select(*data_cols, bucket.alias(BUCKET)).persist()
-        try:
-            _merge_into(spark, new, table, keys, data_cols, stored_schema)
-        finally:
-            new.unpersist()
-
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(merge_batch)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return query
-
-
-def _merge_into(spark: SparkSession, new: DataFrame, table: str, keys: list[str], data_cols: list[str],
-                stored_schema: StructType) -> None:
-    """Replace the buckets touched by ``new`` with their merged rows."""
-    files.finish_replacement(spark, table, stored_schema, (BUCKET,))
-    try:
-        current = spark.read.schema(stored_schema).parquet(table)
-    except AnalysisException:
-        current = None
-    if current is None:
-        # First batch: nothing to merge with, so the buckets are written directly.
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(table))
-        return
-    touched = new.select(BUCKET).distinct()
-    kept = (current.join(touched, BUCKET, "left_semi").alias("c")
-            .join(new.select(*keys).alias("n"), _key_match(keys, "c", "n"), "left_anti"))
-    files.replace_partitions(kept.select(*data_cols, BUCKET).unionByName(new), touched, table, (BUCKET,))
-
-
-def read_upsert_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The current rows of a table kept by :func:`run_to_upsert_table`."""
-    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())

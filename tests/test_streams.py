@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pytest
@@ -52,25 +53,27 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, odd):
     assert_matches_sql(result, odd, jobs.PAYMENTS_STREAM_TOTALS_SQL)
 
 
-def test_upsert_table_over_many_batches_and_a_restart(spark, odd):
+def test_many_batches_and_a_retried_one_give_one_row_per_key(spark, odd):
     payments = spark.read.parquet(f"{odd}/order_payments.parquet")
-    src = tempfile.mkdtemp(prefix="ordermart-upsert-src-")
-    base = tempfile.mkdtemp(prefix="ordermart-upsert-out-")
-    parts = payments.randomSplit([0.25, 0.25, 0.25, 0.25], seed=9)
-    for i, part in enumerate(parts[:2]):
-        part.write.parquet(f"{src}/part{i}")
+    src = tempfile.mkdtemp(prefix="ordermart-batches-src-")
+    base = tempfile.mkdtemp(prefix="ordermart-batches-out-")
 
     def run():
-        stream = (spark.readStream.schema(schemas.ORDER_PAYMENTS).option("maxFilesPerTrigger", 1)
-                  .parquet(f"{src}/part*"))
+        stream = (spark.readStream.schema(schemas.ORDER_PAYMENTS).option("maxFilesPerTrigger", 1).parquet(f"{src}/part*"))
         updates = aggregates.payment_totals(stream)
-        changelog.run_to_upsert_table(updates, f"{base}/table", f"{base}/_cp", ["order_id"], buckets=4)
+        changelog.run_to_changelog(updates, f"{base}/table", f"{base}/_cp")
         return updates.schema
 
-    run()
-    for i, part in enumerate(parts[2:], start=2):
-        part.write.parquet(f"{src}/part{i}")
+    for i, part in enumerate(payments.randomSplit([0.25] * 4, seed=9)):
+        part.coalesce(1).write.parquet(f"{src}/part{i}")
+        if i == 1:
+            run()
+            # As after a stop before the last batch was recorded: it runs again on the next start.
+            last = max(os.listdir(f"{base}/_cp/commits"), key=lambda name: (name.isdigit(), name))
+            for name in (last, f".{last}.crc"):
+                os.remove(f"{base}/_cp/commits/{name}")
     schema = run()
-    result = changelog.read_upsert_table(spark, f"{base}/table", schema)
+    assert len([name for name in os.listdir(f"{base}/table") if name.startswith("batch-")]) == 4
+    result = changelog.latest_by_key(spark, f"{base}/table", ["order_id"], schema)
     assert result.count() == result.select("order_id").distinct().count()
     assert_matches_sql(result, odd, jobs.PAYMENTS_STREAM_TOTALS_SQL)
