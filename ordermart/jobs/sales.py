@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart import schemas
 from ordermart.jobs import geo as geo_jobs
 from ordermart.jobs import orders as order_jobs
-from ordermart.operators import approx, audit, sales
+from ordermart.jobs import reviews as review_jobs
+from ordermart.operators import approx, audit, geo, sales
 from ordermart.operators import orders as order_ops
+from ordermart.operators import reviews as review_ops
+from ordermart.sinks.files import materialize
 from ordermart.sources.tables import read_raw
 
 RFM_REFERENCE_DATE = "2018-10-01"
@@ -438,3 +443,43 @@ g AS (SELECT customer_unique_id,
 SELECT st.customer_state, count(*) AS intervals, count(DISTINCT g.customer_unique_id) AS persons,
        avg(gap_days) AS avg_gap_days, CAST(max(gap_days) AS INTEGER) AS max_gap_days
 FROM g JOIN st USING (customer_unique_id) WHERE gap_days IS NOT NULL GROUP BY st.customer_state"""
+
+
+def complaint_topics_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """What buyers complain about in each product category, from the scored comments."""
+    reviews = _t(spark, root, "reviews").select(*review_ops.KEY_COLUMNS, review_ops.COMMENT).distinct()
+    return sales.complaint_topics_by_category(review_ops.lexicon_scores(reviews), _clean(spark, root),
+                                              _t(spark, root, "order_items"), _t(spark, root, "products"))
+
+
+COMPLAINT_TOPICS_BY_CATEGORY_SQL = "WITH" + _C + ", " + _CATEGORIES + "," + review_jobs.LEXICON_CTE + """,
+r AS (SELECT DISTINCT review_id, order_id, review_score, review_comment_message, ai_sentiment, topic_list FROM scored),
+c AS (SELECT DISTINCT i.order_id, cat.product_category_name
+      FROM order_items i JOIN clean USING (order_id) LEFT JOIN cat USING (product_id)),
+t AS (SELECT c.product_category_name, unnest(topic_list) AS topic, ai_sentiment = 'negative' AS negative, review_score
+      FROM r JOIN c USING (order_id))
+SELECT product_category_name, topic, count(*) AS reviews, count(*) FILTER (WHERE negative) AS negative,
+       count(*) FILTER (WHERE negative) / count(*) AS negative_share, avg(review_score) AS avg_review_score
+FROM t GROUP BY ALL"""
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines expected per product category in the eight weeks from 4 June 2018, beside those then sold."""
+    return sales.category_demand_forecast(_clean(spark, root), _t(spark, root, "order_items"), _t(spark, root, "products"),
+                                          start=dt.date(2018, 6, 4))
+
+
+def buyer_address_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored dimension of persons' addresses over time."""
+    return materialize(geo.buyer_address_history(_clean(spark, root), _t(spark, root, "customers")), "buyer-addresses")
+
+
+BUYER_ADDRESS_HISTORY_SQL = "WITH" + _C + f""",
+p AS (SELECT b.customer_unique_id AS person, {geo_jobs._zip5('b.customer_zip_code_prefix')} AS zip5, b.customer_state AS state,
+             c.order_purchase_timestamp AS ts
+      FROM clean c JOIN shop_customers b USING (customer_id) WHERE ts IS NOT NULL),
+a AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY person, ts ORDER BY zip5 NULLS LAST, state NULLS LAST) = 1),
+s AS (SELECT * FROM a WINDOW w AS (PARTITION BY person ORDER BY ts)
+      QUALIFY row_number() OVER w = 1 OR zip5 IS DISTINCT FROM lag(zip5) OVER w OR state IS DISTINCT FROM lag(state) OVER w)
+SELECT person AS customer_unique_id, zip5, state AS customer_state, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY person ORDER BY ts) AS valid_to FROM s"""

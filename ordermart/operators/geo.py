@@ -14,7 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -138,3 +138,27 @@ def city_name_variants(customers: DataFrame, sellers: DataFrame, geolocation: Da
     named = spellings.withColumn("canonical", canon(F.col("city")))
     return named.groupBy("canonical", "state").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"))
+
+
+def buyer_address_history(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where each person lived and from when until when, as their orders show.
+
+    An address is a normalized zip and a state; of several at one purchase time
+    the smallest counts. Purchases in a row at one address form a period, which
+    lasts until the next one starts; the last stays open. Address changes are
+    first found within each person's months, so that the purchases of a very
+    busy person are spread over many tasks and only changes meet in one.
+    """
+    address = F.struct(F.col("zip5").isNull().alias("no_zip"), "zip5", F.col("customer_state").isNull().alias("no_state"), "customer_state")
+    homes = customers.select("customer_id", "customer_unique_id", geofn.zip5("customer_zip_code_prefix").alias("zip5"), "customer_state")
+    bought = F.col("order_purchase_timestamp")
+    seen = (clean.where(bought.isNotNull()).select("customer_id", bought.alias("valid_from")).join(homes, "customer_id")
+            .groupBy("customer_unique_id", F.trunc("valid_from", "month").alias("month"), "valid_from").agg(F.min(address).alias("address")))
+
+    def changes(rows: DataFrame, *group: str) -> DataFrame:
+        before = F.lag("address").over(Window.partitionBy(*group).orderBy("valid_from"))
+        return rows.withColumn("before", before).where(~F.col("address").eqNullSafe(F.col("before"))).drop("before")
+
+    periods = changes(changes(seen, "customer_unique_id", "month"), "customer_unique_id")
+    following = F.lead("valid_from").over(Window.partitionBy("customer_unique_id").orderBy("valid_from"))
+    return periods.select("customer_unique_id", "address.zip5", "address.customer_state", "valid_from", following.alias("valid_to"))

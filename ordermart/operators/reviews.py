@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ordermart import schemas
 from ordermart.functions import sentiment as sent
 from ordermart.functions import text as textfn
 from ordermart.session import ship_package
@@ -103,6 +104,33 @@ def review_fact(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON
     return replied.select(*KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(sent.parse_json(F.col("_reply"))))
 
 
+def rescore_changed(reviews: DataFrame, stored: DataFrame, **scoring) -> DataFrame:
+    """The review fact of ``reviews``, in which comments keep the scores they have in the fact ``stored``.
+
+    Only comments that are new, changed, never scored or failed before go to the
+    scorer; ``scoring`` is passed on to :func:`review_fact`.
+    """
+    known = (stored.where("ai_sentiment <> 'error'").groupBy("review_id", "order_id", COMMENT)
+             .agg(F.min(F.struct(*FACT_COLUMNS[4:])).alias("known")))
+    usable_only = reviews.select(*KEY_COLUMNS, F.when(textfn.is_usable(COMMENT), F.col(COMMENT)).alias(COMMENT))
+    # Stored once, so that the join runs once for both kinds of rows.
+    matched = files.materialize(usable_only.join(known, ["review_id", "order_id", COMMENT], "left"), "known_scores")
+    kept = matched.where("known IS NOT NULL").select(*KEY_COLUMNS, COMMENT, "known.*")
+    return kept.unionByName(review_fact(matched.where("known IS NULL"), **scoring))
+
+
+def update_review_fact(reviews: DataFrame, path: str, **scoring) -> None:
+    """Bring the review fact stored at ``path`` up to date (see :func:`rescore_changed`).
+
+    An update that was stopped while replacing the fact is finished first, so no
+    stored score is lost.
+    """
+    spark = reviews.sparkSession
+    files.finish_table_replacement(spark, path, schemas.FACT_REVIEWS)
+    stored = files.read_parquet(spark, path, schemas.FACT_REVIEWS)
+    files.replace_table(rescore_changed(reviews, stored, **scoring).select(*FACT_COLUMNS), path)
+
+
 def unscored_fact_rows(reviews: DataFrame) -> DataFrame:
     """Unusable rows in fact form: null comment and null scores."""
     return unusable_reviews(reviews).select(*[F.col(c) for c in KEY_COLUMNS],

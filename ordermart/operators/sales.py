@@ -13,6 +13,8 @@ only when no aggregation stands between a side and its shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -372,6 +374,50 @@ def products_bought_together(clean: DataFrame, items: DataFrame) -> DataFrame:
     return counted.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def complaint_topics_by_category(scored: DataFrame, clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Scored reviews per product category of their order and topic, and how many of them are negative.
+
+    ``scored`` has one row per distinct scored review. A review counts once per
+    category, however many lines of its order fall into it.
+    """
+    categories = (clean_order_lines(clean, items).select("order_id", "product_id")
+                  .join(materialize(product_categories(products), "product_categories"), "product_id", "left")
+                  .select("order_id", "product_category_name").distinct())
+    told = scored.where("ai_topics <> ''").select("order_id", "review_score", (F.col("ai_sentiment") == "negative").alias("negative"),
+                                                  F.explode(F.split("ai_topics", ", ")).alias("topic"))
+    counted = told.join(categories, "order_id").groupBy("product_category_name", "topic").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if("negative").alias("negative"), F.avg("review_score").alias("avg_review_score"))
+    return counted.select("product_category_name", "topic", "reviews", "negative",
+                          (F.col("negative") / F.col("reviews")).alias("negative_share"), "avg_review_score")
+
+
+def category_demand_forecast(clean: DataFrame, items: DataFrame, products: DataFrame, start: dt.date, weeks: int = 8,
+                             half_life_weeks: float = 4.0) -> DataFrame:
+    """Expected item lines per product category in each of ``weeks`` weeks from ``start``, beside those then sold.
+
+    The forecast is the mean of all earlier weekly counts, in which a week
+    weighs half as much as one ``half_life_weeks`` later; weeks without sales
+    count as zero. It learns only from purchases before ``start``, a Monday.
+    Forecast and sales come from one aggregation with a row per category.
+    """
+    day = F.to_date("order_purchase_timestamp")
+    week = F.floor(F.datediff(day, F.lit(start)) / 7).cast("int")  # -1: the last week to learn from
+    known = clean.where("order_purchase_timestamp IS NOT NULL").select("order_id", week.alias("week"))
+    past = F.col("week") < 0
+    fading = 0.5 ** (1 / half_life_weeks)
+    weight = F.pow(F.lit(fading), -1 - F.col("week"))
+    first = known.agg(F.min("week")).scalar()
+    every_week = (1 - F.pow(F.lit(fading), -first)) / (1 - fading)  # the weights of all weeks since the first
+    sold = [F.count_if(F.col("week") == n).alias(f"week_{n}") for n in range(weeks)]
+    lines = items.select("order_id", "product_id").join(known, "order_id").join(
+        materialize(product_categories(products), "product_categories"), "product_id", "left")
+    totals = lines.groupBy("product_category_name").agg(F.sum(F.when(past, weight)).alias("weighted"), *sold).where("weighted IS NOT NULL")
+    rows = F.inline(F.array(*[F.struct(F.lit(start + dt.timedelta(weeks=n)).alias("week_start"),
+                                       (F.col("weighted") / every_week).alias("lines_forecast"),
+                                       F.col(f"week_{n}").alias("lines_actual")) for n in range(weeks)]))
+    return totals.select("product_category_name", rows)
+
+
 def repeat_purchase_interval(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Days between consecutive purchase dates of the same person, per buyer state.
 

@@ -80,6 +80,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a stored table so that a stop at any point loses no row; ``df`` may be computed from it.
+
+    The new rows are first stored beside the table and marked as complete.
+    """
+    df.write.mode("overwrite").parquet(f"{path}-next")
+    _mark_ready(df.sparkSession, path, True)
+    finish_table_replacement(df.sparkSession, path, df.schema)
+
+
+def finish_table_replacement(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Carry out a :func:`replace_table` that was stopped after its rows were complete; else does nothing.
+
+    Call this before reading a table that is to be replaced.
+    """
+    try:
+        ready = not spark.read.schema("ready boolean").parquet(f"{path}-next-ready").isEmpty()
+    except AnalysisException:
+        return
+    if ready:
+        overwrite_parquet(read_parquet(spark, f"{path}-next", schema), path)
+        _mark_ready(spark, path, False)
+
+
+def _mark_ready(spark: SparkSession, path: str, ready: bool) -> None:
+    marks = spark.createDataFrame([(True,)] if ready else [], "ready boolean")
+    marks.coalesce(1).write.mode("overwrite").parquet(f"{path}-next-ready")
+
+
 def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
     """Replace whole partitions of a stored table so that a stop at any point loses no row.
 

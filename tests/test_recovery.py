@@ -36,6 +36,34 @@ def test_a_stop_between_delete_and_move_loses_no_row(spark, monkeypatch):
         assert got == [i for i in range(100) if i % 4] + list(range(1000, 1010))
 
 
+def test_updated_scores_survive_a_stop_and_are_not_paid_for_twice(spark, monkeypatch):
+    path = work_dir(spark, "test-scores")
+    texts = ["entrega muito boa e rápida", "produto ruim, quero devolver", "curto", None]
+    raw = spark.createDataFrame([(f"r{i}", f"o{i}", i, t) for i, t in enumerate(texts)],
+                                "review_id string, order_id string, review_score int, review_comment_message string")
+
+    def scorer(text):
+        return '{"sentiment": "new", "score": 1, "topics": []}'
+
+    def other_scorer(text):
+        return '{"sentiment": "other", "score": 0, "topics": []}'
+
+    files.overwrite_parquet(reviews.review_fact(raw.where("review_id <> 'r1'"), scorer=other_scorer), path)
+    overwrite = files.overwrite_parquet
+
+    def stopped(df, target):
+        overwrite(df.limit(0), target)
+        raise OSError("stopped after the old rows were deleted")
+
+    monkeypatch.setattr(files, "overwrite_parquet", stopped)
+    with pytest.raises(OSError):
+        reviews.update_review_fact(raw, path, scorer=scorer)
+    monkeypatch.setattr(files, "overwrite_parquet", overwrite)
+    reviews.update_review_fact(raw, path, scorer=other_scorer)
+    got = {r["review_id"]: r["ai_sentiment"] for r in spark.read.parquet(path).collect()}
+    assert got == {"r0": "other", "r1": "new", "r2": None, "r3": None}
+
+
 def physical_plan(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):

@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 
 from compare import assert_matches_sql, duck
@@ -65,3 +67,18 @@ def test_heavy_hitters_bound_with_few_tracked_keys(spark):
     got = {r.seller_id: r.share_approx for r in approx.heavy_hitters(df, "seller_id", 0.1, error=0.02).collect()}
     assert set(got) == {"hot", "warm"}
     assert abs(got["hot"] - 0.5) <= 0.02 and abs(got["warm"] - 0.2) <= 0.02
+
+
+def test_forecast_beats_repeating_the_last_week(spark, sf1):
+    rows = jobs.category_demand_forecast(spark, sf1).collect()
+    sold = dict(((c, w), n) for c, w, n in duck(sf1).execute("WITH" + jobs._C + ", " + jobs._CATEGORIES + """
+        SELECT cat.product_category_name, CAST(date_trunc('week', order_purchase_timestamp) AS DATE), count(*)
+        FROM order_items JOIN clean USING (order_id) LEFT JOIN cat USING (product_id) GROUP BY ALL""").fetchall())
+    starts = {r.week_start for r in rows}
+    before = min(starts)
+    assert len(starts) == 8 and {r.product_category_name for r in rows} == {c for c, w in sold if w and w < before}
+    assert len(rows) == 8 * len({r.product_category_name for r in rows})
+    assert all(r.lines_actual == sold.get((r.product_category_name, r.week_start), 0) for r in rows)
+    last = before - datetime.timedelta(weeks=1)
+    assert (sum(abs(r.lines_forecast - r.lines_actual) for r in rows)
+            < sum(abs(sold.get((r.product_category_name, last), 0) - r.lines_actual) for r in rows))
