@@ -1,12 +1,15 @@
 """Find licence notices by comparing text with templates.
 
-Lines and paragraphs are normalised and compared with each template by the Dice
-coefficient of their word pairs. The coefficient cannot reach the threshold when
-the sizes differ too much, so few templates are compared with any one text.
+Lines, paragraphs and stretches inside these are normalised and compared with
+templates by the Dice coefficient of their word pairs. The coefficient cannot
+reach the threshold unless most of a template's pairs occur, so few templates are
+compared with any one text.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,43 +43,83 @@ def normalise(text: Column) -> Column:
     return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\n]+", " "))
 
 
-def _pairs(words: str) -> str:
-    return f"transform(sequence(0, size({words}) - 2), i -> concat(get({words}, i), ' ', get({words}, i + 1)))"
+def _pairs(first: str, last: str) -> str:
+    return f"transform(sequence({first}, {last}), i -> concat(get(words, i), ' ', get(words, i + 1)))"
 
 
 # Shared pairs, each as often as both sides have it.
-_SHARED = """aggregate(array_intersect(pairs, t.pairs), 0, (n, p) ->
-    n + least(size(filter(pairs, x -> x = p)), size(filter(t.pairs, x -> x = p))))"""
+_SHARED = """aggregate(array_intersect(c.pairs, c.known), 0, (n, p) ->
+    n + least(size(filter(c.pairs, x -> x = p)), size(filter(c.known, x -> x = p))))"""
+
+# The whole text, if its size is near the template's, and the windows of the
+# template's size that start at one of its pairs and hold enough of them.
+_STRETCHES = """concat(
+    if(last + 1 BETWEEN size(t.pairs) * {ratio} AND size(t.pairs) / {ratio}, array(struct(0 AS at, last AS until)), array()),
+    if(inside AND last + 1 > size(t.pairs), transform(
+        array_distinct(transform(filter(t.places, (p, j) -> get(t.places, j + t.needed - 1) < p + size(t.pairs)),
+                                 p -> least(p, last + 1 - size(t.pairs)))),
+        p -> struct(p AS at, p + size(t.pairs) - 1 AS until)), array()))"""
+
+# Closest stretches first; a word counts for one notice only.
+_APART = """aggregate(sort_array(scored, false), slice(scored, 1, 0), (kept, c) ->
+    if(exists(kept, k -> k.at <= c.until + 1 AND c.at <= k.until + 1), kept, array_append(kept, c)))"""
 
 
 def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0.8) -> DataFrame:
     """The licences named in every document: ``doc_id``, ``license``, ``dice`` and ``notice`` (normalised).
 
-    Each line, and each paragraph of several lines, counts for its best template
-    if that reaches ``least_dice``; ties go to the identifier that sorts last. A
+    Each line and each paragraph is compared as a whole, and so is every stretch
+    of a template's size inside a paragraph, so that other words may stand around
+    a notice. Stretches that reach ``least_dice`` count; of those that overlap
+    in a text only the closest does, then the longest, then the identifier that sorts last. A
     licence gives one row per document, with its closest notice. Texts without
     words have none; documents without an id count as one.
     """
     session = documents.sparkSession
-    words = session.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)], "n int, text string")
-    known = {r["n"]: r["pairs"] for r in words.select("n", F.split(F.trim(normalise(F.col("text"))), " ").alias("words"))
-             .selectExpr("n", f"{_pairs('words')} AS pairs").collect()}
-    table = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, known[i])).alias("pairs"))
-                      for i, (name, _) in enumerate(templates)])
+    given = session.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)], "n int, text string")
+    known = {r["n"]: r["pairs"] for r in given.select("n", F.split(F.trim(normalise(F.col("text"))), " ").alias("words"))
+             .selectExpr("n", f"{_pairs('0', 'size(words) - 2')} AS pairs").collect()}
     ratio = least_dice / (2 - least_dice)
-    least, most = min(map(len, known.values())) * ratio, max(map(len, known.values())) / ratio
+    table = F.array(*[F.struct(
+        F.lit(name).alias("name"), F.array(*map(F.lit, known[i])).alias("pairs"),
+        F.lit(math.ceil(least_dice * len(known[i]) - 1e-9)).alias("needed"),
+        F.lit(len(set(known[i])) - (1 - ratio) * len(known[i]) - 1e-9).alias("least_distinct"))
+        for i, (name, _) in enumerate(templates)])
+    least = min(map(len, known.values())) * ratio
+    most = max(map(len, known.values())) / ratio
+    all_pairs = sorted({p for pairs in known.values() for p in pairs})
+    first_words = sorted({p.split(" ")[0] for p in all_pairs})
+
+    def in_template(i: Column) -> Column:
+        word = F.get("words", i)
+        return word.isin(first_words) & F.concat(word, F.lit(" "), F.get("words", i + 1)).isin(all_pairs)
 
     paragraphs = documents.select("doc_id", F.explode(F.split(normalise(F.col("text")), r"\n\s*\n")).alias("paragraph"))
-    parts = paragraphs.select("doc_id", F.explode(F.when(
-        F.contains(F.col("paragraph"), F.lit("\n")), F.array_append(F.split("paragraph", "\n"), F.col("paragraph")))
-        .otherwise(F.array("paragraph"))).alias("part"))
-    notices = parts.select("doc_id", once(F.trim(F.translate("part", "\n", " ")).alias("notice")))
-    spaces = F.length("notice") - F.length(F.replace("notice", F.lit(" ")))
-    sized = notices.where(spaces.between(least, most)).select("doc_id", "notice", once(F.split("notice", " +").alias("words")))
-    compared = sized.where("size(words) > 1").select("doc_id", "notice", F.expr(_pairs("words")).alias("pairs"), table.alias("templates"))
-    best = F.expr(f"""array_max(transform(
-        filter(templates, t -> size(pairs) BETWEEN size(t.pairs) * {ratio} AND size(t.pairs) / {ratio}),
-        t -> struct(2D * {_SHARED} / (size(pairs) + size(t.pairs)) AS dice, t.name AS name)))""")
-    found = compared.select("doc_id", "notice", once(best.alias("best"))).where(F.col("best.dice") >= least_dice)
-    return (found.groupBy("doc_id", F.col("best.name").alias("license"))
-            .agg(F.max(F.struct("best.dice", "notice")).alias("closest")).select("doc_id", "license", "closest.*"))
+    whole = F.array(F.struct(F.col("paragraph").alias("part"), F.lit(True).alias("inside")))
+    lines = F.transform(F.split("paragraph", "\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("inside")))
+    parts = paragraphs.select("doc_id", F.inline(F.when(
+        F.contains(F.col("paragraph"), F.lit("\n")), F.concat(whole, lines)).otherwise(whole)))
+    texts = parts.select("doc_id", "inside", once(F.trim(F.translate("part", "\n", " ")).alias("text")))
+    spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
+    sized = (texts.where((spaces >= least) & (F.col("inside") | (spaces <= most)))
+             .select("doc_id", "inside", once(F.split("text", " +").alias("words"))).where("size(words) > 1"))
+    placed = sized.select("doc_id", "inside", "words", once(
+        F.filter(F.sequence(F.lit(0), F.size("words") - 2), in_template).alias("places"))).where(F.size("places") >= least)
+    paired = placed.select("*", F.expr("size(words) - 2").alias("last"), table.alias("templates"), once(F.expr(
+        "transform(places, i -> struct(i AS at, concat(get(words, i), ' ', get(words, i + 1)) AS pair))").alias("found")))
+    near = paired.select("doc_id", "inside", "words", "last", once(F.expr("""transform(
+        filter(templates, t -> size(array_intersect(t.pairs, found.pair)) >= t.least_distinct),
+        t -> struct(t.name, t.pairs, t.needed, filter(found, f -> array_contains(t.pairs, f.pair)).at AS places))""")
+        .alias("near"))).where("size(near) > 0")
+    compared = near.select("doc_id", "words", once(F.expr(f"""flatten(transform(near, t -> transform(
+        {_STRETCHES.format(ratio=ratio)},
+        s -> struct(t.name AS name, t.pairs AS known, s.at AS at, s.until AS until, {_pairs('s.at', 's.until')} AS pairs))))""")
+        .alias("stretches")))
+    scored = compared.select("doc_id", "words", once(F.expr(f"""filter(transform(stretches, c -> struct(
+        2D * {_SHARED} / (size(c.pairs) + size(c.known)) AS dice, size(c.pairs) AS n, c.name AS name, c.at AS at, c.until AS until)),
+        c -> c.dice >= {least_dice})""").alias("scored"))).where("size(scored) > 0")
+    found = scored.select("doc_id", "words", F.explode(F.expr(_APART)).alias("best")).select(
+        "doc_id", F.col("best.name").alias("license"), "best.dice",
+        F.expr("array_join(slice(words, best.at + 1, best.until - best.at + 2), ' ')").alias("notice"))
+    return (found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "notice")).alias("closest"))
+            .select("doc_id", "license", "closest.*"))
