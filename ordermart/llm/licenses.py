@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.columns import once
 
-#: Short notices by SPDX identifier, as their licences or common practice word them.
+#: Notices, standard headers and opening words by SPDX identifier, as their licences or common practice word them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -35,6 +35,56 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("CC0-1.0", "The person who associated a work with this deed has dedicated the work to the public domain by waiving all of "
+                "his or her rights to the work worldwide under copyright law, including all related and neighboring rights, to "
+                "the extent allowed by law."),
+    ("CC0-1.0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
+                "(defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of "
+                "authorship and/or a database (each, a \"Work\")."),
+    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+                   "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("Apache-2.0", "\"License\" shall mean the terms and conditions for use, reproduction, and distribution as defined by "
+                   "Sections 1 through 9 of this document."),
+    # The opening is the same in all BSD licences; like the short notice above it counts for the one with three clauses.
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("MPL-2.0", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns "
+                "Covered Software."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+                 "specifically designed to ensure cooperation with the community in the case of network server software."),
+    ("GPL-2.0", "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change free "
+                "software--to make sure the software is free for all its users."),
+    ("LGPL-2.1", "By contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change free "
+                 "software--to make sure the software is free for all its users."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+                 "the GNU General Public License, supplemented by the additional permissions listed below."),
+    # Close relatives are listed too, so that their notices do not count for another licence.
+    *((name, text.format(kind=kind, version=version))
+      for name, kind, version in (("GPL-3.0", "General", "3"), ("GPL-2.0", "General", "2"), ("LGPL-3.0", "Lesser General", "3"),
+                                  ("LGPL-2.1", "Lesser General", "2.1"), ("AGPL-3.0", "Affero General", "3"))
+      for text in ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+                   "Public License as published by the Free Software Foundation, either version {version} of the License, or "
+                   "(at your option) any later version.",
+                   "under the terms of the GNU {kind} Public License version {version} as published by the Free Software Foundation",
+                   "This project is licensed under the GNU {kind} Public License v{version}")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((f"CC-{code}-4.0", text.format(kind))
+      for code, kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                         ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for text in ("This work is licensed under a Creative Commons {} 4.0 International License.",
+                   "You accept and agree to be bound by the terms and conditions of this Creative Commons {} 4.0 International "
+                   "Public License")),
+    *((name, f"This project is licensed under the {title}")
+      for name, title in (("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License 2.0"),
+                          ("Apache-2.0", "Apache License, Version 2.0"), ("BSD-3-Clause", "BSD 3-Clause License"),
+                          ("MPL-2.0", "Mozilla Public License 2.0"), ("CC0-1.0", "CC0 1.0 Universal License"))),
+    ("MIT", "under the terms of the MIT license"),
 )
 
 
@@ -81,7 +131,7 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
              .selectExpr("n", f"{_pairs('0', 'size(words) - 2')} AS pairs").collect()}
     ratio = least_dice / (2 - least_dice)
     table = F.array(*[F.struct(
-        F.lit(name).alias("name"), F.array(*map(F.lit, known[i])).alias("pairs"),
+        F.lit(name).alias("name"), F.split(F.lit("\n".join(known[i])), "\n").alias("pairs"),
         F.lit(math.ceil(least_dice * len(known[i]) - 1e-9)).alias("needed"),
         F.lit(len(set(known[i])) - (1 - ratio) * len(known[i]) - 1e-9).alias("least_distinct"))
         for i, (name, _) in enumerate(templates)])
@@ -90,10 +140,11 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
     all_pairs = sorted({p for pairs in known.values() for p in pairs})
     first_words = sorted({p.split(" ")[0] for p in all_pairs})
 
-    def in_template(i: Column) -> Column:
-        word = F.get("words", i)
-        return word.isin(first_words) & F.concat(word, F.lit(" "), F.get("words", i + 1)).isin(all_pairs)
+    def any_of(texts: list[str]) -> str:
+        return "('" + "', '".join(texts) + "')"  # normalised texts hold no quotes
 
+    places = F.expr(f"""filter(sequence(0, size(words) - 2), i -> get(words, i) IN {any_of(first_words)}
+        AND concat(get(words, i), ' ', get(words, i + 1)) IN {any_of(all_pairs)})""")
     paragraphs = documents.select("doc_id", F.explode(F.split(normalise(F.col("text")), r"\n\s*\n")).alias("paragraph"))
     whole = F.array(F.struct(F.col("paragraph").alias("part"), F.lit(True).alias("inside")))
     lines = F.transform(F.split("paragraph", "\n"), lambda line: F.struct(line.alias("part"), F.lit(False).alias("inside")))
@@ -103,8 +154,7 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
     spaces = F.length("text") - F.length(F.replace("text", F.lit(" ")))
     sized = (texts.where((spaces >= least) & (F.col("inside") | (spaces <= most)))
              .select("doc_id", "inside", once(F.split("text", " +").alias("words"))).where("size(words) > 1"))
-    placed = sized.select("doc_id", "inside", "words", once(
-        F.filter(F.sequence(F.lit(0), F.size("words") - 2), in_template).alias("places"))).where(F.size("places") >= least)
+    placed = sized.select("doc_id", "inside", "words", once(places.alias("places"))).where(F.size("places") >= least)
     paired = placed.select("*", F.expr("size(words) - 2").alias("last"), table.alias("templates"), once(F.expr(
         "transform(places, i -> struct(i AS at, concat(get(words, i), ' ', get(words, i + 1)) AS pair))").alias("found")))
     near = paired.select("doc_id", "inside", "words", "last", once(F.expr("""transform(
