@@ -38,6 +38,8 @@ SECRET_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 #: Characters read before, in and after a candidate.
 BEFORE, INSIDE, AFTER = 20, 40, 6
 LENGTH = BEFORE + INSIDE + AFTER
+#: Longer candidates are read in pieces that begin so many characters apart; a key of 24 characters is whole in one of them.
+STEP = 16
 #: Printable ASCII characters have codes from 1, all others share one; those inside the candidate are told apart.
 ALPHABET = 97
 WIDTH, FILTERS = 4, 24
@@ -66,6 +68,12 @@ def candidate_spans(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return found
 
 
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping pieces that the network can read and that cover a candidate; the last ends where it ends."""
+    last = max(start, end - INSIDE)
+    return [(a, min(a + INSIDE, end)) for a in [*range(start, last, STEP), last]]
+
+
 def encode(text: str, start: int, end: int, context: bool = True) -> np.ndarray:
     """Codes of a candidate and its surroundings; ``context=False`` leaves these out."""
     codes = np.zeros(LENGTH, dtype=np.int16)
@@ -173,7 +181,7 @@ def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
     """
     text = text or ""
     known = pattern_spans(text)
-    examples = [(text, start, end, False) for start, end in candidate_spans(text, known)]
+    examples = [(text, *piece, False) for start, end in candidate_spans(text, known) for piece in pieces(start, end)]
     for start, end, kind in known:
         if kind == "assign":
             start = PATTERNS["assign"][0].match(text, start, end).start(2)
@@ -213,16 +221,20 @@ def train_on_documents(documents: DataFrame, sample_rows: int = 20_000, max_find
 def scan_texts(texts: list[str], model: SecretModel) -> list[list[tuple[int, int, str, float]]]:
     """All findings of each text with their chance (1 for patterns), by start and kind.
 
-    The network reads the candidates of all texts together.
+    The network reads the candidates of all texts together; the piece with the
+    highest chance decides on a candidate.
     """
     known = [pattern_spans(t) for t in texts]
-    candidates = [(i, a, b) for i, t in enumerate(texts) for a, b in candidate_spans(t, known[i])]
+    parts = [(i, a, b, *piece) for i, t in enumerate(texts) for a, b in candidate_spans(t, known[i]) for piece in pieces(a, b)]
+    highest: dict[tuple[int, int, int], float] = {}
     found = [[(a, b, kind, 1.0) for a, b, kind in spans] for spans in known]
-    for at in range(0, len(candidates), 4096):
-        part = candidates[at:at + 4096]
-        for (i, a, b), chance in zip(part, model.chances(np.stack([encode(texts[i], a, b) for i, a, b in part]))):
-            if chance >= model.threshold:
-                found[i].append((a, b, LEARNED, float(chance)))
+    for at in range(0, len(parts), 4096):
+        batch = parts[at:at + 4096]
+        for (i, a, b, *_), chance in zip(batch, model.chances(np.stack([encode(texts[i], *piece) for i, _, _, *piece in batch]))):
+            highest[i, a, b] = max(highest.get((i, a, b), 0.0), float(chance))
+    for (i, a, b), chance in highest.items():
+        if chance >= model.threshold:
+            found[i].append((a, b, LEARNED, chance))
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]))) for spans in found]
 
 
