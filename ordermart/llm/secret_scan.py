@@ -33,7 +33,11 @@ KINDS = (*PATTERNS, LEARNED)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"[A-Za-z]{4,}")
 DIGIT = re.compile(r"[0-9]")
-SECRET_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+JOINT = re.compile(r"[+/_=-]+")
+#: A number, a short part of a path, or letters in the usual case that can be spoken: no rare ones, no long run of consonants.
+PLAIN = re.compile(r"[0-9]+|[A-Za-z0-9]{1,3}|(?=[A-Z]?[a-z]+$|[A-Z]+$)(?i:(?!.*([jqxz]|[^aeiouy]{5}))[a-z]+)")
+KEY_CHARACTERS = string.ascii_letters + string.digits
+SECRET_CHARACTERS = KEY_CHARACTERS + "+/_-"
 
 #: Characters read before, in and after a candidate.
 BEFORE, INSIDE, AFTER = 20, 40, 6
@@ -68,6 +72,11 @@ def candidate_spans(text: str, known: list[Span]) -> list[tuple[int, int]]:
     return found
 
 
+def is_harmless(token: str) -> bool:
+    """Whether a long token is surely no secret: a number, a word, or several of them joined as in a path."""
+    return all(PLAIN.fullmatch(part) for part in JOINT.split(token) if part)
+
+
 def pieces(start: int, end: int) -> list[tuple[int, int]]:
     """Overlapping pieces that the network can read and that cover a candidate; the last ends where it ends."""
     last = max(start, end - INSIDE)
@@ -171,22 +180,31 @@ def train_model(codes: np.ndarray, labels: np.ndarray, recall: float = 0.98, epo
 
 
 def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
-    """Encoded examples from one text: pattern findings are secrets, other tokens are not.
+    """Encoded examples from one text: pattern findings are secrets, harmless tokens are not.
+
+    Other tokens that look random may be keys of another format and are left out.
 
     So that the network learns the look of a secret and not only one format,
     each secret is also shown with its characters drawn anew from letters of
-    both cases, digits and signs; a few words of the text joined with a number,
+    both cases, digits and signs, and keys so drawn also stand between words of
+    the text, where nothing announces them; a few words of the text joined with a number,
     as in the path of an address, are shown as no secret. Every example comes
     with and without its surroundings.
     """
     text = text or ""
     known = pattern_spans(text)
-    examples = [(text, *piece, False) for start, end in candidate_spans(text, known) for piece in pieces(start, end)]
+    examples = [(text, *piece, False) for start, end in candidate_spans(text, known)
+                if is_harmless(text[start:end]) for piece in pieces(start, end)]
     for start, end, kind in known:
         if kind == "assign":
             start = PATTERNS["assign"][0].match(text, start, end).start(2)
         drawn = "".join(random.Random(text[start:end]).choices(SECRET_CHARACTERS, k=end - start))
         examples += [(text, start, end, True), (text[:start] + drawn + text[end:], start, end, True)]
+        draw, left, right = random.Random(drawn), text[max(0, start - 200):start].split(), text[end:end + 200].split()
+        for characters in (SECRET_CHARACTERS, KEY_CHARACTERS, string.ascii_letters) * 3:
+            key = "".join(draw.choices(characters, k=draw.randint(16, INSIDE)))
+            before = draw.choice(left[:-1] or [""]) + " "
+            examples.append((f"{before}{key} {draw.choice(right or [''])}", len(before), len(before) + len(key), True))
     middle = len(text) // 2
     words = [m[0] for m in WORD.finditer(text, middle, middle + 500)
              if not any(a < m.end() and m.start() < b for a, b, _ in known)][:3]
