@@ -1,6 +1,6 @@
 """Find secrets in text: fixed patterns, and a character network for everything else.
 
-Patterns name the sure findings. Every other long token with a digit is a
+Patterns name the sure findings. Every other long token is a
 candidate; a small convolutional network reads it with the text around it and
 gives the chance that it is a secret. The network is trained on labelled
 findings, calibrated on some held back, and its threshold has to find the wanted share
@@ -32,7 +32,6 @@ LEARNED = "learned"
 KINDS = (*PATTERNS, LEARNED)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"[A-Za-z]{4,}")
-DIGIT = re.compile(r"[0-9]")
 JOINT = re.compile(r"[+/_=-]+")
 #: A number, a short part of a path, or letters in the usual case that can be spoken: no rare ones, no long run of consonants.
 PLAIN = re.compile(r"[0-9]+|[A-Za-z0-9]{1,3}|(?=[A-Z]?[a-z]+$|[A-Z]+$)(?i:(?!.*([jqxz]|[^aeiouy]{5}))[a-z]+)")
@@ -62,12 +61,12 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that overlap no known finding (sorted by start)."""
+    """Long tokens that overlap no known finding (sorted by start)."""
     found, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
         while at < len(known) and known[at][0] < m.end():
             at, reach = at + 1, max(reach, known[at][1])
-        if reach <= m.start() and DIGIT.search(text, m.start(), m.end()):
+        if reach <= m.start():
             found.append((m.start(), m.end()))
     return found
 
