@@ -1,18 +1,20 @@
 """The corpus jobs: each applies one operator to a whole table of a folder.
 
 Every function takes the session and the folder with the Parquet tables
-``documents``, ``labels``, ``benchmark`` and ``pages``.
+``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Tokenizer
+files lie in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import (chat, decontaminate, licenses, mixing, quality_rules, ranking, secret_scan, simhash, url_filter,
-                           warc)
+from ordermart.llm import (chat, decontaminate, licenses, mixing, quality_rules, ranking, secret_scan, simhash, token_alignment,
+                           token_counts, url_filter, vector_clusters, warc)
 from ordermart.session import work_dir
 from ordermart.sinks.files import materialize
 
@@ -25,6 +27,10 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_table(spark, root, "documents"))
@@ -104,3 +110,24 @@ def formatted_conversations(conversations: DataFrame, tokenizer_file: str) -> Da
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
                        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
                        "formatted_chars")
+
+
+def document_tokens(spark: SparkSession, root: str, limit: int = 2048) -> DataFrame:
+    """Tokens of every document, and whether they exceed the length a model reads at once."""
+    counted = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer_file("word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    aligned = token_alignment.align_tokenizers(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_50k.json"),
+                                               _tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every complete vector after three rounds, with the inertia of its cluster and of all."""
+    clustered = vector_clusters.cluster_vectors(_table(spark, root, "embeddings"), clusters=16, rounds=3)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
