@@ -25,8 +25,8 @@ from ordermart.sinks.files import materialize
 
 #: How byte-level tokenizers cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts are aligned together up to this many bytes.
-BATCH_BYTES = 1 << 22
+#: Texts are aligned together up to about this many characters.
+BATCH_CHARS = 1 << 21
 #: A group with more links than this is reduced to its distinct ids before they are paired.
 WIDE_GROUP = 1 << 10
 #: Pairs a task gathers before it hands them on.
@@ -38,8 +38,9 @@ SLICE, BRANCHES = 1 << 16, 32
 def byte_level_vocabulary(definition: str) -> dict[bytes, int]:
     """Bytes and id of every entry of a byte-level tokenizer's JSON definition, but for added tokens.
 
-    Raises ``ValueError`` if the ids do not follow the order of the merges, or
-    if texts are changed or cut in another way before merging.
+    Every byte is an entry, so the tokens of a text always have its bytes. Raises
+    ``ValueError`` if the ids do not follow the order of the merges, or if texts
+    are changed or cut in another way before merging.
     """
     parts = json.loads(definition)
     model, cut = parts["model"], parts["pre_tokenizer"] or {}
@@ -63,23 +64,21 @@ class Tokenizers:
 
         self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for entry, i in vocabulary.items():
-            self.bytes_a[i] = entry
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.sizes_a, self.sizes_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
+        self.sizes_a = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.sizes_a[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both for each text; none where the text is null, empty or not the bytes of its tokens."""
-        ids_a, ids_b, none = [], [], np.zeros(0, dtype=np.int64)
+        ids_a, ids_b = [], []
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
             whole = f" {text or ''}"
-            a, data = self.a.encode_to_numpy(whole, disallowed_special=()), whole.encode()
-            same = text and data == b"".join(map(self.bytes_b.__getitem__, b)) and data == b"".join(map(self.bytes_a.__getitem__, a.tolist()))
-            ids_a.append(a.astype(np.int64) if same else none)
-            ids_b.append(np.array(b, dtype=np.int64) if same else none)
+            same = text and whole.encode() == b"".join(map(self.bytes_b.__getitem__, b))
+            ids_a.append(np.array(self.a.encode_ordinary(whole) if same else [], dtype=np.int64))
+            ids_b.append(np.array(b if same else [], dtype=np.int64))
         return ids_a, ids_b
 
 
@@ -133,11 +132,13 @@ def distinct_links(found: Alignment, width: int) -> tuple[np.ndarray, np.ndarray
         times.append((n_a[:, None] * n_b).ravel())
         groups.append(np.full(len(pairs[-1]), g))
     pairs, groups, times = map(np.concatenate, (pairs, groups, times))
-    texts = np.searchsorted(found.text_group, groups, "right") - 1
-    order = np.lexsort((pairs, texts))
-    texts, pairs, times = texts[order], pairs[order], times[order]
-    starts = np.flatnonzero(np.concatenate([[True], (pairs[1:] != pairs[:-1]) | (texts[1:] != texts[:-1])])[:len(pairs)])
-    return texts[starts], pairs[starts], np.add.reduceat(times, starts) if len(starts) else times
+    texts_of_groups = np.repeat(np.arange(len(found.text_group) - 1), np.diff(found.text_group))
+    base = int(pairs.max(initial=0)) + 1
+    keys = texts_of_groups[groups] * base + pairs
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts] // base, keys[starts] % base, np.add.reduceat(times, starts) if len(starts) else times
 
 
 def group_texts(found: Alignment, labels: list[str]) -> list[str]:
@@ -193,12 +194,12 @@ class PerfectHash:
 
 
 def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in runs of about ``BATCH_BYTES``."""
+    """The texts in runs of about ``BATCH_CHARS``."""
     part, size = [], 0
     for text in texts:
         part.append(text.as_py())
         size += len(part[-1] or "")
-        if size >= BATCH_BYTES:
+        if size >= BATCH_CHARS:
             yield part
             part, size = [], 0
     if part:
