@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import geo as geofn
 from ordermart.operators import geo as ops
-from ordermart.operators import learning, medians
+from ordermart.operators import learning, medians, nearest
 from ordermart.session import work_dir
 from ordermart.sinks import files
 from ordermart.sources.tables import read_raw
@@ -68,6 +68,12 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
                                   _t(spark, root, "geolocation"))
 
 
+def nearest_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The five sellers nearest to each buyer zip."""
+    centroids = files.materialize(zip_centroids(spark, root), "centroids")
+    return nearest.nearest_sellers(_t(spark, root, "customers"), _t(spark, root, "sellers"), centroids)
+
+
 def robust_zip_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Geometric median of each normalized prefix's points (repeats count again)."""
     pts = _t(spark, root, "geolocation").select(
@@ -145,3 +151,20 @@ SELECT c.customer_state, count(*) AS buyers,
 FROM shop_customers c LEFT JOIN (SELECT * FROM centroids WHERE latitude IS NOT NULL AND longitude IS NOT NULL) g
   ON {_zip5('c.customer_zip_code_prefix')} = g.zip5
 GROUP BY c.customer_state"""
+
+NEAREST_SELLERS_SQL = """
+WITH placed AS (
+  SELECT lpad(geolocation_zip_code_prefix, 5, '0') AS zip5, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM geolocation WHERE regexp_full_match(geolocation_zip_code_prefix, '[0-9]{1,5}') GROUP BY 1
+  HAVING avg(geolocation_lat) BETWEEN -90 AND 90 AND avg(geolocation_lng) BETWEEN -180 AND 180),
+shops AS (
+  SELECT seller_id, min(zip5) AS zip5 FROM sellers JOIN placed ON zip5 = lpad(seller_zip_code_prefix, 5, '0') GROUP BY seller_id),
+buyers AS (SELECT DISTINCT p.* FROM shop_customers JOIN placed p ON zip5 = lpad(customer_zip_code_prefix, 5, '0')),
+pairs AS (
+  SELECT b.zip5 AS customer_zip5, s.seller_id, s.zip5 AS seller_zip5,
+    2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(p.lat - b.lat) / 2), 2)
+      + cos(radians(b.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lng - b.lng) / 2), 2)))) AS distance_km
+  FROM buyers b, shops s JOIN placed p ON p.zip5 = s.zip5),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY customer_zip5 ORDER BY round(distance_km, 3), seller_id) AS INTEGER) AS seller_rank FROM pairs)
+SELECT customer_zip5, seller_rank, seller_id, seller_zip5, distance_km FROM ranked WHERE seller_rank <= 5"""

@@ -87,10 +87,8 @@ def partition_layout_readback(spark: SparkSession, root: str) -> DataFrame:
     """Rows per year=/month= folder of the stored order fact, recovered from the paths."""
     path = work_dir(spark, "fact_orders")
     write_order_fact(ops.order_fact_rows(*order_fact_inputs(spark, root)), path)
-    stored = spark.read.parquet(path)  # year and month come from the folder names
-    return (stored.groupBy(F.col("year").cast("int").alias("year"),
-                           F.col("month").cast("int").alias("month"))
-            .agg(F.count(F.lit(1)).alias("row_count")))
+    stored = read_order_fact(spark, path)  # year and month come from the folder names
+    return stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def item_fact_build(spark: SparkSession, root: str) -> DataFrame:

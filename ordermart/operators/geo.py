@@ -5,7 +5,9 @@ match). A centroid table has at most one row per five-digit prefix, so it is
 bounded by 100,000 rows whatever the data volume: joining it by broadcast is
 safe at any scale and avoids shuffling the large side. Centroids are plain
 means computed with partial aggregation, so a prefix holding a large share of
-all points is pre-reduced in every map task.
+all points is pre-reduced in every map task. Only when several snapshots are
+built together (``within`` names the columns that belong to every key then) is
+there no such bound, and Spark picks the join.
 """
 
 from __future__ import annotations
@@ -36,47 +38,47 @@ def zip_normalization(customers: DataFrame, sellers: DataFrame, geolocation: Dat
     return raw.select("raw_zip", geofn.zip5("raw_zip").alias("zip5"))
 
 
-def zip_centroids(geolocation: DataFrame) -> DataFrame:
+def zip_centroids(geolocation: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Mean latitude and longitude (each over its non-null values) and point count
     per normalized prefix; rows whose prefix does not normalize are dropped."""
-    points = geolocation.select(geofn.zip5("geolocation_zip_code_prefix").alias("zip5"),
+    points = geolocation.select(*within, geofn.zip5("geolocation_zip_code_prefix").alias("zip5"),
                                 "geolocation_lat", "geolocation_lng").where(F.col("zip5").isNotNull())
-    return points.groupBy("zip5").agg(
+    return points.groupBy(*within, "zip5").agg(
         F.avg("geolocation_lat").alias("latitude"),
         F.avg("geolocation_lng").alias("longitude"),
         F.count(F.lit(1)).alias("point_count"))
 
 
-def _located(entities: DataFrame, zip_col: str, centroids: DataFrame) -> DataFrame:
+def _located(entities: DataFrame, zip_col: str, centroids: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Attach centroid coordinates by normalized prefix; unknown prefixes get nulls.
 
-    The centroid side has at most 100,000 rows (one per five-digit prefix).
+    The centroids of one snapshot have at most 100,000 rows (one per five-digit prefix).
     """
-    coords = F.broadcast(centroids.select(F.col("zip5").alias("_zip5"), "latitude", "longitude"))
+    coords = centroids.select(*within, F.col("zip5").alias("_zip5"), "latitude", "longitude")
     keyed = entities.withColumn("_zip5", geofn.zip5(zip_col))
-    return keyed.join(coords, "_zip5", "left")
+    return keyed.join(coords if within else F.broadcast(coords), [*within, "_zip5"], "left")
 
 
-def customer_dimension(customers: DataFrame, centroids: DataFrame) -> DataFrame:
+def customer_dimension(customers: DataFrame, centroids: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct buyer records with padded prefix and the centroid of their prefix."""
-    located = _located(customers, "customer_zip_code_prefix", centroids)
+    located = _located(customers, "customer_zip_code_prefix", centroids, within)
     return located.select(
-        "customer_id", "customer_unique_id",
+        *within, "customer_id", "customer_unique_id",
         F.coalesce(F.col("_zip5"), F.col("customer_zip_code_prefix")).alias("customer_zip_code_prefix"),
         "customer_city", "customer_state", "latitude", "longitude").distinct()
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
+def product_dimension(products: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct product records over the six dimension columns (nulls kept)."""
-    return products.select("product_id", "product_category_name", "product_weight_g",
+    return products.select(*within, "product_id", "product_category_name", "product_weight_g",
                            "product_length_cm", "product_height_cm", "product_width_cm").distinct()
 
 
-def seller_dimension(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+def seller_dimension(sellers: DataFrame, centroids: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Distinct seller records with padded prefix and the centroid of their prefix."""
-    located = _located(sellers, "seller_zip_code_prefix", centroids)
+    located = _located(sellers, "seller_zip_code_prefix", centroids, within)
     return located.select(
-        "seller_id",
+        *within, "seller_id",
         F.coalesce(F.col("_zip5"), F.col("seller_zip_code_prefix")).alias("seller_zip_code_prefix"),
         "seller_city", "seller_state", "latitude", "longitude").distinct()
 

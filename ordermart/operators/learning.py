@@ -1,5 +1,5 @@
-"""Models trained with Spark MLlib: delivery-zone clustering and a comment
-sentiment classifier learned from star ratings."""
+"""Models trained with Spark MLlib: delivery-zone clustering, a comment
+sentiment classifier learned from star ratings, and the risk of a late delivery."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import text as textfn
 from ordermart.session import work_dir
+from ordermart.sinks.files import materialize
 
 
 def delivery_zones(points: DataFrame, key: str, k: int = 8, seed: int = 7,
@@ -26,7 +27,9 @@ def delivery_zones(points: DataFrame, key: str, k: int = 8, seed: int = 7,
     """
     pts = points.select(key, "latitude", "longitude")
     n = pts.count()
-    k = max(1, min(k, n))
+    if n < 2:  # k-means wants two zones at least
+        return pts.select(key, F.lit(0).alias("zone"), F.col("latitude").alias("center_lat"), F.col("longitude").alias("center_lng"))
+    k = min(k, n)
     features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="zone").fit(features)
@@ -54,13 +57,18 @@ def train_sentiment_classifier(train: DataFrame, text_col: str, label_col: str,
     tf2 = HashingTF(inputCol="_bigrams", outputCol="_tf2", numFeatures=num_features, binary=True)
     assemble = VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol=label_col, maxIter=max_iter, regParam=0.01)
-    model = Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, lr]).fit(train)
-    # A fitted logistic model keeps its training summary, which holds the
-    # session; once the session has gathered metrics with Observation the
-    # session cannot be serialized into tasks. Storing the model in the shared
-    # folder and loading it back keeps only what prediction needs.
-    path = work_dir(train.sparkSession, "sentiment_model")
-    model.write().overwrite().save(path)
+    return _fit(Pipeline(stages=[tokens, bigrams, tf1, tf2, assemble, lr]), train, "sentiment_model")
+
+
+def _fit(pipeline: Pipeline, train: DataFrame, name: str) -> PipelineModel:
+    """Fit a pipeline, and store the model in the shared folder and load it back.
+
+    A fitted logistic model keeps its training summary, which holds the session;
+    once the session has gathered metrics with Observation it cannot be
+    serialized into tasks. The stored copy has only what prediction needs.
+    """
+    path = work_dir(train.sparkSession, name)
+    pipeline.fit(train).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -75,9 +83,60 @@ def review_sentiment_model(reviews: DataFrame, test_suffixes: str = "0123") -> D
             .withColumn("_y", (F.col("review_score") >= 4).cast("double")))
     is_test = F.substring(F.col("review_id"), -1, 1).isin(list(test_suffixes))
     train, test = rows.where(~is_test), rows.where(is_test)
+    lowest, highest = train.agg(F.min("_y"), F.max("_y")).first()
+    if lowest == highest:  # nothing to tell apart: every comment gets the only label known, if any
+        only = 0.5 if highest is None else highest
+        return test.select("review_id", "order_id", "label", F.lit("positive" if only >= 0.5 else "negative").alias("predicted"),
+                           F.lit(only).alias("probability"))
     model = train_sentiment_classifier(train, comment, "_y")
     scored = model.transform(test)
     p = vector_to_array(F.col("probability")).getItem(1)
     return scored.select("review_id", "order_id", "label",
                          F.when(p >= 0.5, "positive").otherwise("negative").alias("predicted"),
                          p.alias("probability"))
+
+
+def purchase_features(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What is known of each order at its purchase, beside whether it came late.
+
+    ``promised_days`` until the estimate, ``traits`` (buyer and seller states),
+    ``lines``, ``price`` and ``freight``. Orders without buyer or lines have
+    fewer traits and zeros. Of several buyer or seller records the smallest
+    state counts.
+    """
+    buyers = customers.groupBy("customer_id").agg(F.min("customer_state").alias("buyer_state"))
+    # Stored, so that Spark can split the lines of a hot seller in the join.
+    located = materialize(sellers.groupBy("seller_id").agg(F.min("seller_state").alias("seller_state")), "seller-states")
+    baskets = items.join(located, "seller_id", "left").groupBy("order_id").agg(
+        F.collect_set(F.concat(F.lit("from "), "seller_state")).alias("origins"), F.count("*").alias("lines"),
+        F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
+    known = (clean.where("order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL")
+             .join(buyers, "customer_id", "left").join(baskets, "order_id", "left"))
+    destination = F.array_compact(F.array(F.concat(F.lit("to "), "buyer_state")))
+    return known.select(
+        "order_id", "order_purchase_timestamp", F.when(F.col("delivery_delay_days").isNotNull(), F.col("is_delayed")).alias("was_late"),
+        F.datediff("order_estimated_delivery_date", "order_purchase_timestamp").cast("double").alias("promised_days"),
+        F.concat(destination, F.coalesce("origins", F.array().cast("array<string>"))).alias("traits"),
+        *[F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))).alias(c) for c in ("lines", "price", "freight")])
+
+
+def late_delivery_risk(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
+                       test_from: str = "2018-04-01") -> DataFrame:
+    """``order_id``, ``late_risk`` and ``was_late`` (null if not delivered) of every order purchased since ``test_from``.
+
+    A logistic regression learns from the delivered orders purchased before that
+    day; of an order itself it reads only what is known at the purchase. If all
+    earlier orders fared alike, or there are none, every risk is their share of late ones, or 0.
+    """
+    orders = materialize(purchase_features(clean, customers, items, sellers), "purchase-features")
+    is_test = F.col("order_purchase_timestamp") >= F.lit(test_from).cast("timestamp")
+    train = orders.where(~is_test & F.col("was_late").isNotNull()).withColumn("late", F.col("was_late").cast("double"))
+    test = orders.where(is_test)
+    least, most = train.agg(F.min("late"), F.max("late")).first()
+    if least == most:
+        return test.select("order_id", F.lit(most or 0.0).alias("late_risk"), "was_late")
+    traits = HashingTF(inputCol="traits", outputCol="places", numFeatures=1 << 8, binary=True)
+    together = VectorAssembler(inputCols=["promised_days", "lines", "price", "freight", "places"], outputCol="features")
+    regression = LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.003, elasticNetParam=0.5)
+    scored = _fit(Pipeline(stages=[traits, together, regression]), train, "late-delivery-model").transform(test)
+    return scored.select("order_id", vector_to_array("probability")[1].alias("late_risk"), "was_late")

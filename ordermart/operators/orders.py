@@ -1,7 +1,9 @@
 """Order cleaning, order-level rollups and the stored order fact.
 
 Every builder here is a pure function from DataFrames to a DataFrame; none
-runs an action. Keys are compared exactly as stored.
+runs an action. Keys are compared exactly as stored. Extracts of several
+snapshots can be built together: ``within`` names the columns, such as the
+snapshot's id, that belong to every key then.
 
 Shuffle plan of the order fact: deduplication, item totals and payment totals
 all aggregate on ``order_id`` with map-side partial aggregation, so the three
@@ -42,7 +44,7 @@ def _survivor_key(cols: list[str], first: Column) -> Column:
     return F.struct(*fields)
 
 
-def dedup_by_key(df: DataFrame, key: str, prefer: Column | None = None) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: str, prefer: Column | None = None, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key``: the row with the smallest ``prefer`` flag (false first),
     then the smallest values column by column in table order, nulls last.
 
@@ -51,16 +53,16 @@ def dedup_by_key(df: DataFrame, key: str, prefer: Column | None = None) -> DataF
     group in one task) and the survivor is the same on every run. Exact copies
     collapse to one row; a null key forms one group.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c != key and c not in within]
     prefer = F.lit(False) if prefer is None else prefer
-    best = df.groupBy(key).agg(F.min(_survivor_key(others, prefer)).alias("_best"))
-    return best.select(F.col(key), *[F.col("_best").getField(c).alias(c) for c in others])
+    best = df.groupBy(*within, key).agg(F.min(_survivor_key(others, prefer)).alias("_best"))
+    return best.select(*within, key, *[F.col("_best").getField(c).alias(c) for c in others])
 
 
-def dedup_orders(orders: DataFrame) -> DataFrame:
+def dedup_orders(orders: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per order id of the raw extract, preferring a row with a known status."""
-    raw = orders.select(*RAW_ORDER_COLUMNS)
-    return dedup_by_key(raw, "order_id", prefer=F.col("order_status").isNull())
+    raw = orders.select(*within, *RAW_ORDER_COLUMNS)
+    return dedup_by_key(raw, "order_id", prefer=F.col("order_status").isNull(), within=within)
 
 
 def parse_order_times(orders: DataFrame) -> DataFrame:
@@ -68,20 +70,20 @@ def parse_order_times(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", *[times.parse_time(c).alias(c) for c in TIME_COLUMNS])
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Deduplicate, then drop null statuses, parse times and derive delivery measures.
 
     Dedup runs first, so an order whose surviving copy has a null status is lost
     only when all its copies have one. Rows with a null purchase time stay.
     """
-    deduped = dedup_orders(orders).where(F.col("order_status").isNotNull())
+    deduped = dedup_orders(orders, within).where(F.col("order_status").isNotNull())
     local = {c: times.parse_local_time(c) for c in CLEAN_TIME_COLUMNS}
-    with_times = deduped.select("order_id", "customer_id", "order_status",
+    with_times = deduped.select(*within, "order_id", "customer_id", "order_status",
                                 *[local[c].alias(c) for c in CLEAN_TIME_COLUMNS])
     days = times.calendar_days("order_delivered_customer_date", "order_purchase_timestamp")
     delay = times.calendar_days("order_delivered_customer_date", "order_estimated_delivery_date")
     return with_times.select(
-        "order_id", "customer_id", "order_status",
+        *within, "order_id", "customer_id", "order_status",
         *[F.col(c).cast("timestamp").alias(c) for c in CLEAN_TIME_COLUMNS],
         days.alias("days_to_deliver"),
         delay.alias("delivery_delay_days"),
@@ -94,19 +96,19 @@ def delivery_measures(clean: DataFrame) -> DataFrame:
     return clean.select("order_id", "days_to_deliver", "delivery_delay_days", "is_delayed")
 
 
-def payment_totals(payments: DataFrame) -> DataFrame:
+def payment_totals(payments: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per order id: sum of values, payment rows (repeats and null values count)
     and the largest installment count."""
-    return payments.groupBy("order_id").agg(
+    return payments.groupBy(*within, "order_id").agg(
         F.sum("payment_value").cast("double").alias("total_payment"),
         F.count(F.lit(1)).alias("payment_count"),
         F.max("payment_installments").cast("int").alias("max_installments"),
     )
 
 
-def item_totals(items: DataFrame) -> DataFrame:
+def item_totals(items: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Per order id: line count, price and freight sums and their sum (null if either is)."""
-    agg = items.groupBy("order_id").agg(
+    agg = items.groupBy(*within, "order_id").agg(
         F.count(F.lit(1)).alias("total_items"),
         F.sum("price").cast("double").alias("total_price"),
         F.sum("freight_value").cast("double").alias("total_freight"),
@@ -114,14 +116,14 @@ def item_totals(items: DataFrame) -> DataFrame:
     return agg.withColumn("total_order_value", F.col("total_price") + F.col("total_freight"))
 
 
-def attach_totals(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def attach_totals(orders: DataFrame, items: DataFrame, payments: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Orders with item and payment totals, each aggregated before its join so
     that items and payments cannot multiply each other. Totals of unknown
     orders are dropped; missing totals are zero-filled, except ``payment_count``
     and ``max_installments`` which stay null."""
     joined = (orders
-              .join(item_totals(items), "order_id", "left")
-              .join(payment_totals(payments), "order_id", "left"))
+              .join(item_totals(items, within), [*within, "order_id"], "left")
+              .join(payment_totals(payments, within), [*within, "order_id"], "left"))
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(joined.schema[c].dataType))
                                for c in ZERO_FILLED})
 
@@ -132,11 +134,11 @@ def order_rollup(clean: DataFrame, items: DataFrame, payments: DataFrame) -> Dat
     return rolled.select("order_id", *ITEM_TOTAL_COLUMNS, *PAYMENT_TOTAL_COLUMNS)
 
 
-def attach_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def attach_buyers(orders: DataFrame, customers: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Left join of buyer rows on customer_id: every matching buyer row gives its
     own row (buyers are not deduplicated); orders without a buyer keep nulls."""
-    buyers = customers.select("customer_id", *BUYER_COLUMNS)
-    return orders.join(buyers, "customer_id", "left")
+    buyers = customers.select(*within, "customer_id", *BUYER_COLUMNS)
+    return orders.join(buyers, [*within, "customer_id"], "left")
 
 
 def order_customer_join(clean: DataFrame, customers: DataFrame) -> DataFrame:
@@ -153,11 +155,11 @@ FACT_COLUMNS = (
 
 
 def order_fact_rows(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                    payments: DataFrame) -> DataFrame:
+                    payments: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The order fact before the purchase-time filter (one row per order and buyer row)."""
-    clean = clean_orders(orders)
-    rolled = attach_totals(clean, items, payments)
-    return attach_buyers(rolled, customers).select(*FACT_COLUMNS)
+    clean = clean_orders(orders, within)
+    rolled = attach_totals(clean, items, payments, within)
+    return attach_buyers(rolled, customers, within).select(*within, *FACT_COLUMNS)
 
 
 def stored_order_fact(fact_rows: DataFrame) -> DataFrame:
@@ -168,9 +170,9 @@ def stored_order_fact(fact_rows: DataFrame) -> DataFrame:
 
 
 def build_order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame,
-                     payments: DataFrame) -> DataFrame:
+                     payments: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """The stored form of the order fact (rows with a purchase time, plus year and month)."""
-    return stored_order_fact(order_fact_rows(orders, customers, items, payments))
+    return stored_order_fact(order_fact_rows(orders, customers, items, payments, within))
 
 
 ITEM_FACT_ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp", "days_to_deliver",

@@ -12,6 +12,7 @@ over Arrow batches and turns its failures into ``error`` rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -73,15 +74,15 @@ def _null_scores() -> list[Column]:
             F.lit(None).cast("string").alias("ai_topics")]
 
 
-def _scored(reviews: DataFrame, result: Column) -> DataFrame:
+def _scored(reviews: DataFrame, result: Column, within: tuple[str, ...] = ()) -> DataFrame:
     """Fact columns of rows scored into the sentiment struct ``result``.
 
     The generator computes the struct once per row; its three fields would
     otherwise each carry the whole scoring expression.
     """
     once = F.inline(F.array(F.struct(result.alias("_result"))))
-    return reviews.select(*KEY_COLUMNS, COMMENT, once).select(
-        *KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(F.col("_result")))
+    return reviews.select(*within, *KEY_COLUMNS, COMMENT, once).select(
+        *within, *KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(F.col("_result")))
 
 
 def lexicon_scores(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON) -> DataFrame:
@@ -90,18 +91,19 @@ def lexicon_scores(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXI
 
 
 def review_fact(reviews: DataFrame, lexicon: sent.Lexicon = sent.DEFAULT_LEXICON,
-                scorer: Callable[[str], str] | None = None, concurrency: int = 1) -> DataFrame:
+                scorer: Callable[[str], str] | None = None, concurrency: int = 1, within: tuple[str, ...] = ()) -> DataFrame:
     """Every review row: usable comments scored, the rest with null comment and scores.
 
     With ``scorer`` (see :func:`scorer_column`) the usable comments go to it
     instead of the keyword heuristic. One scan and one projection, no union.
+    Columns named in ``within``, such as a snapshot's id, are kept.
     """
-    usable_only = reviews.select(*KEY_COLUMNS, F.when(textfn.is_usable(COMMENT), F.col(COMMENT)).alias(COMMENT))
+    usable_only = reviews.select(*within, *KEY_COLUMNS, F.when(textfn.is_usable(COMMENT), F.col(COMMENT)).alias(COMMENT))
     if scorer is None:
-        return _scored(usable_only, F.when(F.col(COMMENT).isNotNull(), sent.lexicon_struct(F.col(COMMENT), lexicon)))
+        return _scored(usable_only, F.when(F.col(COMMENT).isNotNull(), sent.lexicon_struct(F.col(COMMENT), lexicon)), within)
     ship_package(reviews.sparkSession)
     replied = usable_only.withColumn("_reply", scorer_column(scorer, F.col(COMMENT), concurrency))
-    return replied.select(*KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(sent.parse_json(F.col("_reply"))))
+    return replied.select(*within, *KEY_COLUMNS, COMMENT, *sent.flatten_sentiment(sent.parse_json(F.col("_reply"))))
 
 
 def rescore_changed(reviews: DataFrame, stored: DataFrame, **scoring) -> DataFrame:
@@ -206,12 +208,14 @@ def sampled_lexicon_scores(reviews: DataFrame, fraction: float = 0.1, seed: int
 # --- caller-supplied scorers -------------------------------------------------
 
 ERROR_JSON = json.dumps(sent.ERROR_DEFAULT)
+LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 
 def scorer_column(scorer: Callable[[str | None], str], text: Column, concurrency: int = 1) -> Column:
     """Run a Python ``text -> JSON text`` scorer over Arrow batches.
 
-    A row whose call raises gets the error reply (error, 0.0, no topics), so one
+    A row whose call raises gets the error reply (error, 0.0, no topics), and a
+    reply that is no text, or text that UTF-8 cannot hold, counts as null, so one
     bad row cannot fail the job; null text gives a null reply without a call.
     The function counts as not deterministic, so that Spark calls it once per
     row even if the answer is filtered on. Spark may retry a task, so the scorer may be
@@ -223,9 +227,10 @@ def scorer_column(scorer: Callable[[str | None], str], text: Column, concurrency
         if value is None:
             return None
         try:
-            return scorer(value)
+            reply = scorer(value)
         except Exception:
             return ERROR_JSON
+        return reply if isinstance(reply, str) and not LONE_SURROGATE.search(reply) else None
 
     def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         if concurrency <= 1:

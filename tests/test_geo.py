@@ -11,7 +11,7 @@ from ordermart.operators import geo as ops
 from ordermart.operators import medians
 
 CASES = ["zip_normalization", "zip_centroids", "customer_dimension_build", "product_dimension_build",
-         "seller_dimension_build", "geo_outlier_points", "buyer_geo_coverage"]
+         "seller_dimension_build", "geo_outlier_points", "buyer_geo_coverage", "nearest_sellers"]
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -7,8 +7,10 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart import schemas
 from ordermart.functions import geo, times
 from ordermart.operators import reviews
+from ordermart.plans import erasure
 from ordermart.session import work_dir
 from ordermart.sinks import files
 from ordermart.sources import archives
@@ -111,3 +113,47 @@ def test_reviews_are_split_once_and_scored_once(spark, sf01):
     assert physical_plan(reviews.review_fact(table)).count("regexp_extract_all") == 1
     scored = reviews.review_fact(table, scorer=lambda comment: '{"sentiment": "neutral"}').where("ai_sentiment = 'neutral'")
     assert physical_plan(scored).count("ArrowEvalPython") == 1
+
+
+def test_an_erasure_that_was_stopped_is_completed_by_running_again(spark, monkeypatch):
+    out = work_dir(spark, "test-erasure")
+    months = F.col("id") % 3 + 1
+    persons = F.when(F.col("id") % 7 > 0, F.concat(F.lit("p"), F.col("id") % 7))
+    ids = {"order_id": F.concat(F.lit("o"), "id"), "customer_id": F.concat(F.lit("c"), "id"), "customer_unique_id": persons,
+           "year": F.lit(2018), "month": months}
+
+    def table(name):
+        schema = schemas.OUTPUT_TABLES[name]
+        return spark.range(42).select(*[ids.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+
+    def stored(name):
+        return spark.read.schema(schemas.OUTPUT_TABLES[name]).parquet(f"{out}/{name}")
+
+    files.write_partitioned(table("fact_orders"), f"{out}/fact_orders")
+    for name in ("dim_customers", "fact_reviews"):
+        files.overwrite_parquet(table(name), f"{out}/{name}")
+    orders, customers = (spark.range(42).select(*[ids[c].alias(c) for c in columns])
+                         for columns in (("order_id", "customer_id"), ("customer_id", "customer_unique_id")))
+    listed = spark.createDataFrame([("p1",), ("p1",), ("nobody",), (None,)], "customer_unique_id string")
+
+    write, calls = files.write_partitioned, []
+
+    def stopped(new, path, *args, **kwargs):
+        calls.append(path)
+        write(new.limit(1), path, *args, **kwargs)
+        raise OSError("stopped after the old rows were deleted")
+
+    monkeypatch.setattr(files, "write_partitioned", stopped)
+    with pytest.raises(OSError):
+        erasure.erase_persons(listed, orders, customers, out)
+    monkeypatch.setattr(files, "write_partitioned", write)
+    assert calls and stored("dim_customers").count() == 36 and stored("fact_reviews").count() == 42
+
+    for erased_reviews in (6, 0):
+        report = {r["table_name"]: r for r in erasure.erase_persons(listed, orders, customers, out).collect()}
+        assert {n: r["rows_after"] for n, r in report.items()} == dict.fromkeys(report, 36)
+        assert report["fact_reviews"]["rows_erased"] == erased_reviews
+    kept = {f"o{i}" for i in range(42) if i % 7 != 1}
+    for name in ("fact_orders", "fact_reviews"):
+        assert {r["order_id"] for r in stored(name).collect()} == kept
+    assert {(r["order_id"], r["month"]) for r in stored("fact_orders").collect()} == {(o, int(o[1:]) % 3 + 1) for o in kept}

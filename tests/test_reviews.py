@@ -155,3 +155,12 @@ def test_sentiment_model_accuracy_on_held_out_rows(spark, data_root, sf):
     assert all(0.0 <= r.probability <= 1.0 for r in out)
     accuracy = sum(r.label == r.predicted for r in out) / len(out)
     assert accuracy >= 0.85, accuracy
+
+
+def test_replies_that_are_no_storable_text_give_null_scores(spark):
+    replies = {"dict": {"sentiment": "positive"}, "number": 5, "none": None, "surrogate": '{"sentiment": "\ud800"}', "bytes": b"{}",
+               "good": '{"sentiment": "positive", "score": 1, "topics": []}'}
+    comments = [(name, name, 5, f"{name} is a made-up comment of some length") for name in replies]
+    table = spark.createDataFrame(comments, "review_id string, order_id string, review_score int, review_comment_message string")
+    for scored in (ops.review_fact(table, scorer=lambda c: replies[c.split()[0]]), ops.apply_scorer(table, lambda c: replies[c.split()[0]])):
+        assert {r["review_id"]: r["ai_sentiment"] for r in scored.collect()} == dict.fromkeys(replies) | {"good": "positive"}
