@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_matches_sql
 from ordermart import schemas
 from ordermart.jobs import streams as jobs
-from ordermart.streaming import aggregates, changelog
+from ordermart.streaming import aggregates, changelog, unpaid
 
 CASES = ["orders_stream_dedup", "payments_stream_totals", "centroids_stream", "items_stream_seller_totals",
          "order_volume_windows_stream", "reviews_stream_scoring"]
@@ -77,3 +78,30 @@ def test_many_batches_and_a_retried_one_give_one_row_per_key(spark, odd):
     result = changelog.latest_by_key(spark, f"{base}/table", ["order_id"], schema)
     assert result.count() == result.select("order_id").distinct().count()
     assert_matches_sql(result, odd, jobs.PAYMENTS_STREAM_TOTALS_SQL)
+
+
+def test_unpaid_orders_are_reported_once_when_due_also_after_a_restart(spark, tmp_path):
+    def at(hours):
+        return dt.datetime(2018, 1, 1) + dt.timedelta(hours=hours)
+
+    schemas_ = {"orders": "order_id string, order_purchase_timestamp timestamp", "payments": "order_id string, paid_at timestamp"}
+
+    def arrive(name, *rows):
+        spark.createDataFrame([(o, at(h)) for o, h in rows], schemas_[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+
+    def reported():
+        streams = [spark.readStream.schema(s).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/{n}") for n, s in schemas_.items()]
+        overdue = unpaid.overdue_orders(*streams)
+        changelog.run_append(overdue, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        return sorted((r["order_id"], r["payment_due"]) for r in spark.read.schema(overdue.schema).parquet(f"{tmp_path}/sink").collect())
+
+    arrive("payments", ("early", 0), ("paid", 5), ("paid", 5))
+    arrive("orders", ("late", 1), ("paid", 2), ("early", 3), ("exact", 4), ("never", 60))
+    assert reported() == []
+    arrive("payments", ("paid", 6), ("exact", 52), ("late", 70), (None, 80))
+    arrive("orders", (None, 80))
+    assert reported() == [("late", at(49))]
+    assert reported() == [("late", at(49))]
+    arrive("payments", ("late", 200), ("never", 200))
+    arrive("orders", ("last", 200))
+    assert reported() == [("late", at(49)), ("never", at(108))]
