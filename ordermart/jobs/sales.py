@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -178,6 +179,18 @@ _F = order_jobs.FACT_CTE
 _G = geo_jobs.CENTROIDS_CTE
 _z = geo_jobs._zip5
 
+
+def payments_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the money that buyers paid belongs to each seller, per payment type."""
+    return sales.payments_by_seller(_clean(spark, root), _t(spark, root, "order_items"), _t(spark, root, "payments"))
+
+
+def raw_extract_profile(spark: SparkSession, root: str) -> DataFrame:
+    """A profile of every column of the eight raw extracts."""
+    profiles = [audit.column_profile(_t(spark, root, name), table) for name, (table, _member, _schema) in schemas.RAW_INPUTS.items()]
+    return functools.reduce(DataFrame.unionByName, profiles)
+
+
 MONTHLY_REVENUE_BY_STATE_SQL = "WITH" + _F + """
 SELECT year, month, customer_state, count(DISTINCT order_id) AS orders, sum(total_order_value) AS order_value,
        sum(total_payment) AS payments, count(DISTINCT order_id) FILTER (WHERE is_delayed) AS delayed_orders
@@ -483,3 +496,29 @@ s AS (SELECT * FROM a WINDOW w AS (PARTITION BY person ORDER BY ts)
       QUALIFY row_number() OVER w = 1 OR zip5 IS DISTINCT FROM lag(zip5) OVER w OR state IS DISTINCT FROM lag(state) OVER w)
 SELECT person AS customer_unique_id, zip5, state AS customer_state, ts AS valid_from,
        lead(ts) OVER (PARTITION BY person ORDER BY ts) AS valid_to FROM s"""
+
+PAYMENTS_BY_SELLER_SQL = "WITH" + order_jobs.CLEAN_ORDERS_CTE + """,
+lines AS (SELECT order_id, seller_id, coalesce(price, 0) + coalesce(freight_value, 0) AS worth FROM order_items),
+shares AS (
+  SELECT order_id, seller_id,
+    CASE WHEN sum(worth) OVER o <> 0 THEN worth / sum(worth) OVER o ELSE 1.0 / count(*) OVER o END AS share
+  FROM lines WINDOW o AS (PARTITION BY order_id))
+SELECT s.seller_id, p.payment_type, count(DISTINCT p.order_id) AS orders,
+  sum(coalesce(p.payment_value, 0) * coalesce(s.share, 1)) AS amount
+FROM order_payments p JOIN clean USING (order_id) LEFT JOIN shares s ON s.order_id = p.order_id
+GROUP BY s.seller_id, p.payment_type"""
+
+
+def _profile_sql(table: str, column: str, is_text: bool) -> str:
+    value = f'"{column}"'
+    lengths = f"min(length({value}))::INTEGER, max(length({value}))::INTEGER" if is_text else "NULL::INTEGER, NULL::INTEGER"
+    extremes = "NULL::DOUBLE, NULL::DOUBLE" if is_text else f"min({value})::DOUBLE, max({value})::DOUBLE"
+    blanks = f"count(*) FILTER (rtrim({value}, ' ') = '')" if is_text else "0::BIGINT"
+    top = f"coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {table} WHERE {value} IS NOT NULL GROUP BY {value})), 0)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, count(*) - count({value}) AS null_count, "
+            f"{blanks} AS blank_count, count(DISTINCT {value}) AS distinct_count, {top} AS top_count, {extremes}, {lengths} FROM {table}")
+
+
+RAW_EXTRACT_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(table, field.name, field.dataType.typeName() == "string")
+    for table, _member, schema in schemas.RAW_INPUTS.values() for field in schema)

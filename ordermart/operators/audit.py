@@ -1,9 +1,10 @@
-"""Data-quality audits of the raw extracts: duplicates, orphans and row counts."""
+"""Data-quality audits of the raw extracts: duplicates, orphans, row counts and column profiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ordermart.operators.orders import RAW_ORDER_COLUMNS
 
@@ -56,3 +57,29 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: rows, nulls, blank texts, distinct and most frequent values, extremes and text lengths.
+
+    All columns are counted together: their values are dealt as (column, value)
+    pairs, which are counted in every task before they move. Texts compare
+    exactly; NaN equals itself and is the largest number.
+    """
+    columns = [(f.name, isinstance(f.dataType, StringType)) for f in table.schema]
+    values = table.select(F.inline(F.array(*[F.struct(
+        F.lit(column).alias("column_name"), (F.col(f"`{column}`") if is_text else F.lit(None)).cast("string").alias("text"),
+        (F.lit(None) if is_text else F.col(f"`{column}`")).cast("double").alias("number")) for column, is_text in columns])))
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
+    counted = values.groupBy("column_name", "text", "number").agg(F.count("*").alias("n"))
+    profile = counted.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~known, F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.rtrim("text") == "", F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count_if(known).alias("distinct_count"), F.max(F.when(known, F.col("n")).otherwise(0)).alias("top_count"),
+        F.min("number").alias("min_value"), F.max("number").alias("max_value"),
+        F.min(F.length("text")).alias("min_length"), F.max(F.length("text")).alias("max_length"))
+    every = table.sparkSession.createDataFrame([(name, c) for c in table.columns], "table_name string, column_name string")
+    joined = every.join(profile, "column_name", "left")
+    counts = ("row_count", "null_count", "blank_count", "distinct_count", "top_count")
+    return joined.select("table_name", "column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                         "min_value", "max_value", "min_length", "max_length")

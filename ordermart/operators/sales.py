@@ -437,3 +437,23 @@ def repeat_purchase_interval(clean: DataFrame, customers: DataFrame) -> DataFram
     return gaps.join(states, "customer_unique_id").groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("intervals"), F.count_distinct("customer_unique_id").alias("persons"),
         F.avg("gap_days").alias("avg_gap_days"), F.max("gap_days").alias("max_gap_days"))
+
+
+def payments_by_seller(clean: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders and money per seller and payment type: each payment is divided among the sellers of its order.
+
+    Shares follow price plus freight of their lines, or the number of lines where
+    these add up to nothing. Payments of orders without lines go to a null
+    seller, so the amounts add up to all that was paid. Lines and payments are
+    each summed up per order before they meet.
+    """
+    worth = F.coalesce("price", F.lit(0.0)) + F.coalesce("freight_value", F.lit(0.0))
+    baskets = items.groupBy("order_id", "seller_id").agg(F.sum(worth).alias("worth"), F.count("*").alias("lines"))
+    totals = baskets.groupBy("order_id").agg(F.sum("worth").alias("all_worth"), F.sum("lines").alias("all_lines"))
+    shares = baskets.join(totals, "order_id").select(
+        "order_id", "seller_id",
+        F.when(F.col("all_worth") != 0, F.col("worth") / F.col("all_worth")).otherwise(F.col("lines") / F.col("all_lines")).alias("share"))
+    paid = (payments.groupBy("order_id", "payment_type").agg(F.sum(F.coalesce("payment_value", F.lit(0.0))).alias("paid"))
+            .join(clean.select("order_id"), "order_id"))
+    return paid.join(shares, "order_id", "left").groupBy("seller_id", "payment_type").agg(
+        F.count("*").alias("orders"), F.sum(F.col("paid") * F.coalesce("share", F.lit(1.0))).alias("amount"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -109,21 +110,24 @@ def _mark_ready(spark: SparkSession, path: str, ready: bool) -> None:
     marks.coalesce(1).write.mode("overwrite").parquet(f"{path}-next-ready")
 
 
-def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition_cols: tuple[str, ...],
+                       arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace whole partitions of a stored table so that a stop at any point loses no row.
 
     ``rows`` are all rows of the ``touched`` partitions from now on; both may be
     computed from the table itself. Spark deletes a partition before it moves
     the new files in, so the rows are first stored beside the table. The list of
     partitions, one small file written last, says that this copy is complete.
+    ``arrange`` may deal the rows over the tasks that write the files.
     """
     rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_pending")
     touched.select(*partition_cols).distinct().coalesce(1).write.mode("overwrite").parquet(
         f"{path.rstrip('/')}/_pending_partitions")
-    finish_replacement(rows.sparkSession, path, rows.schema, partition_cols)
+    finish_replacement(rows.sparkSession, path, rows.schema, partition_cols, arrange)
 
 
-def finish_replacement(spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...]) -> None:
+def finish_replacement(spark: SparkSession, path: str, schema: StructType, partition_cols: tuple[str, ...],
+                       arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Carry out a replacement that is stored but not finished; does nothing if there is none.
 
     Call this before reading a table that is to be changed.
@@ -137,7 +141,7 @@ def finish_replacement(spark: SparkSession, path: str, schema: StructType, parti
     if not touched:
         return
     rows = spark.read.schema(schema).parquet(f"{path.rstrip('/')}/_pending")
-    write_partitioned(rows, path, partition_cols, dynamic=True)
+    write_partitioned(arrange(rows) if arrange else rows, path, partition_cols, dynamic=True, rebalance=arrange is None)
     filled = {tuple(r) for r in rows.select(*partition_cols).distinct().collect()}
     _empty_partitions(spark, path, schema, partition_cols, [t for t in touched if t not in filled])
     spark.createDataFrame([], list_schema).write.mode("overwrite").parquet(listed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermart import schemas
 from ordermart.functions import geo, times
 from ordermart.operators import reviews
-from ordermart.plans import erasure
+from ordermart.plans import compaction, erasure
 from ordermart.session import work_dir
 from ordermart.sinks import files
 from ordermart.sources import archives
@@ -157,3 +157,33 @@ def test_an_erasure_that_was_stopped_is_completed_by_running_again(spark, monkey
     for name in ("fact_orders", "fact_reviews"):
         assert {r["order_id"] for r in stored(name).collect()} == kept
     assert {(r["order_id"], r["month"]) for r in stored("fact_orders").collect()} == {(o, int(o[1:]) % 3 + 1) for o in kept}
+
+
+def test_compaction_changes_files_but_no_row_and_completes_after_a_stop(spark, monkeypatch):
+    path = work_dir(spark, "test-compaction")
+    values = {"order_id": F.concat(F.lit("o"), F.col("id") % 50), "year": F.lit(2018), "month": F.when(F.col("id") < 70, 1).otherwise(2)}
+    fact = spark.range(100).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.FACT_ORDERS])
+    fact.where("month = 1").repartition(7).write.partitionBy("year", "month").parquet(path)
+    fact.where("month = 2").coalesce(1).write.mode("append").partitionBy("year", "month").parquet(path)
+
+    def stored():
+        table = spark.read.schema(schemas.FACT_ORDERS).parquet(path)
+        return sorted((r["order_id"], r["month"]) for r in table.collect()), {r["f"] for r in table.select("_metadata.file_path").toDF("f").collect()}
+
+    rows, old_files = stored()
+    write = files.write_partitioned
+
+    def stopped(new, target, *args, **kwargs):
+        write(new.limit(1), target, *args, **kwargs)
+        raise OSError("stopped after the old rows were deleted")
+
+    monkeypatch.setattr(files, "write_partitioned", stopped)
+    with pytest.raises(OSError):
+        compaction.compact_order_fact(spark, path, 30)
+    monkeypatch.setattr(files, "write_partitioned", write)
+    report = {r["month"]: (r["files_after"], r["row_count"]) for r in compaction.compact_order_fact(spark, path, 30).collect()}
+    assert report == {1: (3, 70), 2: (1, 30)}
+    kept, new_files = stored()
+    assert kept == rows and len(new_files) == 4 and len(new_files & old_files) == 1
+    compaction.compact_order_fact(spark, path, 30).collect()
+    assert stored() == (rows, new_files)
