@@ -3,7 +3,8 @@
 Lines, paragraphs and stretches inside these are normalised and compared with
 templates by the Dice coefficient of their word pairs. The coefficient cannot
 reach the threshold unless most of a template's pairs occur, so few templates are
-compared with any one text.
+compared with any one text. A notice must also name the template's version and
+must not be negated, which word pairs alone hardly show.
 """
 
 from __future__ import annotations
@@ -85,6 +86,22 @@ NOTICES = (
                           ("Apache-2.0", "Apache License, Version 2.0"), ("BSD-3-Clause", "BSD 3-Clause License"),
                           ("MPL-2.0", "Mozilla Public License 2.0"), ("CC0-1.0", "CC0 1.0 Universal License"))),
     ("MIT", "under the terms of the MIT license"),
+    # What follows "licensed", "distributed", "released", "available" and the like.
+    *((name, f"under the {title}") for name, titles in (
+        ("MIT", ("MIT License",)), ("ISC", ("ISC License",)),
+        ("Apache-2.0", ("Apache 2.0 license", "Apache License 2.0", "Apache License, Version 2.0")),
+        ("BSD-2-Clause", ("BSD 2-Clause License", "2-Clause BSD License")),
+        ("BSD-3-Clause", ("BSD 3-Clause License", "3-Clause BSD License")),
+        ("MPL-2.0", ("MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0")),
+        *((f"{short}-{version}", (f"{short}v{version.removesuffix('.0')}", f"{short} v{version.removesuffix('.0')}",
+                                  f"GNU {short} version {version.removesuffix('.0')}",
+                                  f"GNU {kind} Public License, version {version.removesuffix('.0')}"))
+          for short, kind, version in (("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"),
+                                       ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0"))))
+      for title in titles),
+    *((name, f"SPDX-License-Identifier: {name}")
+      for name in ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+                   "AGPL-3.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0")),
 )
 
 
@@ -97,6 +114,17 @@ def _pairs(first: str, last: str) -> str:
     return f"transform(sequence({first}, {last}), i -> concat(get(words, i), ' ', get(words, i + 1)))"
 
 
+def _telling(words: str) -> str:
+    """The numbers and negations among words. Zeros do not count, so that 2 and 2.0 are one version."""
+    return f"""filter(transform({words}, w -> if(w IN ('not', 'never', 't'), 'not', regexp_extract(w, '^[a-z]*([0-9]+)$', 1))),
+        x -> x NOT IN ('', '0'))"""
+
+
+# A stretch with the negations up to three words before it.
+_TOLD = f"""concat(filter({_telling("slice(words, greatest(c.at - 2, 1), least(c.at, 3))")}, x -> x = 'not'),
+    {_telling("slice(words, c.at + 1, c.until - c.at + 2)")})"""
+
+
 # Shared pairs, each as often as both sides have it.
 _SHARED = """aggregate(array_intersect(c.pairs, c.known), 0, (n, p) ->
     n + least(size(filter(c.pairs, x -> x = p)), size(filter(c.known, x -> x = p))))"""
@@ -120,18 +148,20 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
 
     Each line and each paragraph is compared as a whole, and so is every stretch
     of a template's size inside a paragraph, so that other words may stand around
-    a notice. Stretches that reach ``least_dice`` count; of those that overlap
+    a notice. Stretches that reach ``least_dice`` count if they have the template's numbers, which tell
+    the version, and no other negation; of those that overlap
     in a text only the closest does, then the longest, then the identifier that sorts last. A
     licence gives one row per document, with its closest notice. Texts without
     words have none; documents without an id count as one.
     """
     session = documents.sparkSession
     given = session.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)], "n int, text string")
-    known = {r["n"]: r["pairs"] for r in given.select("n", F.split(F.trim(normalise(F.col("text"))), " ").alias("words"))
-             .selectExpr("n", f"{_pairs('0', 'size(words) - 2')} AS pairs").collect()}
+    split = (given.select("n", F.split(F.trim(normalise(F.col("text"))), " ").alias("words"))
+             .selectExpr("n", f"{_pairs('0', 'size(words) - 2')} AS pairs", f"{_telling('words')} AS told").collect())
+    known, told = ({r["n"]: r[c] for r in split} for c in ("pairs", "told"))
     ratio = least_dice / (2 - least_dice)
     table = F.array(*[F.struct(
-        F.lit(name).alias("name"), F.split(F.lit("\n".join(known[i])), "\n").alias("pairs"),
+        F.lit(name).alias("name"), F.lit(" ".join(told[i])).alias("told"), F.split(F.lit("\n".join(known[i])), "\n").alias("pairs"),
         F.lit(math.ceil(least_dice * len(known[i]) - 1e-9)).alias("needed"),
         F.lit(len(set(known[i])) - (1 - ratio) * len(known[i]) - 1e-9).alias("least_distinct"))
         for i, (name, _) in enumerate(templates)])
@@ -159,13 +189,14 @@ def find_licenses(documents: DataFrame, templates=NOTICES, least_dice: float = 0
         "transform(places, i -> struct(i AS at, concat(get(words, i), ' ', get(words, i + 1)) AS pair))").alias("found")))
     near = paired.select("doc_id", "inside", "words", "last", once(F.expr("""transform(
         filter(templates, t -> size(array_intersect(t.pairs, found.pair)) >= t.least_distinct),
-        t -> struct(t.name, t.pairs, t.needed, filter(found, f -> array_contains(t.pairs, f.pair)).at AS places))""")
+        t -> struct(t.name, t.told, t.pairs, t.needed, filter(found, f -> array_contains(t.pairs, f.pair)).at AS places))""")
         .alias("near"))).where("size(near) > 0")
     compared = near.select("doc_id", "words", once(F.expr(f"""flatten(transform(near, t -> transform(
         {_STRETCHES.format(ratio=ratio)},
-        s -> struct(t.name AS name, t.pairs AS known, s.at AS at, s.until AS until, {_pairs('s.at', 's.until')} AS pairs))))""")
+        s -> struct(t.name AS name, t.told AS told, t.pairs AS known, s.at AS at, s.until AS until, {_pairs('s.at', 's.until')} AS pairs))))""")
         .alias("stretches")))
-    scored = compared.select("doc_id", "words", once(F.expr(f"""filter(transform(stretches, c -> struct(
+    scored = compared.select("doc_id", "words", once(F.expr(f"""filter(transform(
+        filter(stretches, c -> array_join({_TOLD}, ' ') = c.told), c -> struct(
         2D * {_SHARED} / (size(c.pairs) + size(c.known)) AS dice, size(c.pairs) AS n, c.name AS name, c.at AS at, c.until AS until)),
         c -> c.dice >= {least_dice})""").alias("scored"))).where("size(scored) > 0")
     found = scored.select("doc_id", "words", F.explode(F.expr(_APART)).alias("best")).select(
