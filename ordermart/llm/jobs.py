@@ -45,8 +45,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a third of the ids is held out of the training."""
     documents = _table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    ranker = ranking.train_ranker(documents, _table(spark, root, "labels").where(~held_out))
-    return ranking.score_quality(documents, ranker).select(
+    described = ranking.describe_documents(documents, _table(spark, root, "labels").where(~held_out))
+    return ranking.score_quality(described, ranking.train_ranker(described)).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
