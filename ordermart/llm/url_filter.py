@@ -28,6 +28,8 @@ class Node:
     segments: dict[str, Node] = field(default_factory=dict)
     #: Last, perhaps unfinished segment of an entry's path -> the entry.
     ends: dict[str, Entry] = field(default_factory=dict)
+    #: Lengths of these segments, longest first, so that only such beginnings of a segment are looked up.
+    lengths: tuple[int, ...] = ()
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -52,6 +54,7 @@ def build_trie(entries: Iterable[Entry]) -> Node:
         for segment in whole:
             node = node.segments.setdefault(segment, Node())
         node.ends[last] = entry
+        node.lengths = tuple(sorted({*node.lengths, len(last)}, reverse=True))
     return root
 
 
@@ -68,8 +71,8 @@ def longest_entry(root: Node, host: str, path: str) -> Entry | None:
             break
         here = node
         for segment in segments:
-            for length in range(len(segment), -1, -1) if here.ends else ():
-                entry = here.ends.get(segment[:length])
+            for length in here.lengths:
+                entry = here.ends.get(segment[:length]) if length <= len(segment) else None
                 if entry and (best is None or len(entry[1]) >= len(best[1])):
                     best = entry
                     break
@@ -84,7 +87,7 @@ def filter_urls(pages: DataFrame, entries: Iterable[Entry], default: str = "allo
 
     ``rule`` is the longest fitting entry, or null, and then the verdict is
     ``default``. Each trie is broadcast; it holds at most ``ENTRIES_PER_TRIE``
-    entries.
+    entries. Every worker keeps all tries, some hundred bytes for each entry.
     """
     spark = pages.sparkSession
     ship_package(spark)

@@ -1,7 +1,9 @@
 import collections
+import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -128,3 +130,26 @@ def test_conversations_round_trip_and_mask(spark):
 def test_alignment_covers_only_what_lies_inside(spans, expected):
     mask, covered = chat.align(spans, np.array([0, 2, 4, 6]), np.array([2, 4, 6, 8]))
     assert (mask.astype(int).tolist(), covered) == expected
+
+
+def test_addresses_are_judged_like_by_trying_every_entry():
+    draw = random.Random(4)
+    hosts, parts = ["org", "example.org", "a.example.org", "com", "b.com", ""], ["", "/", "/e", "/en", "/en/", "/en/1", "/en//", "/es/x"]
+    entries = sorted({(draw.choice(["allow", "block"]), draw.choice(hosts) + draw.choice(parts[1:])) for _ in range(25)})
+    root = url_filter.build_trie(entries)
+    for host, path, tail in itertools.product([*hosts, "xample.org", "c.b.com"], parts, ["", "2", "/", "1/y"]):
+        fitting = []
+        for verdict, text in entries:
+            name, slash, start = text.partition("/")
+            if (host == name or host.endswith(f".{name}")) and (path + tail).startswith(slash + start):
+                fitting.append((len(text), len(name), verdict == "block", text))
+        found = url_filter.longest_entry(root, host, path + tail)
+        assert (found and (found[0] == "block", found[1])) == (max(fitting)[2:] if fitting else None), (host, path + tail)
+
+
+def test_very_long_addresses_are_judged_quickly():
+    root = url_filter.build_trie([("block", "example.org/x"), ("allow", "example.org/xx/")])
+    started = time.monotonic()
+    for path in ("/" + "x" * 1_000_000, "/x" * 500_000):
+        assert url_filter.longest_entry(root, *url_filter.split_url(f"http://example.org{path}?q"))[0] == "block"
+    assert time.monotonic() - started < 1
