@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.jobs.orders import CLEAN_ORDERS_CTE, orders_clean, orders_fact_build
+from ordermart.jobs.sales import freight_distance
 from ordermart.operators import buyers, learning, levels
 from ordermart.session import work_dir
 from ordermart.sources.tables import read_raw
@@ -31,6 +32,12 @@ def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
     return learning.late_delivery_risk(orders_clean(spark, root), *(read_raw(spark, root, n) for n in ("customers", "order_items", "sellers")))
 
 
+def delivery_promise(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery time to promise for each order since April 2018, so that 95% arrive in time."""
+    return learning.delivery_promise(orders_clean(spark, root), *(read_raw(spark, root, n) for n in ("customers", "order_items", "sellers")),
+                                     freight_distance(spark, root))
+
+
 def sales_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Periods of steady daily revenue in each buyer state."""
     return levels.revenue_levels(orders_fact_build(spark, root))

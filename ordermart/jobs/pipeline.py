@@ -4,11 +4,13 @@ warehouse reload and run stamps."""
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import refresh
+from ordermart.jobs.orders import read_order_fact
+from ordermart.plans import refresh, sharing
 from ordermart.session import work_dir
 from ordermart.sources.tables import read_raw_inputs, read_table
 
@@ -44,6 +46,17 @@ def star_schema_refresh(spark: SparkSession, root: str) -> DataFrame:
     return run_refresh(spark, root).validation.select("table_name", "row_count")
 
 
+def star_schema_pseudonymized(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Build the star schema and a copy of it for outsiders; returns the copy's order fact.
+
+    Without a ``key`` a new random one is used, which nobody can use again.
+    """
+    built, shared = (work_dir(spark, name) for name in ("star_schema", "shared-schema"))
+    refresh.write_outputs(read_raw_inputs(spark, root), built)
+    sharing.share_star_schema(spark, built, shared, key or secrets.token_bytes(32))
+    return read_order_fact(spark, refresh.output_path(shared, "fact_orders"))
+
+
 def output_validation(spark: SparkSession, root: str) -> DataFrame:
     """Run the refresh, then report row count, success and read error per output."""
     result = run_refresh(spark, root)

@@ -1,5 +1,5 @@
 """Models trained with Spark MLlib: delivery-zone clustering, a comment
-sentiment classifier learned from star ratings, and the risk of a late delivery."""
+sentiment classifier learned from star ratings, and the risk and promise of deliveries."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,13 +97,11 @@ def review_sentiment_model(reviews: DataFrame, test_suffixes: str = "0123") -> D
                          p.alias("probability"))
 
 
-def purchase_features(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
-    """What is known of each order at its purchase, beside whether it came late.
+def with_purchase_features(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Cleaned orders with what is known at their purchase: ``traits`` (buyer and seller states), ``lines``, ``price``, ``freight``.
 
-    ``promised_days`` until the estimate, ``traits`` (buyer and seller states),
-    ``lines``, ``price`` and ``freight``. Orders without buyer or lines have
-    fewer traits and zeros. Of several buyer or seller records the smallest
-    state counts.
+    Orders without buyer or lines have fewer traits and zeros. Of several buyer
+    or seller records the smallest state counts. Amounts are logarithms.
     """
     buyers = customers.groupBy("customer_id").agg(F.min("customer_state").alias("buyer_state"))
     # Stored, so that Spark can split the lines of a hot seller in the join.
@@ -110,16 +109,18 @@ def purchase_features(clean: DataFrame, customers: DataFrame, items: DataFrame,
     baskets = items.join(located, "seller_id", "left").groupBy("order_id").agg(
         F.collect_set(F.concat(F.lit("from "), "seller_state")).alias("origins"), F.count("*").alias("lines"),
         F.sum("price").alias("price"), F.sum("freight_value").alias("freight"))
-    known = (clean.where("order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL")
-             .join(buyers, "customer_id", "left").join(baskets, "order_id", "left"))
     destination = F.array_compact(F.array(F.concat(F.lit("to "), "buyer_state")))
-    return known.select(
-        "order_id", "order_purchase_timestamp", F.when(F.col("delivery_delay_days").isNotNull(), F.col("is_delayed")).alias("was_late"),
-        F.datediff("order_estimated_delivery_date", "order_purchase_timestamp").cast("double").alias("promised_days"),
-        F.concat(destination, F.coalesce("origins", F.array().cast("array<string>"))).alias("traits"),
+    return orders.join(buyers, "customer_id", "left").join(baskets, "order_id", "left").select(
+        *orders.columns, F.concat(destination, F.coalesce("origins", F.array().cast("array<string>"))).alias("traits"),
         *[F.log1p(F.greatest(F.coalesce(c, F.lit(0)), F.lit(0))).alias(c) for c in ("lines", "price", "freight")])
 
 
+def _features(*numbers: str) -> list:
+    """Pipeline stages that put numbers and traits into one vector."""
+    return [HashingTF(inputCol="traits", outputCol="places", numFeatures=1 << 8, binary=True),
+            VectorAssembler(inputCols=[*numbers, "lines", "price", "freight", "places"], outputCol="features")]
+
+
 def late_delivery_risk(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
                        test_from: str = "2018-04-01") -> DataFrame:
     """``order_id``, ``late_risk`` and ``was_late`` (null if not delivered) of every order purchased since ``test_from``.
@@ -128,15 +129,47 @@ def late_delivery_risk(clean: DataFrame, customers: DataFrame, items: DataFrame,
     day; of an order itself it reads only what is known at the purchase. If all
     earlier orders fared alike, or there are none, every risk is their share of late ones, or 0.
     """
-    orders = materialize(purchase_features(clean, customers, items, sellers), "purchase-features")
+    estimated = clean.where("order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL").select(
+        "order_id", "customer_id", "order_purchase_timestamp",
+        F.when(F.col("delivery_delay_days").isNotNull(), F.col("is_delayed")).alias("was_late"),
+        F.datediff("order_estimated_delivery_date", "order_purchase_timestamp").cast("double").alias("promised_days"))
+    orders = materialize(with_purchase_features(estimated, customers, items, sellers), "purchase-features")
     is_test = F.col("order_purchase_timestamp") >= F.lit(test_from).cast("timestamp")
     train = orders.where(~is_test & F.col("was_late").isNotNull()).withColumn("late", F.col("was_late").cast("double"))
     test = orders.where(is_test)
     least, most = train.agg(F.min("late"), F.max("late")).first()
     if least == most:
         return test.select("order_id", F.lit(most or 0.0).alias("late_risk"), "was_late")
-    traits = HashingTF(inputCol="traits", outputCol="places", numFeatures=1 << 8, binary=True)
-    together = VectorAssembler(inputCols=["promised_days", "lines", "price", "freight", "places"], outputCol="features")
     regression = LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=0.003, elasticNetParam=0.5)
-    scored = _fit(Pipeline(stages=[traits, together, regression]), train, "late-delivery-model").transform(test)
+    scored = _fit(Pipeline(stages=[*_features("promised_days"), regression]), train, "late-delivery-model").transform(test)
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_risk"), "was_late")
+
+
+def delivery_promise(clean: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame, distances: DataFrame,
+                     test_from: str = "2018-04-01", in_time: float = 0.95, settled_days: int = 60) -> DataFrame:
+    """``promised_days`` for every order purchased since ``test_from``, beside the ``days_to_deliver`` it took.
+
+    A linear regression on what is known at purchase expects a delivery time.
+    The promise adds the margin that ``in_time`` of other past orders kept. Both
+    learn only from deliveries made before ``test_from``, of orders purchased at
+    least ``settled_days`` earlier: of later ones only the quick are known.
+    ``distances`` has ``order_id`` and ``distance_km`` of item lines. Without
+    past deliveries ``settled_days`` are promised.
+    """
+    bought = F.col("order_purchase_timestamp")
+    known = clean.where(bought.isNotNull()).select("order_id", "customer_id", bought, "order_delivered_customer_date", "days_to_deliver")
+    longest = distances.groupBy("order_id").agg((F.max("distance_km") / 1000).alias("distance"))
+    orders = with_purchase_features(known, customers, items, sellers).join(longest, "order_id", "left")
+    orders = materialize(orders.fillna({"distance": 0.0}), "purchase-features")
+    start = F.lit(test_from).cast("timestamp")
+    past = orders.where((bought < start - F.make_dt_interval(F.lit(settled_days))) & (F.col("order_delivered_customer_date") < start)
+                        & F.col("days_to_deliver").isNotNull())
+    half = F.pmod(F.xxhash64("order_id"), F.lit(2))
+    learn, check, test = past.where(half == 0), past.where(half == 1), orders.where(bought >= start)
+    if learn.isEmpty() or check.isEmpty():
+        return test.select("order_id", F.lit(settled_days).alias("promised_days"), "days_to_deliver")
+    regression = LinearRegression(featuresCol="features", labelCol="days_to_deliver", predictionCol="expected", regParam=1.0)
+    model = _fit(Pipeline(stages=[*_features("distance"), regression]), learn, "delivery-promise-model")
+    margin = model.transform(check).agg(F.percentile(F.col("days_to_deliver") - F.col("expected"), F.lit(in_time))).first()[0]
+    promise = F.greatest(F.floor(F.col("expected") + margin), F.lit(0)).cast("int")
+    return model.transform(test).select("order_id", promise.alias("promised_days"), "days_to_deliver")

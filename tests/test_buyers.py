@@ -121,3 +121,12 @@ def test_no_purchases(spark):
     assert buyers.repeat_purchase_survival(none).collect() == []
     fact = none.select("customer_state", "order_purchase_timestamp", F.lit(1.0).alias("total_order_value"))
     assert levels.revenue_levels(fact).collect() == []
+
+
+def test_promises_are_kept_by_most_orders_without_much_slack(spark, sf1):
+    rows = jobs.delivery_promise(spark, sf1).collect()
+    took = np.array([r["days_to_deliver"] for r in rows if r["days_to_deliver"] is not None])
+    promised = np.array([r["promised_days"] for r in rows if r["days_to_deliver"] is not None])
+    assert len({r["order_id"] for r in rows}) == len(rows) and min(r["promised_days"] for r in rows) >= 0
+    assert len(took) >= 2000 and 0.93 <= (took <= promised).mean() <= 0.97
+    assert promised.mean() <= 1.1 * np.quantile(took, 0.95, method="inverted_cdf")
