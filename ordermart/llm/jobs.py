@@ -68,8 +68,7 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
-    judged = quality_rules.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
-    return judged.select("document.doc_id", *quality_rules.STATISTICS, "base_failed", "kept", "rule")
+    return quality_rules.judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
 
 
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:

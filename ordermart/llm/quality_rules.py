@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.columns import SPACE_CHARS, once, words
+from ordermart.sinks.files import materialize
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOL_RUN = "[#*$%&|<>]+"
@@ -88,18 +89,21 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def labelled_statistics(documents: DataFrame, labels: DataFrame, sample_rows: int) -> list[tuple[dict[str, float], bool]]:
-    """Features and low-quality flag of at most ``sample_rows`` labelled documents.
+def with_labels(rows: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+    """The rows whose ``doc_id`` is among at most ``sample_rows`` labels, with the flag ``low`` for low quality.
 
-    The rows with the smallest hashes of their ids are taken, so that the sample
+    The labels with the smallest hashes of their ids are taken, so that the sample
     is the same in every run. Only these few ids are broadcast.
     """
     sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
               .select(F.col("doc_id").alias("labelled_id"), (F.col("quality") == 0).alias("low"))
               .orderBy(F.xxhash64("labelled_id"), "labelled_id", "low").limit(sample_rows))
-    labelled = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
-    rows = (with_statistics(labelled).where(~base_failed())
-            .select("document.doc_id", "document.low", *[F.expr(e).alias(n) for n, e in FEATURES.items()]).collect())
+    return rows.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+
+
+def collect_features(labelled: DataFrame) -> list[tuple[dict[str, float], bool]]:
+    """Features and low-quality flag of the labelled rows that pass the fixed limits."""
+    rows = labelled.where(~base_failed()).select("doc_id", "low", *[F.expr(e).alias(n) for n, e in FEATURES.items()]).collect()
     return [({n: r[n] for n in FEATURES}, r["low"]) for r in sorted(rows, key=lambda r: (r["doc_id"], r["low"]))]
 
 
@@ -178,16 +182,24 @@ def first_rule(rules: list[Rule]) -> Column:
 
 
 def judge(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
-    """Judge every document: its packed row ``document``, statistics, ``base_failed``, ``rule`` and ``kept``.
+    """Judge every document: ``doc_id``, its statistics, ``base_failed``, ``rule`` and ``kept``.
 
     Rules are learned from at most ``sample_rows`` rows of ``labels`` (``doc_id``,
-    ``quality``); all documents are then judged in one pass without a shuffle.
+    ``quality``). Each text is read once: its statistics are stored, and the
+    rules are learned from them and applied to them.
     """
-    rules = learn_rules(labelled_statistics(documents, labels, sample_rows))
-    judged = with_statistics(documents).select("*", base_failed().alias("base_failed"), first_rule(rules).alias("rule"))
+    described = with_statistics(documents.select("doc_id", "text")).select("document.doc_id", *STATISTICS)
+    described = materialize(described, "text-statistics")
+    rules = learn_rules(collect_features(with_labels(described, labels, sample_rows)))
+    judged = described.select("*", base_failed().alias("base_failed"), first_rule(rules).alias("rule"))
     return judged.select("*", (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"))
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
-    """The documents that pass the fixed limits and the learned rules, with their own columns."""
-    return judge(documents, labels, sample_rows).where("kept").select("document.*")
+    """The documents that pass the fixed limits and the learned rules, with their own columns.
+
+    Labelled texts are read first to learn the rules, then all in one pass without a shuffle.
+    """
+    labelled = with_statistics(with_labels(documents.select("doc_id", "text"), labels, sample_rows))
+    rules = learn_rules(collect_features(labelled.select("document.doc_id", "document.low", *STATISTICS)))
+    return with_statistics(documents).where(~base_failed() & first_rule(rules).isNull()).select("document.*")
