@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.byte_level import ByteLevelTokenizer, byte_level_vocabulary
 from ordermart.session import ship_package
 
 #: A turn is TURN role line-break text END line-break.
@@ -46,16 +47,17 @@ def render(turns: Iterable[tuple[str | None, str | None]]) -> tuple[list[str], l
     return parts, spans
 
 
-def tokenize(parts: list[str], tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tokenize(parts: list[str], tokenizer: ByteLevelTokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, starts and ends of all tokens. Pieces end with a turn, where no token goes on."""
     found, piece, size, at = [], [], 0, 0
     for i, part in enumerate(parts):
         piece.append(part)
         size += len(part)
         if size >= PIECE_CHARS or i == len(parts) - 1:
-            encoded = tokenizer.encode("".join(piece), add_special_tokens=False)
-            offsets = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2) + at
-            found.append((np.array(encoded.ids, dtype=np.int32), offsets[:, 0], offsets[:, 1]))
+            text = "".join(piece)
+            ids = tokenizer.encode(text)
+            starts, ends = tokenizer.places(text, ids)
+            found.append((ids.astype(np.int32), starts + at, ends + at))
             piece, size, at = [], 0, at + size
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int32),) + (np.zeros(0, np.int64),) * 2
 
@@ -87,16 +89,13 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, learn_fr
     spark = conversations.sparkSession
     ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = spark.sparkContext.broadcast(file.read())
+        vocabulary = spark.sparkContext.broadcast(byte_level_vocabulary(file.read()))
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kinds = [("conv_id", pa.int64()), ("text", pa.string()), ("token_ids", pa.list_(pa.int32())),
              ("loss_mask", pa.list_(pa.bool_())), ("loss_spans", pa.list_(span))]
 
     def build(batches):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer = ByteLevelTokenizer(vocabulary.value)
 
         def finished(conv_id, turns):
             parts, spans = render(turns)

@@ -5,28 +5,29 @@ of the one and of the other ends; tokens of a group are linked. A first pass
 over the texts collects the linked pairs of ids with the number of documents
 that hold each; a minimal perfect hash gives every pair a place in a dense
 vector of counts, and the vectors of all tasks are summed slice by slice. A
-second pass aligns the documents again and looks their links up.
+second pass aligns the documents again and looks their links up. Encoding costs
+far more than aligning, so the token ids are stored once for both passes.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.llm.byte_level import ByteLevelTokenizer, byte_level_vocabulary
 from ordermart.session import ship_package
 from ordermart.sinks.files import materialize
 
-#: How byte-level tokenizers cut a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Texts are aligned together up to about this many characters.
-BATCH_CHARS = 1 << 21
+#: Texts are encoded and aligned together up to about this many bytes.
+BATCH_BYTES = 1 << 21
 #: A group with more links than this is reduced to its distinct ids before they are paired.
 WIDE_GROUP = 1 << 10
 #: Pairs a task gathers before it hands them on.
@@ -35,24 +36,11 @@ GATHERED_PAIRS = 1 << 20
 SLICE, BRANCHES = 1 << 16, 32
 
 
-def byte_level_vocabulary(definition: str) -> dict[bytes, int]:
-    """Bytes and id of every entry of a byte-level tokenizer's JSON definition, but for added tokens.
+class Sizes(NamedTuple):
+    """Bytes of each token of both tokenizers."""
 
-    Every byte is an entry, so the tokens of a text always have its bytes. Raises
-    ``ValueError`` if the ids do not follow the order of the merges, or if texts
-    are changed or cut in another way before merging.
-    """
-    parts = json.loads(definition)
-    model, cut = parts["model"], parts["pre_tokenizer"] or {}
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(visible)]
-    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
-    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-    if parts["normalizer"] or not plain or merged != sorted(merged):
-        raise ValueError("not a plain byte-level tokenizer with ids in the order of its merges")
-    added = {token["content"] for token in parts["added_tokens"]}
-    return {bytes(byte_of[c] for c in entry): i for entry, i in model["vocab"].items() if entry not in added}
+    a: np.ndarray
+    b: np.ndarray
 
 
 class Tokenizers:
@@ -60,16 +48,13 @@ class Tokenizers:
 
     def __init__(self, vocabulary: dict[bytes, int], model: bytes):
         import sentencepiece
-        import tiktoken
 
-        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        self.a = ByteLevelTokenizer(vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
-        self.sizes_a = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self.sizes_a[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.sizes_b = np.array(list(map(len, self.bytes_b)))
+        self.sizes = Sizes(self.a.sizes, np.array(list(map(len, self.bytes_b))))
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of both for each text; none where the text is null, empty or not the bytes of its tokens."""
@@ -77,7 +62,7 @@ class Tokenizers:
         for text, b in zip(texts, self.b.encode([t or "" for t in texts], num_threads=1)):
             whole = f" {text or ''}"
             same = text and whole.encode() == b"".join(map(self.bytes_b.__getitem__, b))
-            ids_a.append(np.array(self.a.encode_ordinary(whole) if same else [], dtype=np.int64))
+            ids_a.append(self.a.encode(whole) if same else np.zeros(0, dtype=np.int64))
             ids_b.append(np.array(b if same else [], dtype=np.int64))
         return ids_a, ids_b
 
@@ -193,17 +178,42 @@ class PerfectHash:
         return np.where(known, found, -1)
 
 
-def _parts(texts: pa.Array) -> Iterator[list[str | None]]:
-    """The texts in runs of about ``BATCH_CHARS``."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.as_py())
-        size += len(part[-1] or "")
-        if size >= BATCH_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+def _runs(sizes: list[int], most: int) -> Iterator[slice]:
+    """Neighbouring rows of about ``most`` together."""
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        total += size
+        if total >= most or i == len(sizes) - 1:
+            yield slice(start, i + 1)
+            start, total = i + 1, 0
+
+
+def encode_documents(documents: DataFrame, load: Callable[[], Tokenizers]) -> DataFrame:
+    """``doc_id`` and the ids of both tokenizers (``a``, ``b``), stored as bytes (see ``_id_type``)."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = load()
+        for batch in batches:
+            for rows in _runs(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist(), BATCH_BYTES):
+                found = both.encode(batch.column(1)[rows].to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows].cast(pa.int64()), *(
+                    pa.array([x.astype(_id_type(sizes)).tobytes() for x in ids], pa.binary()) for ids, sizes in zip(found, both.sizes))],
+                    names=["doc_id", "a", "b"])
+
+    return materialize(documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, a binary, b binary"), "token-ids")
+
+
+def _id_type(sizes: np.ndarray) -> np.dtype:
+    """The smallest type that holds every id."""
+    return np.min_scalar_type(len(sizes))
+
+
+def _aligned(batch: pa.RecordBatch, sizes: Sizes) -> Iterator[tuple[pa.Array, Alignment]]:
+    """Ids of the documents in a batch of stored tokens and their alignment, some documents at a time."""
+    lengths = pc.add(pc.binary_length(batch.column(1)), pc.binary_length(batch.column(2)))
+    for rows in _runs(lengths.to_pylist(), BATCH_BYTES // 2):
+        ids = ([np.frombuffer(x.as_buffer(), dtype=_id_type(s)).astype(np.int64) for x in batch.column(i)[rows]]
+               for i, s in enumerate(sizes, 1))
+        yield batch.column(0)[rows], align(*ids, *sizes)
 
 
 def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -213,14 +223,13 @@ def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return distinct, totals
 
 
-def gather_pairs(documents: DataFrame, load: Callable[[], Tokenizers]) -> DataFrame:
+def gather_pairs(encoded: DataFrame, shared: Broadcast) -> DataFrame:
     """First pass: linked pairs and the number of documents that hold each, added up per task (``pair``, ``n``)."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, none = load(), np.zeros(0, dtype=np.int64)
+        sizes, none = shared.value, np.zeros(0, dtype=np.int64)
         pairs, counts, waiting = none, none, []
-        for texts in (part for batch in batches for part in _parts(batch.column(0))):
-            found = align(*both.encode(texts), both.sizes_a, both.sizes_b)
-            waiting.append(distinct_links(found, len(both.sizes_b))[1])
+        for _, found in (part for batch in batches for part in _aligned(batch, sizes)):
+            waiting.append(distinct_links(found, len(sizes.b))[1])
             if sum(map(len, waiting)) > GATHERED_PAIRS:
                 pairs, counts = _added_up([pairs, *waiting], [counts, *map(np.ones_like, waiting)])
                 waiting = []
@@ -230,7 +239,7 @@ def gather_pairs(documents: DataFrame, load: Callable[[], Tokenizers]) -> DataFr
         pairs, counts = _added_up([pairs, *waiting], [counts, *map(np.ones_like, waiting)])
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
 
-    return materialize(documents.select("text").mapInArrow(gather, "pair long, n long"), "linked-pairs")
+    return materialize(encoded.mapInArrow(gather, "pair long, n long"), "linked-pairs")
 
 
 def sum_counts(gathered: DataFrame, places: Broadcast) -> np.ndarray:
@@ -284,14 +293,12 @@ def align_tokenizers(documents: DataFrame, byte_level_file: str, piece_file: str
         vocabulary = byte_level_vocabulary(file.read())
     with open(piece_file, "rb") as file:
         tokenizers = spark.sparkContext.broadcast((vocabulary, file.read()))
-
-    def load() -> Tokenizers:
-        return Tokenizers(*tokenizers.value)
-
-    gathered = gather_pairs(documents, load)
+    sizes = spark.sparkContext.broadcast(Tokenizers(*tokenizers.value).sizes)
+    encoded = encode_documents(documents, lambda: Tokenizers(*tokenizers.value))
+    gathered = gather_pairs(encoded, sizes)
     pairs = materialize(gathered.select("pair").distinct(), "distinct-pairs")
     if pairs.count() > max_pairs:
-        return _join_counts(documents, load, gathered)
+        return _join_counts(encoded, sizes, gathered)
     places = PerfectHash(np.sort(np.array([r["pair"] for r in pairs.toLocalIterator()], dtype=np.int64)))
     counts = sum_counts(gathered, spark.sparkContext.broadcast(places))
     table = spark.sparkContext.broadcast((places, counts))
@@ -304,54 +311,51 @@ def align_tokenizers(documents: DataFrame, byte_level_file: str, piece_file: str
         def find(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at = places.find(pairs)
             if (at < 0).any():
-                raise ValueError("the documents changed between the two passes")
+                raise ValueError("a linked pair has no count")
             return counts[at], counts[at] == highest[pairs // width]
         return find
 
-    return documents.select("doc_id", "text").mapInArrow(_describe(load, look_up), f"{DESCRIBED}, n_best long, count_sum long")
+    return encoded.mapInArrow(_describe(sizes, look_up), f"{DESCRIBED}, n_best long, count_sum long")
 
 
 DESCRIBED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
 
 
-def _describe(load: Callable[[], Tokenizers], look_up: Callable | None) -> Callable:
+def _describe(shared: Broadcast, look_up: Callable | None) -> Callable:
     """Second pass: each document's groups, with its links looked up, or listed if there is nothing to look them up in."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = load()
-        width = len(both.sizes_b)
-        labels = [f"{i}{mark}" for i in range(max(len(both.sizes_a), width)) for mark in ",|;"]
-        find = look_up and look_up(width, len(both.sizes_a))
+        sizes = shared.value
+        width = len(sizes.b)
+        labels = [f"{i}{mark}" for i in range(max(map(len, sizes))) for mark in ",|;"]
+        find = look_up and look_up(width, len(sizes.a))
         for batch in batches:
-            done = 0
-            for texts in _parts(batch.column(1)):
-                found = align(*both.encode(texts), both.sizes_a, both.sizes_b)
+            for doc_ids, found in _aligned(batch, sizes):
                 at, pairs, times = distinct_links(found, width)
-                bounds = np.searchsorted(at, np.arange(len(texts) + 1))
+                bounds = np.searchsorted(at, np.arange(len(doc_ids) + 1))
 
                 def total(values: np.ndarray) -> pa.Array:
                     return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[bounds]))
 
-                columns = [batch.column(0)[done:done + len(texts)].cast(pa.int64()), *(pa.array(np.diff(x)) for x in (
+                columns = [doc_ids, *(pa.array(np.diff(x)) for x in (
                     found.text_a, found.text_b, found.text_group)), total(times), pa.array(group_texts(found, labels), pa.string())]
                 if find:
                     counts, best = find(pairs)
                     columns += [total(times * best), total(times * counts)]
                 else:
                     columns += [pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(x)) for x in (pairs, times)]
-                done += len(texts)
                 yield pa.RecordBatch.from_arrays(columns, names=[
                     "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", *(("n_best", "count_sum") if find else ("pairs", "times"))])
     return describe
 
 
-def _join_counts(documents: DataFrame, load: Callable[[], Tokenizers], gathered: DataFrame) -> DataFrame:
+def _join_counts(encoded: DataFrame, sizes: Broadcast, gathered: DataFrame) -> DataFrame:
     """The same result for any number of pairs: counts are joined to the links of each document."""
-    width = len(load().sizes_b)
+    width = len(sizes.value.b)
     counts = gathered.groupBy("pair").agg(F.sum("n").alias("documents"))
     highest = counts.groupBy(F.expr(f"pair div {width}").alias("a")).agg(F.max("documents").alias("highest"))
     counts = materialize(counts.withColumn("a", F.expr(f"pair div {width}")).join(highest, "a")
                          .select("pair", "documents", (F.col("documents") == F.col("highest")).alias("best")), "pair-counts")
-    described = materialize(documents.select("doc_id", "text").mapInArrow(_describe(load, None), f"{DESCRIBED}, pairs array<long>, times array<long>")
+    described = materialize(encoded.mapInArrow(_describe(sizes, None), f"{DESCRIBED}, pairs array<long>, times array<long>")
                             .withColumn("row", F.monotonically_increasing_id()), "described-documents")
     links = described.select("row", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "times")).join(counts, "pair")
     sums = links.groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
