@@ -14,7 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.session import ship_package
@@ -25,28 +25,52 @@ END = "\r\n\r\n"
 LEAST_PAYLOAD = 100
 #: Gzip files are read by one task each, so their size is bounded.
 RECORDS_PER_FILE = 20_000
+#: Bits in a page of the filter of repeated payloads (the size of Spark's bitmaps), and its pages.
+PAGE_BITS, FILTER_PAGES = 1 << 15, 1 << 12
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def _filter_place(digest: Column) -> Column:
+    return F.pmod(F.xxhash64(digest), F.lit(FILTER_PAGES * PAGE_BITS))
+
+
+def _digest_filter(digests: DataFrame) -> DataFrame:
+    """Bit filter of all ``digest`` values: one row per filled ``page``, 16 MB in all however many digests there are."""
+    return (digests.select(_filter_place(F.col("digest")).alias("place"))
+            .groupBy(F.expr(f"place div {PAGE_BITS}").alias("page"))
+            .agg(F.bitmap_construct_agg(F.col("place") % PAGE_BITS).alias("bits")))
+
+
+def _mark_repeated(pages: DataFrame, digests: DataFrame) -> DataFrame:
+    """Add ``repeated`` to ``pages``: false only if their ``digest`` is surely not among ``digests``."""
+    place = _filter_place(F.col("digest"))
+    bit = (place % PAGE_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (pages.withColumn("page", F.floor(place / PAGE_BITS))
+            .join(F.broadcast(_digest_filter(digests)), "page", "left")
+            .withColumn("repeated", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False))).drop("page", "bits"))
+
+
 def plan_records(pages: DataFrame, least_payload: int = LEAST_PAYLOAD) -> DataFrame:
     """Add ``payload``, ``digest``, ``size`` and ``original_id`` to ``page_id`` and ``url``.
 
     ``original_id`` is null for response records. Among equal payloads of
     ``least_payload`` bytes or more the page with the smallest id is the
     response (all rows with that id are); a page without id is never preferred.
-    Null html is an empty payload.
+    Null html is an empty payload. Only payloads that a filter of fixed size
+    takes for repeated ones meet the list of these; all others stay where they are.
     """
     payload = F.coalesce("html", F.lit(""))
-    digest = F.sha2(payload, 256)
-    repeated = (pages.select("page_id", digest.alias("digest"), F.octet_length(payload).alias("size"))
+    repeated = (pages.select("page_id", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("size"))
                 .where(F.col("size") >= least_payload).groupBy("digest")
                 .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages")).where("pages > 1"))
     repeated = materialize(repeated.select("digest", "first_id"), "repeated-payloads")
-    return (pages.select("page_id", "url", payload.alias("payload"), digest.alias("digest"),
-                         F.octet_length(payload).cast("long").alias("size"))
-            .join(repeated, "digest", "left")
-            .select("page_id", "url", "payload", "digest", "size",
-                    F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("original_id")))
+    marked = _mark_repeated(pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
+                                         F.octet_length(payload).cast("long").alias("size")), repeated)
+    columns = ["page_id", "url", "payload", "digest", "size"]
+    original = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
+    return (marked.where("repeated").join(repeated, "digest", "left").select(*columns, original.alias("original_id"))
+            .unionByName(marked.where("NOT repeated").select(*columns, F.lit(None).cast(pages.schema["page_id"].dataType).alias("original_id"))))
 
 
 def _record_id(page_id, digest):

@@ -112,6 +112,17 @@ def test_archives_round_trip_with_revisits(spark):
         assert (r["record_type"], r["original_page_id"]) == (("revisit", first[text]) if repeated else ("response", None))
 
 
+def test_only_repeated_payloads_meet_their_list(spark):
+    rows = spark.range(3000).selectExpr("id AS page_id", "'http://h/' || id AS url",
+                                        "repeat(CASE WHEN id < 200 THEN 'p' || id % 100 ELSE 'q' || id END, 50) AS html")
+    digests = rows.select(F.sha2("html", 256).alias("digest"), "page_id")
+    marked = warc._mark_repeated(digests, digests.where("page_id < 100").select("digest"))
+    assert marked.where("page_id < 200 AND NOT repeated").count() == 0
+    assert marked.where("page_id >= 200 AND repeated").count() <= 5
+    found = {r["page_id"]: r["original_id"] for r in warc.plan_records(rows).select("page_id", "original_id").collect()}
+    assert found == {i: i - 100 if 100 <= i < 200 else None for i in range(3000)}
+
+
 def test_conversations_round_trip_and_mask(spark):
     # Chat turns made up for this test; some look like template markers.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", " a\n\n"), (1, 2, "assistant", "<|end|>\n<|turn|>user\n<\\|x|>\\<\\\\|"), (1, 1, "assistant", " a\n\n"),
