@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.session import ship_package
+from ordermart.sinks.files import materialize
 
 #: Pattern of each kind of finding, the group that must have a least length, and that length.
 PATTERNS = {
@@ -37,6 +38,9 @@ JOINT = re.compile(r"[+/_=-]+")
 PLAIN = re.compile(r"[0-9]+|[A-Za-z0-9]{1,3}|(?=[A-Z]?[a-z]+$|[A-Z]+$)(?i:(?!.*([jqxz]|[^aeiouy]{5}))[a-z]+)")
 KEY_CHARACTERS = string.ascii_letters + string.digits
 SECRET_CHARACTERS = KEY_CHARACTERS + "+/_-"
+#: What keys are drawn from in training; the last three are those of codes in base 36, base 32 and base 16.
+KEY_ALPHABETS = (SECRET_CHARACTERS, KEY_CHARACTERS, string.ascii_letters, string.ascii_lowercase + string.digits,
+                 string.ascii_uppercase + "234567", string.digits + "ABCDEF")
 
 #: Characters read before, in and after a candidate.
 BEFORE, INSIDE, AFTER = 20, 40, 6
@@ -186,8 +190,8 @@ def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
     So that the network learns the look of a secret and not only one format,
     each secret is also shown with its characters drawn anew from letters of
     both cases, digits and signs, and keys so drawn also stand between words of
-    the text, where nothing announces them; a few words of the text joined with a number,
-    as in the path of an address, are shown as no secret. Every example comes
+    the text, where nothing announces them; a few words of the text joined to each other,
+    to a number and to a short id, as in names and in the path of an address, are shown as no secret. Every example comes
     with and without its surroundings.
     """
     text = text or ""
@@ -200,7 +204,7 @@ def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
         drawn = "".join(random.Random(text[start:end]).choices(SECRET_CHARACTERS, k=end - start))
         examples += [(text, start, end, True), (text[:start] + drawn + text[end:], start, end, True)]
         draw, left, right = random.Random(drawn), text[max(0, start - 200):start].split(), text[end:end + 200].split()
-        for characters in (SECRET_CHARACTERS, KEY_CHARACTERS, string.ascii_letters) * 3:
+        for characters in KEY_ALPHABETS * 3:
             key = "".join(draw.choices(characters, k=draw.randint(16, INSIDE)))
             before = draw.choice(left[:-1] or [""]) + " "
             examples.append((f"{before}{key} {draw.choice(right or [''])}", len(before), len(before) + len(key), True))
@@ -208,8 +212,11 @@ def labelled_findings(text: str | None) -> list[tuple[bytes, bool]]:
     words = [m[0] for m in WORD.finditer(text, middle, middle + 500)
              if not any(a < m.end() and m.start() < b for a, b, _ in known)][:3]
     if words:
-        joined = f"{'-_/'[len(text) % 3].join(words)}-{len(text)}"
-        examples += [(words[0], 0, len(words[0]), False), (joined, 0, len(joined), False)]
+        draw = random.Random(len(text))
+        short_id = "".join(draw.choices(KEY_CHARACTERS, k=draw.randint(5, 11)))
+        others = (f"{'-_/'[len(text) % 3].join(words)}-{len(text)}", f"{words[0][:3]}/{''.join(words).capitalize()}", "_".join(words).upper(),
+                  f"{words[0]}/{short_id}-{words[-1]}")
+        examples += [(token, 0, len(token), False) for token in (words[0], *others)]
     return [(encode(t, start, end, context).tobytes(), secret) for t, start, end, secret in examples for context in (True, False)]
 
 
@@ -229,6 +236,7 @@ def train_on_documents(documents: DataFrame, sample_rows: int = 20_000, max_find
               .orderBy(F.xxhash64("sampled"), "sampled").limit(sample_rows).distinct())
     found = (documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("sampled"))
              .select(F.explode(findings("text")).alias("f")).select("f.codes", "f.secret"))
+    found = materialize(found, "labelled-findings")
     rows = [r for secret in (True, False)
             for r in found.where(F.col("secret") == secret).orderBy(F.xxhash64("codes"), "codes").limit(max_findings).collect()]
     codes = np.array([np.frombuffer(r["codes"], dtype=np.int16) for r in rows], dtype=np.int16).reshape(-1, LENGTH)
