@@ -105,3 +105,19 @@ def test_unpaid_orders_are_reported_once_when_due_also_after_a_restart(spark, tm
     arrive("payments", ("late", 200), ("never", 200))
     arrive("orders", ("last", 200))
     assert reported() == [("late", at(49)), ("never", at(108))]
+
+
+def test_many_unpaid_orders_share_few_states(spark, tmp_path):
+    start, end = dt.datetime(2018, 1, 1), dt.datetime(2018, 3, 1)
+    orders = [(f"o{i}", start + dt.timedelta(minutes=i)) for i in range(3000)]
+    payments = [(order, time + dt.timedelta(hours=i % 60)) for i, (order, time) in enumerate(orders) if i % 3]
+    streams = []
+    for name, time, rows in (("orders", "order_purchase_timestamp", orders), ("payments", "paid_at", payments)):
+        schema = f"order_id string, {time} timestamp"
+        for part in (rows, [(None, end)]):
+            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        streams.append(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/{name}"))
+    query = changelog.run_append(unpaid.overdue_orders(*streams, groups=4), f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 4
+    overdue = sorted(r["order_id"] for r in spark.read.parquet(f"{tmp_path}/sink").collect())
+    assert overdue == sorted(f"o{i}" for i in range(3000) if i % 3 == 0 or i % 60 > 48)
