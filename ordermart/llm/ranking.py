@@ -1,9 +1,13 @@
 """Quality classifier: Bradley-Terry ranking of documents by text features.
 
 A document's strength is a weighted sum of its features. The weights are learned
-from preference pairs, one good and one poor document each: the chance that the
-good one wins is the logistic function of the difference of the strengths. A
-quantile of the strengths then separates the two classes.
+from all preference pairs, one good and one poor labelled document each: the chance that the
+good one wins is the logistic function of the difference of the strengths. The
+strength with the fewest errors on all labelled documents then separates the two classes.
+
+Pairs are never listed. What a document adds to the slope of the loss depends only on its
+own strength and on how the strengths of the other class are spread, so each
+step of the fit counts strengths on a grid and then sums over documents, both in Spark tasks.
 
 Besides counts of words and characters, the features hold how often each pair of
 neighbouring letters occurs. Good texts are also preferred to copies of
@@ -14,7 +18,9 @@ even if no labelled text is noise. Features are compact and stored, so texts are
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,7 @@ from pyspark.sql import functions as F
 from ordermart.session import ship_package
 from ordermart.sinks.files import materialize
 
-FEATURES = ("words", "letters_per_word", "upper_share", "digit_share", "symbol_share", "mark_share",
+FEATURES = ("words", "word_length", "upper_share", "digit_share", "symbol_share", "mark_share",
             "distinct_words", "distinct_pairs", "distinct_lines", "top_word_share")
 
 _BYTES = np.arange(256)
@@ -42,6 +48,11 @@ _LETTER_CODES = np.where(_LETTER, np.where(_BYTES < 128, _BYTES & 31, _BYTES - 1
 PAIR_GROUPS = 256
 WIDTH = len(FEATURES) + PAIR_GROUPS
 
+#: Strengths are counted at these places; one between two places counts at both in part. Beyond the ends a winner is clear.
+GRID = np.linspace(-32, 32, 257)
+#: Weight of the pairs of a good text and its copy with random letters, among all pairs.
+COPIES = 0.2
+
 
 def text_features(data: bytes) -> np.ndarray:
     """The ``FEATURES`` of a whole text, then the square root of each group's share of its letter pairs.
@@ -56,7 +67,7 @@ def text_features(data: bytes) -> np.ndarray:
     order = np.fromiter((ids.setdefault(w, len(ids)) for w in words), dtype=np.int64, count=len(words))
     pairs = len(np.unique(order[:-1] * (len(ids) + 1) + order[1:])) if len(words) > 1 else 1
     lines = [line for line in data.split(b"\n") if line.strip()]
-    dense = [np.log1p(len(words)), letters / n, counts[_UPPER].sum() / letters, counts[_DIGIT].sum() / visible,
+    dense = [np.log1p(len(words)), np.log1p(letters / n), counts[_UPPER].sum() / letters, counts[_DIGIT].sum() / visible,
              counts[_SYMBOL].sum() / visible, counts[_MARK].sum() / visible,
              len(ids) / n if words else 1.0, pairs / max(len(words) - 1, 1), len(set(lines)) / max(len(lines), 1) if lines else 1.0,
              np.bincount(order).max() / n if words else 0.0]
@@ -76,17 +87,15 @@ def random_letters(data: bytes) -> bytes:
     return characters.tobytes()
 
 
-def describe_documents(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+def describe_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Store ``doc_id`` and ``features`` of every document (16-bit numbers), reading each text once.
 
-    At most ``sample_rows`` ids of ``labels`` (``doc_id``, ``quality`` 0 or 1) are
-    used for training, those with the smallest hashes, the same in every run. Their documents
-    also get ``good`` and, in ``noise``, the features of a copy with random letters. An id
-    with several labels has the higher one.
+    Documents in ``labels`` (``doc_id``, ``quality`` 0 or 1) also get ``good`` and, if it is
+    true, in ``noise`` the features of a copy with random letters. An id with several labels has the higher one.
     """
     ship_package(documents.sparkSession)
-    sample = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("labelled_id"))
-              .agg((F.max("quality") == 1).alias("good")).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(sample_rows))
+    labelled = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("labelled_id"))
+                .agg((F.max("quality") == 1).alias("good")))
 
     @F.arrow_udf("struct<features: binary, noise: binary>")
     def describe(texts: pa.Array, good: pa.Array) -> pa.Array:
@@ -98,7 +107,7 @@ def describe_documents(documents: DataFrame, labels: DataFrame, sample_rows: int
             [pa.array(map(packed, values), pa.binary()),
              pa.array([packed(random_letters(t)) if g.as_py() else None for t, g in zip(values, good)], pa.binary())], ["features", "noise"])
 
-    known = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"), "left")
+    known = documents.select("doc_id", "text").join(labelled, F.col("doc_id") == F.col("labelled_id"), "left")
     described = known.select("doc_id", "good", describe(F.col("text").cast("binary"), "good").alias("d"))
     return materialize(described.select("doc_id", "good", "d.*"), "text-features")
 
@@ -110,64 +119,100 @@ class Ranker:
     weights: tuple[float, ...]
     threshold: float
 
-    def score(self, features: Column) -> Column:
-        """0 to 1 and growing with the strength; 0.5 at the threshold."""
+    def strength(self, features: Column) -> Column:
+        """Above 0 for good documents."""
         weights, threshold = np.array(self.weights), self.threshold
 
         @F.arrow_udf("double")
         def strength(rows: pa.Array) -> pa.Array:
             return pa.array(unpack(rows.to_pylist()) @ weights - threshold, pa.float64())
 
-        return 1 / (1 + F.exp(-strength(features)))
+        return strength(features)
+
+    def score(self, features: Column) -> Column:
+        """0 to 1 and growing with the strength; 0.5 at the threshold."""
+        return 1 / (1 + F.exp(-self.strength(features)))
 
 
 def unpack(rows: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype=np.float16).reshape(-1, WIDTH).astype(float)
 
 
-def fit_weights(good: np.ndarray, poor: np.ndarray, penalty: float = 1e-3, steps: int = 100) -> np.ndarray:
-    """Newton's method on the logistic loss of the feature differences of paired rows."""
-    differences = good - poor
-    weights = np.zeros(differences.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        gradient = differences.T @ lost / len(lost) - penalty * weights
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(lost)
-        step = np.linalg.solve(curve + penalty * np.eye(len(weights)), gradient)
-        weights += np.clip(step, -1, 1)
-        if np.abs(step).max() < 1e-9:
-            break
-    return weights
+def total(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum of ``measure(good, features, noise)`` over blocks of labelled rows; ``noise`` has a row for each good one."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (measure(np.array(b["good"].to_pylist(), dtype=bool), unpack(b["features"].to_pylist()), unpack(b["noise"].drop_null().to_pylist()))
+                 for b in batches if b.num_rows)
+        for first in parts:
+            yield pa.record_batch([pa.array([reduce(np.add, parts, first).tobytes()], pa.binary())], ["total"])
 
+    sums = rows.select("good", "features", "noise").mapInArrow(add_up, "total binary")
+    return sums.rdd.map(lambda r: np.frombuffer(r["total"])).treeReduce(np.add)
 
-def fit_ranker(features: np.ndarray, good: np.ndarray, noise: np.ndarray, pairs: int = 10_000, seed: int = 0) -> Ranker:
-    """Learn from labelled rows: random good-poor pairs and good rows with their ``noise``, then the quantile with the
-    fewest errors of either class.
+
+def slopes(rows: DataFrame, n_good: int, n_poor: int, centre: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the mean logistic loss over all pairs, for weights of centred and scaled features."""
+    def placed(x: np.ndarray) -> np.ndarray:
+        return np.clip(x @ weights, GRID[0], GRID[-1])
+
+    def spread(good: np.ndarray, features: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        x = (features - centre) / scale
+        shares = np.clip(1 - np.abs(placed(x)[:, None] - GRID) / (GRID[1] - GRID[0]), 0, None)
+        x = np.column_stack([np.ones(len(x)), x])
+        return np.concatenate([(shares[side].T @ x[side]).ravel() for side in (good, ~good)])
+
+    better, worse = total(rows, spread).reshape(2, len(GRID), WIDTH + 1) / np.array([n_good, n_poor])[:, None, None]
+    upset = 1 / (1 + np.exp(GRID[:, None] - GRID))
+    change = upset * (1 - upset)
+    good_change, poor_change = change @ worse[:, 0] / n_good, better[:, 0] @ change / n_poor
+
+    def bend(good: np.ndarray, features: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        x, apart = (features - centre) / scale, (features[good] - noise) / scale
+        places = placed(x)
+        factor = np.where(good, np.interp(places, GRID, good_change), np.interp(places, GRID, poor_change))
+        lost = 1 / (1 + np.exp(np.clip(apart @ weights, -30, 30)))
+        curve = (1 - COPIES) * (x * factor[:, None]).T @ x + COPIES / n_good * (apart * (lost * (1 - lost))[:, None]).T @ apart
+        return np.concatenate([curve.ravel(), COPIES / n_good * lost @ apart])
+
+    summed = total(rows, bend)
+    both = better[:, 1:].T @ change @ worse[:, 1:]
+    gradient = better[:, 1:].T @ (upset @ worse[:, 0]) - worse[:, 1:].T @ (better[:, 0] @ upset)
+    return (1 - COPIES) * gradient + summed[-WIDTH:], summed[:-WIDTH].reshape(WIDTH, WIDTH) - (1 - COPIES) * (both + both.T)
+
+
+def train_ranker(described: DataFrame, penalty: float = 1e-3, steps: int = 100) -> Ranker:
+    """Fit on all labelled rows of :func:`describe_documents` by Newton's method.
 
     With one class only, every document scores 0.5 or the class it has: there is
     nothing to prefer, so all weights are 0 and the threshold follows the label.
     """
-    if good.all() or not good.any():
-        return Ranker((0.0,) * WIDTH, -5.0 if good.all() and len(good) else 5.0 if len(good) else 0.0)
-    centre, scale, draw = features.mean(axis=0), features.std(axis=0) + 1e-2, np.random.default_rng(seed)
-    winners, losers = (draw.choice(np.nonzero(side)[0], pairs) for side in (good, ~good))
-    copied = draw.choice(good.sum(), pairs // 4)
-    better, worse = np.concatenate([features[winners], features[good][copied]]), np.concatenate([features[losers], noise[copied]])
-    weights = fit_weights((better - centre) / scale, (worse - centre) / scale) / scale
-    strength = features @ weights
-    candidates = np.quantile(strength, np.linspace(0, 1, 401))
-    candidates = (candidates[1:] + candidates[:-1]) / 2
-    errors = [(strength[good] < c).mean() + (strength[~good] >= c).mean() for c in candidates]
-    best = np.nonzero(errors == min(errors))[0]
-    return Ranker(tuple(map(float, weights)), float(candidates[best[len(best) // 2]]))
-
-
-def train_ranker(described: DataFrame) -> Ranker:
-    """Fit on the labelled rows of :func:`describe_documents`."""
-    rows = described.where("good IS NOT NULL").select("doc_id", "good", "features", "noise").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["features"]))
-    good = np.array([r["good"] for r in rows], dtype=bool)
-    return fit_ranker(unpack([r["features"] for r in rows]), good, unpack([r["noise"] for r in rows if r["good"]]))
+    rows = described.where("good IS NOT NULL")
+    counts = {r["good"]: r["count"] for r in rows.groupBy("good").count().collect()}
+    if len(counts) < 2:
+        return Ranker((0.0,) * WIDTH, -5.0 if True in counts else 5.0 if counts else 0.0)
+    sums = total(rows, lambda good, features, noise: np.concatenate([features.sum(axis=0), (features**2).sum(axis=0)]))
+    centre, squares = sums.reshape(2, WIDTH) / sum(counts.values())
+    scale, weights = np.sqrt(np.maximum(squares - centre**2, 0)) + 1e-2, np.zeros(WIDTH)
+    for _ in range(steps):
+        gradient, curve = slopes(rows, counts[True], counts[False], centre, scale, weights)
+        step = np.linalg.solve(curve + penalty * np.eye(WIDTH), gradient - penalty * weights)
+        weights += np.clip(step, -1, 1)
+        if np.abs(step).max() < 1e-3:
+            break
+    weights = np.round(weights, 6) / scale
+    return Ranker(tuple(map(float, weights)), best_threshold(rows, Ranker(tuple(map(float, weights)), float(centre @ weights))))
+
+
+def best_threshold(rows: DataFrame, ranker: Ranker) -> float:
+    """The threshold with the smallest sum of the two classes' shares of errors, from rounded strengths of all labelled rows."""
+    strength = F.round(F.greatest(F.least(ranker.strength(F.col("features")), F.lit(GRID[-1])), F.lit(GRID[0])), 2)
+    found = rows.groupBy("good", strength.alias("strength")).count().collect()
+    places, at = np.unique([r["strength"] for r in found], return_inverse=True)
+    good, poor = (np.bincount(at, [r["count"] * (r["good"] == side) for r in found]) for side in (True, False))
+    errors = np.cumsum(good) / good.sum() + 1 - np.cumsum(poor) / poor.sum()
+    best = np.nonzero(errors <= errors.min() + 1e-12)[0]
+    chosen = best[len(best) // 2]
+    return ranker.threshold + float(places[chosen:chosen + 2].mean())
 
 
 def score_quality(described: DataFrame, ranker: Ranker) -> DataFrame:
