@@ -13,6 +13,7 @@ Besides counts of words and characters, the features hold how often each pair of
 neighbouring letters occurs. Good texts are also preferred to copies of
 themselves with random letters, so that these pairs tell language from noise
 even if no labelled text is noise. Features are compact and stored, so texts are read once.
+Labels are joined to the features; texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -52,6 +53,9 @@ WIDTH = len(FEATURES) + PAIR_GROUPS
 GRID = np.linspace(-32, 32, 257)
 #: Weight of the pairs of a good text and its copy with random letters, among all pairs.
 COPIES = 0.2
+#: Bits of the label filter, 8 MB however many labels there are; each of its pages is one Spark bitmap.
+FILTER_BITS = 26
+PAGE_BITS = 15
 
 
 def text_features(data: bytes) -> np.ndarray:
@@ -87,29 +91,57 @@ def random_letters(data: bytes) -> bytes:
     return characters.tobytes()
 
 
+def filter_place(doc_id: str, good: Column) -> Column:
+    """Place of a label in the label filter."""
+    return F.pmod(F.xxhash64(doc_id, good), F.lit(2**FILTER_BITS))
+
+
+def label_filter(labelled: DataFrame) -> np.ndarray:
+    """Bit filter of ``labelled_id`` and ``good``, as bytes: the bit of every label is set, and few others."""
+    place = filter_place("labelled_id", F.col("good"))
+    pages = (labelled.select(F.shiftright(place, PAGE_BITS).alias("page"), place.bitwiseAND(2**PAGE_BITS - 1).alias("bit"))
+             .repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((max(2**FILTER_BITS >> PAGE_BITS, 1), 2**PAGE_BITS // 8), dtype=np.uint8)
+    for r in pages:
+        bits[r["page"]] = np.frombuffer(r["bits"], dtype=np.uint8)
+    return bits.ravel()
+
+
 def describe_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Store ``doc_id`` and ``features`` of every document (16-bit numbers), reading each text once.
 
     Documents in ``labels`` (``doc_id``, ``quality`` 0 or 1) also get ``good`` and, if it is
     true, in ``noise`` the features of a copy with random letters. An id with several labels has the higher one.
-    """
-    ship_package(documents.sparkSession)
-    labelled = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").alias("labelled_id"))
-                .agg((F.max("quality") == 1).alias("good")))
 
-    @F.arrow_udf("struct<features: binary, noise: binary>")
-    def describe(texts: pa.Array, good: pa.Array) -> pa.Array:
+    While a text is at hand, a bit filter tells whether it may have a label. Only the features of
+    these documents are then joined with the labels; a false hit there costs time, never a wrong result.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    labelled_id = F.col("doc_id").try_cast(documents.schema["doc_id"].dataType).alias("labelled_id")
+    labelled = materialize(labels.where("quality IS NOT NULL").groupBy(labelled_id).agg((F.max("quality") == 1).alias("good"))
+                           .where("labelled_id IS NOT NULL"), "training-labels")
+    bits = spark.sparkContext.broadcast(label_filter(labelled))
+
+    @F.arrow_udf("struct<listed: boolean, features: binary, noise: binary>")
+    def describe(texts: pa.Array, good_place: pa.Array, poor_place: pa.Array) -> pa.Array:
         def packed(data: bytes) -> bytes:
             return text_features(data).astype(np.float16).tobytes()
 
         values = [t.as_py() or b"" for t in texts]
+        good, poor = (bits.value[p >> 3] >> (p & 7) & 1 > 0 for p in (good_place.to_numpy(), poor_place.to_numpy()))
         return pa.StructArray.from_arrays(
-            [pa.array(map(packed, values), pa.binary()),
-             pa.array([packed(random_letters(t)) if g.as_py() else None for t, g in zip(values, good)], pa.binary())], ["features", "noise"])
-
-    known = documents.select("doc_id", "text").join(labelled, F.col("doc_id") == F.col("labelled_id"), "left")
-    described = known.select("doc_id", "good", describe(F.col("text").cast("binary"), "good").alias("d"))
-    return materialize(described.select("doc_id", "good", "d.*"), "text-features")
+            [pa.array(good | poor), pa.array(map(packed, values), pa.binary()),
+             pa.array([packed(random_letters(t)) if g else None for t, g in zip(values, good)], pa.binary())], ["listed", "features", "noise"])
+
+    places = (filter_place("doc_id", F.lit(good)) for good in (True, False))
+    described = materialize(documents.select("doc_id", describe(F.col("text").cast("binary"), *places).alias("d")).select("doc_id", "d.*"),
+                            "text-features")
+    listed = described.where("listed").join(labelled, F.col("doc_id") == F.col("labelled_id"), "left")
+    known = materialize(listed.select("doc_id", "good", "features", F.when(F.col("good"), F.col("noise")).alias("noise")), "labelled-features")
+    others = described.where("NOT listed").select("doc_id", F.lit(None).cast("boolean").alias("good"), "features",
+                                                  F.lit(None).cast("binary").alias("noise"))
+    return others.union(known)
 
 
 @dataclass(frozen=True)
